@@ -110,3 +110,18 @@ def miss_reasons(all_lookups: DataFrame, changes: DataFrame,
     no_id = unkeyed.select("partition", "offset", F.lit(None).cast("string").alias("product_id"),
                            F.lit("no_product_id").alias("reason"), "record_ts")
     return missed.unionByName(no_id)
+
+
+def lookup_outcomes(all_lookups: DataFrame, changes: DataFrame,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+    """Every lookup (keyed or not) with ``enriched`` (the as-of join gives it a
+    row) and ``tags`` (the tags it gets, null when not enriched)."""
+    keyed = all_lookups.where(F.col("key").isNotNull())
+    unkeyed = all_lookups.where(F.col("key").isNull())
+    seen = lookups_with_version(keyed, changes, bucket_seconds, segment_size)
+    hit = F.col("seen").isNotNull() & ~F.col("seen.tombstone")
+    out = seen.select(*all_lookups.columns, hit.alias("enriched"),
+                      F.when(hit, tags_or_empty(F.col("seen.tags"))).alias("tags"))
+    return out.unionByName(unkeyed.select(*all_lookups.columns, F.lit(False).alias("enriched"),
+                                          F.lit(None).cast("array<string>").alias("tags")))

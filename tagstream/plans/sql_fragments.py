@@ -93,7 +93,7 @@ seen AS (
   SELECT l.partition, l."offset", max(v."offset") AS seen_offset
   FROM lookups l JOIN versions v ON v.key = l.product_id AND v.eff <= l.record_ts
   GROUP BY l.partition, l."offset"),
-asof AS (
+enriched AS (
   SELECT l.product_id AS key, l.session_id AS sessionId,
          coalesce(l."timestamp", '') AS "timestamp", l.product_id AS productId,
          coalesce(v.tags, []::VARCHAR[]) AS tags, l.partition, l."offset", l.record_ts
