@@ -30,10 +30,13 @@ from tagstream.sources.tables import distinct_positions, flat_session_events
 ENRICHED_COLUMNS = ["key", "sessionId", "timestamp", "productId", "tags", "partition", "offset"]
 
 
-def lookup_rows(session_log: DataFrame, keep_unkeyed: bool = False) -> DataFrame:
+def lookup_rows(session_log: DataFrame, keep_unkeyed: bool = False,
+                dedupe: bool = True) -> DataFrame:
     """Lookups as lean rows: key (extracted product id), sessionId, timestamp
     (client text, null -> ''), partition, offset, record_ts.  One row per log
     position; lookups naming no product are dropped unless ``keep_unkeyed``.
+    ``dedupe=False`` skips the position de-duplication for logs that promise
+    no copies (saving a shuffle).
     """
     flat = flat_session_events(session_log).where(is_lookup_flat())
     lean = flat.select(
@@ -44,7 +47,7 @@ def lookup_rows(session_log: DataFrame, keep_unkeyed: bool = False) -> DataFrame
         "partition", "offset", "record_ts")
     if not keep_unkeyed:
         lean = lean.where(F.col("key").isNotNull())
-    return distinct_positions(lean)
+    return distinct_positions(lean) if dedupe else lean
 
 
 def project_enriched(df: DataFrame, tags) -> DataFrame:
