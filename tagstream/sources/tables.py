@@ -8,6 +8,8 @@ drifting writer cannot silently change a column type.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +25,40 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(table_dir, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landed table (a folder of Parquet files, or one Parquet path).
+def read_table_stream(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int | None = None,
+                      file_glob: str | None = None) -> DataFrame:
+    """Stream a landed table from a folder of Parquet files.
 
     The file source starts from the earliest file on first run and, with a
-    checkpoint, resumes after the last committed file.  ``max_files_per_trigger``
-    bounds a micro-batch, which bounds per-key work in stateful operators.
+    checkpoint, resumes after the last committed file.  ``file_glob`` selects
+    the table's files when the folder holds several tables (for example
+    ``session_events.parquet``).  ``max_files_per_trigger`` bounds a
+    micro-batch, which bounds per-key work in stateful operators.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
+
+
+@dataclass(frozen=True)
+class LogSource:
+    """Where a streaming job reads one log: a folder of Parquet files, an
+    optional file-name glob inside it, and an optional per-batch file cap."""
+    folder: str
+    file_glob: str | None = None
+    max_files: int | None = None
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_table_stream(spark, self.folder, name, self.max_files, self.file_glob)
+
+
+def landed(table_dir: str, name: str) -> LogSource:
+    """The source for ``<table_dir>/<name>.parquet`` in a landing folder."""
+    return LogSource(table_dir, f"{name}.parquet")
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:

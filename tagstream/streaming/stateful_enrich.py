@@ -1,0 +1,137 @@
+"""Stream-table enrichment with the product table held in streaming state.
+
+Session lookups and product changes arrive as two streams.  Both are reduced
+to lean rows, unioned and grouped by product key; ``applyInPandasWithState``
+keeps one product version per key (its tags, whether it is live, and the
+largest record time seen for the key) in the checkpointed state store, with no
+expiry.  Within a micro-batch a key's rows are applied in the order: time
+(effective time for changes, record time for lookups), changes before lookups
+at equal times, then partition and offset.  Across batches the held version
+applies, so a lookup arriving late sees the newest version received so far,
+and a product change never revises earlier output.
+
+Per-key work is vectorized with pandas: versions are forward-filled over the
+sorted rows instead of looping row by row.  A batch's rows of one key form one
+group, so ``maxFilesPerTrigger`` on the sources bounds the largest group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+KIND_CHANGE, KIND_LOOKUP = 0, 1
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("live", T.BooleanType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("max_ts_us", T.LongType()),
+])
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("sessionId", T.StringType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("productId", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("record_ts", T.TimestampType()),
+])
+
+UNION_COLUMNS = ["key", "kind", "partition", "offset", "record_ts", "ts_us",
+                 "tombstone", "tags", "sessionId", "timestamp"]
+
+
+def lookup_side(lookups: DataFrame) -> DataFrame:
+    """Lean lookups (key, sessionId, timestamp, partition, offset, record_ts)."""
+    return lookups.select(
+        "key", F.lit(KIND_LOOKUP).alias("kind"), "partition", "offset", "record_ts",
+        F.unix_micros("record_ts").alias("ts_us"),
+        F.lit(None).cast("boolean").alias("tombstone"),
+        F.lit(None).cast("array<string>").alias("tags"), "sessionId", "timestamp")
+
+
+def change_side(changes: DataFrame) -> DataFrame:
+    """Product changes (key, tombstone, tags, partition, offset, record_ts)."""
+    return changes.select(
+        "key", F.lit(KIND_CHANGE).alias("kind"), "partition", "offset", "record_ts",
+        F.unix_micros("record_ts").alias("ts_us"), "tombstone", "tags",
+        F.lit(None).cast("string").alias("sessionId"),
+        F.lit(None).cast("string").alias("timestamp"))
+
+
+def apply_key_batch(key: str, rows: pd.DataFrame, live: bool, tags, max_ts_us):
+    """Apply one key's rows of a batch to its held version.
+
+    Returns (output rows, new state tuple).  Pure function of its inputs, so
+    replaying a batch from the same state gives the same output and state.
+    """
+    rows = rows.drop_duplicates(subset=["kind", "partition", "offset"])
+    changes = rows[rows["kind"] == KIND_CHANGE].sort_values("offset")
+    lookups = rows[rows["kind"] == KIND_LOOKUP]
+    prior = -np.inf if max_ts_us is None else float(max_ts_us)
+    eff = np.maximum.accumulate(np.concatenate(
+        [[prior], changes["ts_us"].to_numpy(dtype="float64")]))[1:]
+    changes = changes.assign(_time=eff, _version=np.arange(len(changes)))
+    lookups = lookups.assign(_time=lookups["ts_us"].astype("float64"), _version=np.nan)
+    merged = pd.concat([changes, lookups]).sort_values(
+        ["_time", "kind", "partition", "offset"], kind="mergesort")
+    seen = merged["_version"].ffill()
+    merged = merged.assign(_seen=seen)
+    out_lookups = merged[merged["kind"] == KIND_LOOKUP]
+
+    versions_live = (~changes["tombstone"].astype(bool)).to_numpy()
+    versions_tags = changes["tags"].to_numpy()
+    from_batch = out_lookups["_seen"].notna().to_numpy()
+    idx = out_lookups["_seen"].fillna(-1).astype(int).to_numpy()
+    is_live = np.where(from_batch, versions_live[idx] if len(changes) else False, bool(live))
+    keep = out_lookups[is_live]
+    kept_idx, kept_from_batch = idx[is_live], from_batch[is_live]
+    out_tags = [(list(versions_tags[i]) if versions_tags[i] is not None else [])
+                if fb else list(tags if tags is not None else [])
+                for i, fb in zip(kept_idx, kept_from_batch)]
+    out = pd.DataFrame({
+        "key": key, "sessionId": keep["sessionId"].to_numpy(),
+        "timestamp": keep["timestamp"].to_numpy(), "productId": key,
+        "tags": pd.Series(out_tags, dtype=object),
+        "partition": keep["partition"].to_numpy(), "offset": keep["offset"].to_numpy(),
+        "record_ts": keep["record_ts"].to_numpy(),
+    })
+
+    if len(changes):
+        last = changes.iloc[-1]
+        live = not bool(last["tombstone"])
+        tags = list(last["tags"]) if live and last["tags"] is not None else []
+        max_ts_us = int(eff[-1])
+    return out, (bool(live), list(tags or []), None if max_ts_us is None else int(max_ts_us))
+
+
+def _enrich_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    if state.exists:
+        live, tags, max_ts_us = state.get
+    else:
+        live, tags, max_ts_us = False, [], None
+    out, new_state = apply_key_batch(key[0], rows, live, tags, max_ts_us)
+    state.update(new_state)
+    yield out
+
+
+def enrich_stateful(lookups: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stateful enrichment of a lookup stream against a change stream.
+
+    ``lookups``: key, sessionId, timestamp, partition, offset, record_ts.
+    ``changes``: key, tombstone, tags (null read as []), partition, offset,
+    record_ts.  Output rows: key, sessionId, timestamp, productId, tags,
+    partition, offset, record_ts.  Append mode.
+    """
+    rows = lookup_side(lookups).unionByName(
+        change_side(changes.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))))
+    return rows.groupBy("key").applyInPandasWithState(
+        _enrich_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
