@@ -315,3 +315,8 @@ def heavy_hitter_products(spark: SparkSession, table_dir: str,
               .agg(F.count(F.lit(1)).alias("est_lookups")))
     total = counts.agg(F.sum("est_lookups")).first()[0] or 0
     return counts.where(F.col("est_lookups") >= F.lit(share * total))
+
+
+STREAMING_TAG_COUNTS_SQL = f"""WITH {ASOF_CTE},
+t AS (SELECT unnest(list_distinct(tags)) AS tag FROM enriched)
+SELECT tag, count(*) AS lookups FROM t GROUP BY tag"""

@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.plans.sql_fragments import LOOKUPS_CTE
 from tagstream.schemas import PRODUCT_SUBJECT, SESSION_SUBJECT
 from tagstream.session import new_work_dir
 from tagstream.sources import frames as fr
@@ -74,3 +75,8 @@ def hourly_lookup_counts_stream(spark: SparkSession, table_dir: str) -> DataFram
     sinks.run_to_completion(sinks.upsert_to_log(counts, out, ck))
     return sinks.read_upsert_log(spark, out, ["hour", "product_id"]).select(
         "hour", "product_id", F.col("lookups").cast("long"))
+
+
+HOURLY_LOOKUP_COUNTS_STREAM_SQL = f"""WITH {LOOKUPS_CTE}
+SELECT date_trunc('hour', record_ts) AS hour, product_id, count(*) AS lookups
+FROM lookups WHERE product_id IS NOT NULL GROUP BY ALL"""

@@ -47,6 +47,9 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
+    if not root:
+        # Set at run time with SparkContext.setCheckpointDir.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage "
