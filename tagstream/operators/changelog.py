@@ -17,11 +17,12 @@ from tagstream.operators.ordered_scan import (DEFAULT_SEGMENT_SIZE, next_row,
                                               previous_row, running_max)
 from tagstream.sources.tables import distinct_positions
 
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags() -> Column:
+    return F.array().cast("array<string>")
 
 
 def tags_or_empty(c: Column) -> Column:
-    return F.coalesce(c, EMPTY_TAGS)
+    return F.coalesce(c, empty_tags())
 
 
 def change_records(changes_log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -119,7 +120,7 @@ def tag_changes(changes: DataFrame, segment_size: int = DEFAULT_SEGMENT_SIZE) ->
     """
     d = with_previous_change(changes, segment_size)
     prev_tags = F.when(F.col("prev").isNotNull() & ~F.col("prev.tombstone"),
-                       tags_or_empty(F.col("prev.tags"))).otherwise(EMPTY_TAGS)
+                       tags_or_empty(F.col("prev.tags"))).otherwise(empty_tags())
     cur = tags_or_empty(F.col("tags"))
     return (d.where(~F.col("tombstone")).select(
         "key", "offset", "record_ts",

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 SESSION_READER = [("customerId", "string"), ("eventType", "string"),
                   ("timestamp", "string"), ("metadata", "string")]
 PRODUCT_READER = [("productId", "string"), ("tags", "array<string>")]
-PRODUCT_DEFAULTS = {"tags": F.array().cast("array<string>")}
+PRODUCT_DEFAULTS = {"tags": cl.empty_tags}
 
 TOPICS = {"session": ("session_frames", SESSION_SUBJECT),
           "product": ("product_frames", PRODUCT_SUBJECT)}

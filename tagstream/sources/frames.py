@@ -142,14 +142,15 @@ def resolve_to_reader(decoded: DataFrame, reader_fields: list[tuple[str, str]],
 
     Writer fields the reader lacks are dropped; a reader field no writer has
     takes its default (an empty list for ``tags``).  Tombstones keep null
-    fields.
+    fields.  ``defaults`` maps a field to a function returning its default
+    column.
     """
     defaults = defaults or {}
     cols = []
     for name, kind in reader_fields:
         c = F.col(name) if name in decoded.columns else F.lit(None).cast(_spark_type(kind))
         if name in defaults:
-            c = F.when(F.col("status") == OK, F.coalesce(c, defaults[name]))
+            c = F.when(F.col("status") == OK, F.coalesce(c, defaults[name]()))
         cols.append(c.alias(name))
     return decoded.select("key", "raw_key", "status", "schema_id", *cols,
                           "partition", "offset", "record_ts")
