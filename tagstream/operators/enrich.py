@@ -58,22 +58,36 @@ def project_enriched(df: DataFrame, tags) -> DataFrame:
                      "record_ts")
 
 
-def lookups_with_version(lookups: DataFrame, changes: DataFrame,
+def effective_versions(changes: DataFrame,
+                       segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+    """Every change (tombstones too) with its effective time: the version
+    side of the as-of join."""
+    return with_effective_time(changes, segment_size).select(
+        "key", "offset", "effective_ts", "tombstone", "tags")
+
+
+def lookups_with_version(lookups: DataFrame, changes: DataFrame | None,
                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                         segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                         segment_size: int = DEFAULT_SEGMENT_SIZE,
+                         versions: DataFrame | None = None) -> DataFrame:
     """Each keyed lookup with ``seen`` = struct(offset, tombstone, tags) of the
-    change in force at its record time, or null if the key had none yet."""
-    versions = with_effective_time(changes, segment_size).select(
-        "key", "offset", "effective_ts", "tombstone", "tags")
+    change in force at its record time, or null if the key had none yet.
+
+    Pass ``versions`` (from ``effective_versions``) instead of ``changes`` when
+    they are already materialised: the join reads both inputs twice.
+    """
+    if versions is None:
+        versions = effective_versions(changes, segment_size)
     return asof_join(lookups, versions, ["tombstone", "tags"], bucket_seconds=bucket_seconds)
 
 
-def enrich_asof(lookups: DataFrame, changes: DataFrame,
+def enrich_asof(lookups: DataFrame, changes: DataFrame | None,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                segment_size: int = DEFAULT_SEGMENT_SIZE,
+                versions: DataFrame | None = None) -> DataFrame:
     """Lookups enriched with the version in force at their record time; lookups
     of unknown or deleted products are dropped (and stay dropped)."""
-    seen = lookups_with_version(lookups, changes, bucket_seconds, segment_size)
+    seen = lookups_with_version(lookups, changes, bucket_seconds, segment_size, versions)
     live = seen.where(F.col("seen").isNotNull() & ~F.col("seen.tombstone"))
     return project_enriched(live, F.col("seen.tags"))
 
@@ -94,9 +108,10 @@ def enrich_snapshot(lookups: DataFrame, changes: DataFrame) -> DataFrame:
     return enrich_from_table(lookups, current_table(changes))
 
 
-def miss_reasons(all_lookups: DataFrame, changes: DataFrame,
+def miss_reasons(all_lookups: DataFrame, changes: DataFrame | None,
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                 segment_size: int = DEFAULT_SEGMENT_SIZE,
+                 versions: DataFrame | None = None) -> DataFrame:
     """Lookups the as-of enrichment drops, with the reason: 'no_product_id',
     'unknown_product' (no change of the key in force yet) or 'deleted'.
 
@@ -105,7 +120,7 @@ def miss_reasons(all_lookups: DataFrame, changes: DataFrame,
     """
     keyed = all_lookups.where(F.col("key").isNotNull())
     unkeyed = all_lookups.where(F.col("key").isNull())
-    seen = lookups_with_version(keyed, changes, bucket_seconds, segment_size)
+    seen = lookups_with_version(keyed, changes, bucket_seconds, segment_size, versions)
     missed = seen.where(F.col("seen").isNull() | F.col("seen.tombstone")).select(
         "partition", "offset", F.col("key").alias("product_id"),
         F.when(F.col("seen").isNull(), F.lit("unknown_product"))
@@ -115,14 +130,15 @@ def miss_reasons(all_lookups: DataFrame, changes: DataFrame,
     return missed.unionByName(no_id)
 
 
-def lookup_outcomes(all_lookups: DataFrame, changes: DataFrame,
+def lookup_outcomes(all_lookups: DataFrame, changes: DataFrame | None,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                    segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                    segment_size: int = DEFAULT_SEGMENT_SIZE,
+                    versions: DataFrame | None = None) -> DataFrame:
     """Every lookup (keyed or not) with ``enriched`` (the as-of join gives it a
     row) and ``tags`` (the tags it gets, null when not enriched)."""
     keyed = all_lookups.where(F.col("key").isNotNull())
     unkeyed = all_lookups.where(F.col("key").isNull())
-    seen = lookups_with_version(keyed, changes, bucket_seconds, segment_size)
+    seen = lookups_with_version(keyed, changes, bucket_seconds, segment_size, versions)
     hit = F.col("seen").isNotNull() & ~F.col("seen.tombstone")
     out = seen.select(*all_lookups.columns, hit.alias("enriched"),
                       F.when(hit, tags_or_empty(F.col("seen.tags"))).alias("tags"))

@@ -38,3 +38,28 @@ def written(spark: SparkSession, df: DataFrame, name: str,
     path = new_work_dir(spark, name)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+# Inputs read twice by one job are written once above this estimated size;
+# below it, computing them twice is cheaper than an extra write job.
+REUSE_WRITE_THRESHOLD = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (scan sizes scaled by the
+    projected columns), or None when it is not available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def reused(spark: SparkSession, df: DataFrame, name: str,
+           threshold: int = REUSE_WRITE_THRESHOLD) -> DataFrame:
+    """``df`` for a job that reads it twice: written once under the work root
+    (which also cuts the lineage) when its estimated size is over
+    ``threshold`` or unknown, else left to be computed per use."""
+    size = estimated_bytes(df)
+    if size is not None and size <= threshold:
+        return df
+    return written(spark, df, name)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import product_log, session_log, write_table, written
+from tagstream.plans.common import (product_log, reused, session_log, write_table,
+                                    written)
 from tagstream.plans.sql_fragments import ASOF_CTE, CHANGES_CTE, LOOKUPS_CTE
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table
@@ -24,9 +25,25 @@ def _lookups(spark: SparkSession, table_dir: str, keep_unkeyed: bool = False) ->
     return en.lookup_rows(session_log(spark, table_dir), keep_unkeyed)
 
 
+def asof_inputs(spark: SparkSession, table_dir: str,
+                keep_unkeyed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Lean lookups and effective-time versions for the as-of join.
+
+    The join reads each input twice (bucket seeds and the main pass).  On a
+    large log, reading a compact written table twice is far cheaper than
+    scanning the session log and running the metadata patterns twice, so
+    inputs estimated above ``REUSE_WRITE_THRESHOLD`` are written once under
+    the work root; small inputs are simply computed twice.
+    """
+    lookups = reused(spark, _lookups(spark, table_dir, keep_unkeyed), "lookups")
+    versions = reused(spark, en.effective_versions(_changes(spark, table_dir)), "versions")
+    return lookups, versions
+
+
 def enriched_lookups(spark: SparkSession, table_dir: str) -> DataFrame:
     """As-of enrichment with the lookup's record time kept (``record_ts``)."""
-    return en.enrich_asof(_lookups(spark, table_dir), _changes(spark, table_dir))
+    lookups, versions = asof_inputs(spark, table_dir)
+    return en.enrich_asof(lookups, None, versions=versions)
 
 
 def enrich_asof_join(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -87,8 +104,8 @@ def write_miss_report(misses: DataFrame, path: str) -> None:
 
 def lookup_miss_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every lookup the as-of enrichment drops, with the reason, written as a side table."""
-    misses = en.miss_reasons(_lookups(spark, table_dir, keep_unkeyed=True),
-                             _changes(spark, table_dir))
+    lookups, versions = asof_inputs(spark, table_dir, keep_unkeyed=True)
+    misses = en.miss_reasons(lookups, None, versions=versions)
     path = new_work_dir(spark, "lookup_miss_report")
     write_miss_report(misses, path)
     return spark.read.parquet(path).select("partition", "offset", "product_id", "reason",
@@ -109,9 +126,9 @@ WHERE l.product_id IS NULL OR sv.tombstone IS NULL OR sv.tombstone"""
 
 def snapshot_vs_asof_diff(spark: SparkSession, table_dir: str) -> DataFrame:
     """Lookups whose tags differ between the time-correct and the latest-table join."""
-    lookups = _lookups(spark, table_dir)
+    lookups, versions = asof_inputs(spark, table_dir)
     changes = _changes(spark, table_dir)
-    asof = en.lookups_with_version(lookups, changes)
+    asof = en.lookups_with_version(lookups, None, versions=versions)
     asof_tags = F.when(F.col("seen").isNotNull() & ~F.col("seen.tombstone"),
                        cl.tags_or_empty(F.col("seen.tags")))
     table = cl.current_table(changes).select("key", F.col("tags").alias("snapshot_tags"))
@@ -210,8 +227,8 @@ QUALIFY rank <= 20"""
 
 
 def _outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return en.lookup_outcomes(_lookups(spark, table_dir, keep_unkeyed=True),
-                              _changes(spark, table_dir))
+    lookups, versions = asof_inputs(spark, table_dir, keep_unkeyed=True)
+    return en.lookup_outcomes(lookups, None, versions=versions)
 
 
 def product_lookup_daily(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -44,10 +44,6 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("record_ts", T.TimestampType()),
 ])
 
-UNION_COLUMNS = ["key", "kind", "partition", "offset", "record_ts", "ts_us",
-                 "tombstone", "tags", "sessionId", "timestamp"]
-
-
 def lookup_side(lookups: DataFrame) -> DataFrame:
     """Lean lookups (key, sessionId, timestamp, partition, offset, record_ts)."""
     return lookups.select(
@@ -66,50 +62,86 @@ def change_side(changes: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("timestamp"))
 
 
+_OUT_COLUMNS = ["key", "sessionId", "timestamp", "productId", "tags", "partition", "offset",
+                "record_ts"]
+
+
+def _unique_rows(kind: np.ndarray, part: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """Indices of the first row of each (kind, partition, offset)."""
+    if len(kind) < 2:
+        return np.arange(len(kind))
+    order = np.lexsort((off, part, kind))
+    k, p, o = kind[order], part[order], off[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (k[1:] != k[:-1]) | (p[1:] != p[:-1]) | (o[1:] != o[:-1])
+    return np.sort(order[first])
+
+
+def _output(key: str, rows: pd.DataFrame, idx: np.ndarray, tags: list) -> pd.DataFrame:
+    picked = rows.iloc[idx]
+    return pd.DataFrame({
+        "key": key, "sessionId": picked["sessionId"].to_numpy(),
+        "timestamp": picked["timestamp"].to_numpy(), "productId": key,
+        "tags": pd.Series(tags, dtype=object, index=range(len(idx))).to_numpy(),
+        "partition": picked["partition"].to_numpy(), "offset": picked["offset"].to_numpy(),
+        "record_ts": picked["record_ts"].to_numpy(),
+    }, columns=_OUT_COLUMNS)
+
+
+def _as_list(tags) -> list:
+    return [] if tags is None else list(tags)
+
+
 def apply_key_batch(key: str, rows: pd.DataFrame, live: bool, tags, max_ts_us):
     """Apply one key's rows of a batch to its held version.
 
-    Returns (output rows, new state tuple).  Pure function of its inputs, so
+    Returns (output rows, new state tuple).  A pure function of its inputs, so
     replaying a batch from the same state gives the same output and state.
+    Changes of a key come in offset order with non-decreasing effective time,
+    so in the merged time order their positions only grow, and the version a
+    lookup sees is a running maximum over those positions.
     """
-    rows = rows.drop_duplicates(subset=["kind", "partition", "offset"])
-    changes = rows[rows["kind"] == KIND_CHANGE].sort_values("offset")
-    lookups = rows[rows["kind"] == KIND_LOOKUP]
-    prior = -np.inf if max_ts_us is None else float(max_ts_us)
-    eff = np.maximum.accumulate(np.concatenate(
-        [[prior], changes["ts_us"].to_numpy(dtype="float64")]))[1:]
-    changes = changes.assign(_time=eff, _version=np.arange(len(changes)))
-    lookups = lookups.assign(_time=lookups["ts_us"].astype("float64"), _version=np.nan)
-    merged = pd.concat([changes, lookups]).sort_values(
-        ["_time", "kind", "partition", "offset"], kind="mergesort")
-    seen = merged["_version"].ffill()
-    merged = merged.assign(_seen=seen)
-    out_lookups = merged[merged["kind"] == KIND_LOOKUP]
-
-    versions_live = (~changes["tombstone"].astype(bool)).to_numpy()
-    versions_tags = changes["tags"].to_numpy()
-    from_batch = out_lookups["_seen"].notna().to_numpy()
-    idx = out_lookups["_seen"].fillna(-1).astype(int).to_numpy()
-    is_live = np.where(from_batch, versions_live[idx] if len(changes) else False, bool(live))
-    keep = out_lookups[is_live]
-    kept_idx, kept_from_batch = idx[is_live], from_batch[is_live]
-    out_tags = [(list(versions_tags[i]) if versions_tags[i] is not None else [])
-                if fb else list(tags if tags is not None else [])
-                for i, fb in zip(kept_idx, kept_from_batch)]
-    out = pd.DataFrame({
-        "key": key, "sessionId": keep["sessionId"].to_numpy(),
-        "timestamp": keep["timestamp"].to_numpy(), "productId": key,
-        "tags": pd.Series(out_tags, dtype=object),
-        "partition": keep["partition"].to_numpy(), "offset": keep["offset"].to_numpy(),
-        "record_ts": keep["record_ts"].to_numpy(),
-    })
-
-    if len(changes):
-        last = changes.iloc[-1]
-        live = not bool(last["tombstone"])
-        tags = list(last["tags"]) if live and last["tags"] is not None else []
-        max_ts_us = int(eff[-1])
-    return out, (bool(live), list(tags or []), None if max_ts_us is None else int(max_ts_us))
+    kind = rows["kind"].to_numpy()
+    part = rows["partition"].to_numpy()
+    off = rows["offset"].to_numpy()
+    keep = _unique_rows(kind, part, off)
+    is_change = kind[keep] == KIND_CHANGE
+    ch = keep[is_change]
+    ch = ch[np.argsort(off[ch], kind="stable")]
+    lk = keep[~is_change]
+    tags = _as_list(tags)
+    if len(ch) == 0:
+        idx = lk if live else lk[:0]
+        out = _output(key, rows, idx, [tags] * len(idx))
+        return out, (bool(live), tags, max_ts_us)
+
+    ts = rows["ts_us"].to_numpy().astype(np.int64)
+    prior = np.iinfo(np.int64).min if max_ts_us is None else int(max_ts_us)
+    eff = np.maximum.accumulate(np.concatenate([[prior], ts[ch]]))[1:]
+    tomb = rows["tombstone"].to_numpy()[ch].astype(bool)
+    ch_tags = rows["tags"].to_numpy()[ch]
+
+    n_ch = len(ch)
+    times = np.concatenate([eff, ts[lk]])
+    kinds = np.concatenate([np.zeros(n_ch, np.int8), np.ones(len(lk), np.int8)])
+    parts = np.concatenate([part[ch], part[lk]])
+    offs = np.concatenate([off[ch], off[lk]])
+    order = np.lexsort((offs, parts, kinds, times))
+    positions = np.concatenate([np.arange(n_ch), np.full(len(lk), -1)])[order]
+    seen = np.maximum.accumulate(positions)
+    is_lk = order >= n_ch
+    lk_seen = seen[is_lk]
+    lk_rows = lk[order[is_lk] - n_ch]
+    from_batch = lk_seen >= 0
+    live_seen = np.where(from_batch, ~tomb[np.maximum(lk_seen, 0)], bool(live))
+    emit_rows = lk_rows[live_seen]
+    emit_seen = lk_seen[live_seen]
+    out_tags = [_as_list(ch_tags[v]) if v >= 0 else tags for v in emit_seen]
+    out = _output(key, rows, emit_rows, out_tags)
+
+    last_live = not bool(tomb[-1])
+    new_tags = _as_list(ch_tags[-1]) if last_live else []
+    return out, (last_live, new_tags, int(eff[-1]))
 
 
 def _enrich_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
