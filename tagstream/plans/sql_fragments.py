@@ -1,6 +1,6 @@
-"""DuckDB SQL pieces for the reference queries that test the jobs.
+"""DuckDB SQL pieces for the check queries that test the jobs.
 
-The reference queries restate each job's result in plain SQL over the landed
+The check queries restate each job's result in plain SQL over the landed
 tables (registered as views under their table names).  DuckDB's regex engine
 (RE2) differs from java.util.regex in three ways that matter here, so they are
 spelled out: ``\\s`` lacks the vertical tab, ``(?i)`` folds Unicode case (the

@@ -1,4 +1,4 @@
-"""Every job that has a reference query in the library equals it, on the
+"""Every job that has a check query (DuckDB SQL) in the library equals it, on the
 smallest scale and on the tables with nulls, copies and repeated keys."""
 
 import importlib
@@ -24,7 +24,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,job", CASES)
-def test_job_equals_reference_sql(spark, data_dir, folder, module, job):
+def test_job_equals_check_sql(spark, data_dir, folder, module, job):
     mod = importlib.import_module(f"tagstream.plans.{module}")
     table_dir = os.path.join(data_dir, folder)
     df = getattr(mod, job)(spark, table_dir)

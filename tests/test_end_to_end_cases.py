@@ -1,5 +1,5 @@
-"""The three behaviours the original application's own tests pin down, on
-tiny hand-made logs (made up for the test)."""
+"""End-to-end behaviour of the filter and the enrichment on tiny hand-made
+logs (made up for the test)."""
 
 import datetime as dt
 
