@@ -44,15 +44,33 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
+WIRE_TABLES = ("session_frames", "product_frames")
+
+
 @dataclass(frozen=True)
 class LogSource:
-    """Where a streaming job reads one log: a folder of Parquet files, an
-    optional file-name glob inside it, and an optional per-batch file cap."""
-    folder: str
+    """Where a streaming job reads one log.
+
+    By default a folder of Parquet files (``folder``), with an optional
+    file-name glob inside it and an optional per-batch file cap.  With
+    ``fmt="kafka"`` the log is a topic: ``options`` are the Kafka source
+    options (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``,
+    ``maxOffsetsPerTrigger``, ...) and ``folder`` is unused.  Only wire logs
+    (key and value bytes) can come from Kafka.
+    """
+    folder: str = ""
     file_glob: str | None = None
     max_files: int | None = None
+    fmt: str = "parquet"
+    options: tuple[tuple[str, str], ...] = ()
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        if self.fmt == "kafka":
+            if name not in WIRE_TABLES:
+                raise ValueError(f"{name} is a decoded table; only wire logs come from Kafka")
+            opts = {"startingOffsets": "earliest", **dict(self.options)}
+            return (spark.readStream.format("kafka").options(**opts).load()
+                    .select("key", "value", "partition", "offset", "timestamp"))
         return read_table_stream(spark, self.folder, name, self.max_files, self.file_glob)
 
 

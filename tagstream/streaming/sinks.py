@@ -28,6 +28,23 @@ def append_to_folder(stream: DataFrame, path: str, checkpoint: str,
     return w.queryName(query_name) if query_name else w
 
 
+def to_kafka(stream: DataFrame, topic: str, checkpoint: str,
+             options: dict[str, str] | None = None,
+             wait_for_all_replicas: bool = False) -> DataStreamWriter:
+    """A Kafka sink for a stream of ``key``/``value`` bytes (at-least-once).
+
+    ``wait_for_all_replicas`` sets ``acks=all`` on the producer, so a write
+    counts only once every in-sync replica has it.
+    """
+    w = (stream.select("key", "value").writeStream.format("kafka")
+         .option("topic", topic).option("checkpointLocation", checkpoint))
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    if wait_for_all_replicas:
+        w = w.option("kafka.acks", "all")
+    return w
+
+
 def upsert_log_writer(path: str):
     """``foreachBatch`` function writing each batch's rows to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
