@@ -169,29 +169,61 @@ SELECT s AS node, 'session' AS kind, min(component) AS component
 FROM ed JOIN comp USING (c) GROUP BY s"""
 
 
-def predict_missing_tags(spark: SparkSession, table_dir: str, top: int = 3) -> DataFrame:
+def suggest_tags(live: DataFrame, session_products_df: DataFrame, top: int = 3,
+                 prior_weight: float = 5.0) -> DataFrame:
     """Suggested tags for live products whose tag list is empty.
 
     A product's neighbours are the other products looked up in the same
-    sessions; each neighbour's live tags vote with the number of sessions the
-    two share.  score = votes / the product's total votes; the ``top`` tags
+    sessions; each neighbour's distinct live tags vote with the number of
+    sessions the two share.  With V the product's total votes and
+    w = V / (V + prior_weight), a tag scores
+    ``w * votes / V + (1 - w) * share``, where share is the fraction of tagged
+    live products carrying it: thin co-lookup evidence leans on how common a
+    tag is, strong evidence overrides it, and products never looked up
+    together with others still get the most common tags.  The ``top`` tags
     per product are kept (rank 1 is the best; ties by tag).
+
+    ``live``: key, tags.  ``session_products_df``: distinct session_id,
+    product_id.  Only sessions holding an untagged product are joined back,
+    so the pair step is bounded by the untagged products' sessions.
     """
-    live = cl.current_table(cl.change_records(product_log(spark, table_dir), dedupe=False))
-    untagged = live.where(F.size("tags") == 0).select(F.col("key").alias("product_id"))
-    sp = session_products(spark, table_dir)
-    targets = sp.join(untagged, "product_id", "left_semi").withColumnRenamed(
-        "product_id", "target")
-    neighbours = (targets.join(sp, "session_id").where(F.col("product_id") != F.col("target"))
+    untagged = live.where(F.size("tags") == 0).select(F.col("key").alias("target"))
+    tagged_live = live.where(F.size("tags") > 0)
+    tagged = tagged_live.select(F.col("key").alias("product_id"),
+                                F.explode(F.array_distinct("tags")).alias("tag"))
+    n_tagged = tagged_live.count()
+    prior = (tagged.groupBy("tag").agg((F.count(F.lit(1)) / F.lit(max(n_tagged, 1)))
+                                       .alias("share")))
+    common = [r.tag for r in prior.orderBy(F.desc("share"), F.asc("tag")).limit(top).collect()]
+
+    targets = session_products_df.join(
+        untagged.withColumnRenamed("target", "product_id"), "product_id", "left_semi"
+    ).withColumnRenamed("product_id", "target")
+    neighbours = (targets.join(session_products_df, "session_id")
+                  .where(F.col("product_id") != F.col("target"))
                   .groupBy("target", "product_id").agg(F.count(F.lit(1)).alias("shared")))
-    tagged = live.select(F.col("key").alias("product_id"),
-                         F.explode(F.array_distinct("tags")).alias("tag"))
     votes = (neighbours.join(tagged, "product_id").groupBy("target", "tag")
              .agg(F.sum("shared").alias("votes")))
-    total = Window.partitionBy("target")
-    ranked = (votes.withColumn("score", F.col("votes") / F.sum("votes").over(total))
-              .withColumn("rank", F.row_number().over(
-                  total.orderBy(F.desc("votes"), F.asc("tag")))))
+    fallback = untagged.select("target", F.explode(
+        F.array(*[F.lit(t) for t in common]).cast("array<string>")).alias("tag"),
+        F.lit(0).cast("long").alias("votes"))
+    candidates = (votes.unionByName(fallback).groupBy("target", "tag")
+                  .agg(F.sum("votes").alias("votes")))
+    per_target = Window.partitionBy("target")
+    total = F.sum("votes").over(per_target)
+    weight = total / (total + F.lit(prior_weight))
+    scored = (candidates.join(prior, "tag")
+              .withColumn("score", F.when(total > 0, weight * F.col("votes") / total)
+                          .otherwise(F.lit(0.0)) + (F.lit(1.0) - weight) * F.col("share")))
+    ranked = scored.withColumn("rank", F.row_number().over(
+        per_target.orderBy(F.desc("score"), F.asc("tag"))))
     return (ranked.where(F.col("rank") <= top)
             .select(F.col("target").alias("key"), F.col("rank").cast("int"), "tag",
-                    "votes", "score"))
+                    F.col("votes").cast("long"), "score"))
+
+
+def predict_missing_tags(spark: SparkSession, table_dir: str, top: int = 3) -> DataFrame:
+    """Suggested tags for live products with empty tag lists, learned from the
+    tags of products looked up in the same sessions."""
+    live = cl.current_table(cl.change_records(product_log(spark, table_dir), dedupe=False))
+    return suggest_tags(live, session_products(spark, table_dir), top)
