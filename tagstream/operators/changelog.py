@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.operators.ordered_scan import (DEFAULT_SEGMENT_SIZE, next_row,
-                                              previous_row, running_max)
+from tagstream.operators.ordered_scan import next_row, previous_row, running_max
 from tagstream.sources.tables import distinct_positions
 
 def empty_tags() -> Column:
@@ -66,7 +65,7 @@ def current_table(changes: DataFrame) -> DataFrame:
 
 
 def with_effective_time(changes: DataFrame,
-                        segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                        segment_size: int | None = None) -> DataFrame:
     """Add ``effective_ts``: running max of record time over the key's changes
     in offset order (a late-stamped update takes effect at the time of the
     changes before it)."""
@@ -75,7 +74,7 @@ def with_effective_time(changes: DataFrame,
 
 
 def version_intervals(changes: DataFrame,
-                      segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                      segment_size: int | None = None) -> DataFrame:
     """Every change (tombstones too) with ``valid_from`` = its effective time and
     ``valid_to`` = the effective time of the key's next change, null if last."""
     eff = with_effective_time(changes, segment_size)
@@ -85,7 +84,7 @@ def version_intervals(changes: DataFrame,
 
 
 def version_history(changes: DataFrame,
-                    segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                    segment_size: int | None = None) -> DataFrame:
     """Non-tombstone versions with validity intervals, the form a point-in-time
     join needs.  Versions with valid_from = valid_to are never seen."""
     return (version_intervals(changes, segment_size).where(~F.col("tombstone"))
@@ -94,7 +93,7 @@ def version_history(changes: DataFrame,
 
 
 def table_as_of(changes: DataFrame, instant: str,
-                segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                segment_size: int | None = None) -> DataFrame:
     """The product table as it stood at ``instant`` (changes with effective
     time at or before it; the highest offset wins; tombstones delete)."""
     eff = with_effective_time(changes, segment_size)
@@ -104,13 +103,13 @@ def table_as_of(changes: DataFrame, instant: str,
 
 
 def with_previous_change(changes: DataFrame,
-                         segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                         segment_size: int | None = None) -> DataFrame:
     """Add ``prev`` = struct(tombstone, tags) of the key's previous change by offset."""
     return previous_row(changes, ["key"], "offset", ["tombstone", "tags"], "prev",
                         segment_size)
 
 
-def tag_changes(changes: DataFrame, segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+def tag_changes(changes: DataFrame, segment_size: int | None = None) -> DataFrame:
     """Per non-tombstone change, tags added and removed versus the version before.
 
     The previous version is the key's previous change; a tombstone or no
@@ -128,7 +127,7 @@ def tag_changes(changes: DataFrame, segment_size: int = DEFAULT_SEGMENT_SIZE) ->
         F.array_sort(F.array_except(prev_tags, cur)).alias("removed")))
 
 
-def key_stats(changes: DataFrame, segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+def key_stats(changes: DataFrame, segment_size: int | None = None) -> DataFrame:
     """Per key: changes, updates, deletes, re-inserts, time range and liveness."""
     d = with_previous_change(changes, segment_size)
     reinsert = (~F.col("tombstone") & F.coalesce(F.col("prev.tombstone"), F.lit(False)))

@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions import metadata as md
-from tagstream.operators.asof import DEFAULT_BUCKET_SECONDS, asof_join
+from tagstream.operators.asof import asof_join
 from tagstream.operators.changelog import (current_table, tags_or_empty,
                                            with_effective_time)
 from tagstream.operators.lookups import is_lookup_flat
-from tagstream.operators.ordered_scan import DEFAULT_SEGMENT_SIZE
 from tagstream.sources.tables import distinct_positions, flat_session_events
 
 ENRICHED_COLUMNS = ["key", "sessionId", "timestamp", "productId", "tags", "partition", "offset"]
@@ -59,7 +58,7 @@ def project_enriched(df: DataFrame, tags) -> DataFrame:
 
 
 def effective_versions(changes: DataFrame,
-                       segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                       segment_size: int | None = None) -> DataFrame:
     """Every change (tombstones too) with its effective time: the version
     side of the as-of join."""
     return with_effective_time(changes, segment_size).select(
@@ -67,8 +66,8 @@ def effective_versions(changes: DataFrame,
 
 
 def lookups_with_version(lookups: DataFrame, changes: DataFrame | None,
-                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                         segment_size: int = DEFAULT_SEGMENT_SIZE,
+                         bucket_seconds: int | None = None,
+                         segment_size: int | None = None,
                          versions: DataFrame | None = None) -> DataFrame:
     """Each keyed lookup with ``seen`` = struct(offset, tombstone, tags) of the
     change in force at its record time, or null if the key had none yet.
@@ -82,8 +81,8 @@ def lookups_with_version(lookups: DataFrame, changes: DataFrame | None,
 
 
 def enrich_asof(lookups: DataFrame, changes: DataFrame | None,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                segment_size: int = DEFAULT_SEGMENT_SIZE,
+                bucket_seconds: int | None = None,
+                segment_size: int | None = None,
                 versions: DataFrame | None = None) -> DataFrame:
     """Lookups enriched with the version in force at their record time; lookups
     of unknown or deleted products are dropped (and stay dropped)."""
@@ -109,8 +108,8 @@ def enrich_snapshot(lookups: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def miss_reasons(all_lookups: DataFrame, changes: DataFrame | None,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 segment_size: int = DEFAULT_SEGMENT_SIZE,
+                 bucket_seconds: int | None = None,
+                 segment_size: int | None = None,
                  versions: DataFrame | None = None) -> DataFrame:
     """Lookups the as-of enrichment drops, with the reason: 'no_product_id',
     'unknown_product' (no change of the key in force yet) or 'deleted'.
@@ -131,8 +130,8 @@ def miss_reasons(all_lookups: DataFrame, changes: DataFrame | None,
 
 
 def lookup_outcomes(all_lookups: DataFrame, changes: DataFrame | None,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                    segment_size: int = DEFAULT_SEGMENT_SIZE,
+                    bucket_seconds: int | None = None,
+                    segment_size: int | None = None,
                     versions: DataFrame | None = None) -> DataFrame:
     """Every lookup (keyed or not) with ``enriched`` (the as-of join gives it a
     row) and ``tags`` (the tags it gets, null when not enriched)."""

@@ -11,6 +11,9 @@ with a small per-segment summary (one row per non-empty segment) that is
 scanned per group.  The result equals the plain window; only the partitioning
 differs.  The summary has one row per segment, so its per-group scan stays small
 whatever the data volume.
+
+``segment_size``: a positive width uses segments; 0 uses the plain window;
+None (the default) chooses by the input's estimated size (``sizing``).
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.operators.sizing import is_small
+
 SEGMENT = "_segment"
 
 # Segment width in order units (log offsets).  A segment is one task-sized
@@ -28,17 +33,27 @@ SEGMENT = "_segment"
 DEFAULT_SEGMENT_SIZE = 1 << 20
 
 
+def _resolve(df: DataFrame, segment_size: int | None) -> int:
+    if segment_size is None:
+        return 0 if is_small(df) else DEFAULT_SEGMENT_SIZE
+    return segment_size
+
+
 def _with_segment(df: DataFrame, order: str, segment_size: int) -> DataFrame:
     return df.withColumn(SEGMENT, F.floor(F.col(order) / F.lit(segment_size)).cast("long"))
 
 
 def running_max(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
-                inclusive: bool = True,
-                segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                inclusive: bool = True, segment_size: int | None = None) -> DataFrame:
     """``out`` = max of ``value`` over the group's rows ordered at or before
     this row (``inclusive``) or strictly before it.  Order values must be
     unique within a group."""
     by = list(by)
+    segment_size = _resolve(df, segment_size)
+    if segment_size == 0:
+        return df.withColumn(out, F.max(value).over(
+            Window.partitionBy(*by).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)))
     d = _with_segment(df, order, segment_size)
     frame = (Window.partitionBy(*by, SEGMENT).orderBy(order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
@@ -58,10 +73,14 @@ def _packed(cols: Sequence[str]) -> Column:
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str],
-                 out: str, segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                 out: str, segment_size: int | None = None) -> DataFrame:
     """``out`` = struct of ``cols`` from the group's previous row in order,
     or null for the group's first row."""
     by = list(by)
+    segment_size = _resolve(df, segment_size)
+    if segment_size == 0:
+        return df.withColumn(out, F.lag(_packed(cols)).over(
+            Window.partitionBy(*by).orderBy(order)))
     d = _with_segment(df, order, segment_size)
     d = d.withColumn("_prev_local", F.lag(_packed(cols)).over(
         Window.partitionBy(*by, SEGMENT).orderBy(order)))
@@ -75,10 +94,14 @@ def previous_row(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[st
 
 
 def next_row(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str],
-             out: str, segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+             out: str, segment_size: int | None = None) -> DataFrame:
     """``out`` = struct of ``cols`` from the group's next row in order, or null
     for the group's last row."""
     by = list(by)
+    segment_size = _resolve(df, segment_size)
+    if segment_size == 0:
+        return df.withColumn(out, F.lead(_packed(cols)).over(
+            Window.partitionBy(*by).orderBy(order)))
     d = _with_segment(df, order, segment_size)
     d = d.withColumn("_next_local", F.lead(_packed(cols)).over(
         Window.partitionBy(*by, SEGMENT).orderBy(order)))

@@ -1,0 +1,29 @@
+"""Size estimates that pick between a plain plan and a skew-proof plan.
+
+The segmented scans and the bucketed as-of join exist so that no single task
+has to hold a whole hot group.  When the whole input is small enough that even
+one group holding all of it fits a task, those plans only add stages, so the
+plain window plan is used instead -- the same kind of decision Spark makes
+with its broadcast threshold.  The estimate is the optimizer's (scan sizes
+scaled by the projected columns).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Inputs estimated at or below this size run the plain plans.
+SMALL_INPUT_BYTES = 256 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``, or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
+    size = estimated_bytes(df)
+    return size is not None and size <= limit

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.operators import changelog as cl
-from tagstream.operators.ordered_scan import DEFAULT_SEGMENT_SIZE
 from tagstream.plans.common import product_log, write_table, written
 from tagstream.plans.sql_fragments import CHANGES_CTE
 from tagstream.session import new_work_dir
@@ -44,7 +43,7 @@ QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) = 1"""
 
 
 def product_version_history(spark: SparkSession, table_dir: str,
-                            segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                            segment_size: int | None = None) -> DataFrame:
     """Versions with validity intervals [valid_from, valid_to)."""
     return cl.version_history(_changes(spark, table_dir), segment_size)
 
@@ -83,7 +82,7 @@ WHERE NOT tombstone AND (productId IS NULL OR productId <> key)"""
 
 
 def product_tag_changes(spark: SparkSession, table_dir: str,
-                        segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                        segment_size: int | None = None) -> DataFrame:
     """Per product update, the tags it added and removed."""
     return cl.tag_changes(_changes(spark, table_dir), segment_size)
 
@@ -100,7 +99,7 @@ FROM p WHERE NOT tombstone"""
 
 
 def changelog_key_stats(spark: SparkSession, table_dir: str,
-                        segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                        segment_size: int | None = None) -> DataFrame:
     """Per key: writes, deletes, re-inserts, time range and whether it is live."""
     return cl.key_stats(_changes(spark, table_dir), segment_size)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagstream.functions import metadata as md
 from tagstream.functions.text import strip_control
 from tagstream.operators import lookups as lk
-from tagstream.operators.ordered_scan import DEFAULT_SEGMENT_SIZE, running_max
+from tagstream.operators.ordered_scan import running_max
 from tagstream.plans.common import session_log, write_table, written
 from tagstream.plans.sql_fragments import (LOOKUPS_CTE, SESSION_RECORDS_CTE,
                                            bare_rule_sql, cascade_sql, json_rule_sql,
@@ -208,7 +208,7 @@ GROUP BY key, customerId, eventType, "timestamp", metadata HAVING count(*) > 1""
 
 
 def late_events(spark: SparkSession, table_dir: str,
-                segment_size: int = DEFAULT_SEGMENT_SIZE) -> DataFrame:
+                segment_size: int | None = None) -> DataFrame:
     """Records that arrived after records with later record times in their
     partition, and by how many seconds.
 

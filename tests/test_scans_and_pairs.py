@@ -17,7 +17,7 @@ def log(spark, sf_mid):
             .select("partition", "offset", "timestamp").distinct())
 
 
-@pytest.mark.parametrize("segment_size", [1, 1000, 1 << 40])
+@pytest.mark.parametrize("segment_size", [0, 1, 1000, 1 << 40, None])
 def test_running_max_matches_window(log, segment_size):
     w = Window.partitionBy("partition").orderBy("offset")
     want = log.withColumn(
@@ -28,7 +28,7 @@ def test_running_max_matches_window(log, segment_size):
     assert got.count() == want.count()
 
 
-@pytest.mark.parametrize("segment_size", [1, 5000])
+@pytest.mark.parametrize("segment_size", [0, 1, 5000])
 def test_previous_and_next_match_lag_and_lead(log, segment_size):
     w = Window.partitionBy("partition").orderBy("offset")
     want = log.select("partition", "offset",
