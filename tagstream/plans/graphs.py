@@ -52,31 +52,74 @@ FROM sp a JOIN sp b ON a.session_id = b.session_id AND a.product_id < b.product_
 GROUP BY ALL HAVING count(*) >= 2"""
 
 
-def similar_products_by_tags(spark: SparkSession, table_dir: str, top: int = 5,
-                             block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """For each live product with tags, the ``top`` other live products with
-    the highest Jaccard similarity of tag sets (ties by key).
+HOT_TAG_PRODUCTS = 2048
+
+
+def similar_products(live: DataFrame, top: int = 5,
+                     hot_threshold: int = HOT_TAG_PRODUCTS) -> DataFrame:
+    """For each product with tags, the ``top`` other products with the highest
+    Jaccard similarity of distinct tag sets (ties by key), from a table of
+    ``key, tags``.
 
-    Shared-tag counts come from pairs of products within each tag (large tags
-    split over many tasks); the per-product ranking keeps ``top`` rows with a
-    window limit, which Spark applies before and after the shuffle.
+    No tag's products are paired wholesale.  Tags carried by at most
+    ``hot_threshold`` products are *rare*: pairs of products sharing one are
+    formed per tag (bounded groups) and scored exactly from their full sets.
+    A pair sharing only *hot* tags has Jaccard c / (a + b - c) with c the
+    shared hot tags, which depends only on the other product's hot-tag
+    signature and set size; within one (signature, size) group all members
+    score the same against a given product, so only the ``top + 1`` smallest
+    keys of each group can ever rank (the +1 covers the product itself).
+    Those few keys are joined to the products sharing a hot tag with the
+    group.  The best score per pair wins and a window limit keeps ``top``.
     """
+    sets = (live.select("key", F.array_distinct("tags").alias("tags"))
+            .where(F.size("tags") > 0).withColumn("n", F.size("tags")))
+    members = sets.select("key", F.explode("tags").alias("tag"))
+    hot = (members.groupBy("tag").agg(F.count(F.lit(1)).alias("_df"))
+           .where(F.col("_df") > hot_threshold).select("tag", F.lit(True).alias("hot")))
+    flagged = members.join(hot, "tag", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
+
+    # Pairs sharing a rare tag, scored from their full sets.
+    rare_pairs = pairs_within_groups(flagged.where(~F.col("hot")).select("tag", "key"),
+                                     "tag", "key", hot_threshold).select("a", "b").distinct()
+    sa = sets.select(F.col("key").alias("a"), F.col("tags").alias("ta"), F.col("n").alias("na"))
+    sb = sets.select(F.col("key").alias("b"), F.col("tags").alias("tb"), F.col("n").alias("nb"))
+    c = F.size(F.array_intersect("ta", "tb"))
+    rare = (rare_pairs.join(sa, "a").join(sb, "b")
+            .select("a", "b", (c / (F.col("na") + F.col("nb") - c)).alias("jaccard")))
+    rare = rare.unionByName(rare.select(F.col("b").alias("a"), F.col("a").alias("b"), "jaccard"))
+
+    # Pairs through hot tags, via (hot signature, size) groups.
+    signature = (flagged.where(F.col("hot")).groupBy("key")
+                 .agg(F.array_sort(F.collect_list("tag")).alias("h")))
+    with_sig = sets.join(signature, "key").select("key", "n", "h")
+    smallest = (with_sig.withColumn("_r", F.row_number().over(
+        Window.partitionBy("h", "n").orderBy("key"))).where(F.col("_r") <= top + 1)
+        .select("h", "n", F.col("key").alias("b")))
+    group_tags = smallest.select("h", "n").distinct().select(
+        "h", "n", F.explode("h").alias("tag"))
+    probes = with_sig.select(F.col("key").alias("a"), F.col("h").alias("ha"),
+                             F.col("n").alias("na"), F.explode("h").alias("tag"))
+    reach = probes.join(group_tags, "tag").select("a", "ha", "na", "h", "n").distinct()
+    ch = F.size(F.array_intersect("ha", "h"))
+    hot_scored = (reach.withColumn("jaccard", ch / (F.col("na") + F.col("n") - ch))
+                  .join(smallest, ["h", "n"]).where(F.col("a") != F.col("b"))
+                  .select("a", "b", "jaccard"))
+
+    best = (rare.unionByName(hot_scored).groupBy("a", "b")
+            .agg(F.max("jaccard").alias("jaccard")))
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("jaccard"), F.asc("b")))
+    return (best.withColumn("rank", rank).where(F.col("rank") <= top)
+            .select(F.col("a").alias("key"), F.col("rank").cast("int"),
+                    F.col("b").alias("other_key"), "jaccard"))
+
+
+def similar_products_by_tags(spark: SparkSession, table_dir: str, top: int = 5,
+                             hot_threshold: int = HOT_TAG_PRODUCTS) -> DataFrame:
+    """For each live product, the ``top`` other live products whose tag sets
+    are most similar (Jaccard), for recommendations."""
     live = cl.current_table(cl.change_records(product_log(spark, table_dir), dedupe=False))
-    tag_sets = live.select("key", F.array_distinct("tags").alias("tags")).where(F.size("tags") > 0)
-    sizes = tag_sets.select("key", F.size("tags").alias("n"))
-    members = tag_sets.select("key", F.explode("tags").alias("tag"))
-    shared = (pairs_within_groups(members, "tag", "key", block_size)
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("c")))
-    scored = (shared.join(sizes.withColumnRenamed("key", "a").withColumnRenamed("n", "na"), "a")
-              .join(sizes.withColumnRenamed("key", "b").withColumnRenamed("n", "nb"), "b")
-              .withColumn("jaccard", F.col("c") / (F.col("na") + F.col("nb") - F.col("c"))))
-    both = (scored.select(F.col("a").alias("key"), F.col("b").alias("other_key"), "jaccard")
-            .unionByName(scored.select(F.col("b").alias("key"), F.col("a").alias("other_key"),
-                                       "jaccard")))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("jaccard"),
-                                                                   F.asc("other_key")))
-    return (both.withColumn("rank", rank).where(F.col("rank") <= top)
-            .select("key", F.col("rank").cast("int"), "other_key", "jaccard"))
+    return similar_products(live, top, hot_threshold)
 
 
 SIMILAR_PRODUCTS_BY_TAGS_SQL = """WITH changes AS (
@@ -184,8 +227,7 @@ def suggest_tags(live: DataFrame, session_products_df: DataFrame, top: int = 3,
     per product are kept (rank 1 is the best; ties by tag).
 
     ``live``: key, tags.  ``session_products_df``: distinct session_id,
-    product_id.  Only sessions holding an untagged product are joined back,
-    so the pair step is bounded by the untagged products' sessions.
+    product_id.
     """
     untagged = live.where(F.size("tags") == 0).select(F.col("key").alias("target"))
     tagged_live = live.where(F.size("tags") > 0)
@@ -196,14 +238,17 @@ def suggest_tags(live: DataFrame, session_products_df: DataFrame, top: int = 3,
                                        .alias("share")))
     common = [r.tag for r in prior.orderBy(F.desc("share"), F.asc("tag")).limit(top).collect()]
 
+    # Votes for (target, tag): over the target's sessions, how many other
+    # products of the session carry the tag.  Targets carry no tags, so this
+    # is the per-session tag count, aggregated before the join: a session
+    # with many products adds one row per distinct tag, not one per product.
+    in_sessions = (session_products_df.join(tagged, "product_id")
+                   .groupBy("session_id", "tag").agg(F.count(F.lit(1)).alias("n")))
     targets = session_products_df.join(
         untagged.withColumnRenamed("target", "product_id"), "product_id", "left_semi"
     ).withColumnRenamed("product_id", "target")
-    neighbours = (targets.join(session_products_df, "session_id")
-                  .where(F.col("product_id") != F.col("target"))
-                  .groupBy("target", "product_id").agg(F.count(F.lit(1)).alias("shared")))
-    votes = (neighbours.join(tagged, "product_id").groupBy("target", "tag")
-             .agg(F.sum("shared").alias("votes")))
+    votes = (targets.join(in_sessions, "session_id").groupBy("target", "tag")
+             .agg(F.sum("n").alias("votes")))
     fallback = untagged.select("target", F.explode(
         F.array(*[F.lit(t) for t in common]).cast("array<string>")).alias("tag"),
         F.lit(0).cast("long").alias("votes"))

@@ -86,3 +86,13 @@ def test_suggestions_follow_planted_co_lookups(spark):
     got = {(r.key, r.rank): r.tag for r in graphs.suggest_tags(live, sp, top=2).collect()}
     assert got[("u1", 1)] == "red" and got[("u2", 1)] == "blue"
     assert got[("u3", 1)] == "common"
+
+
+@pytest.mark.parametrize("threshold", [1, 3])
+def test_similar_products_hot_tag_path(spark, data_dir, threshold):
+    import os
+    from compare import assert_same
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_dir, folder)
+        assert_same(graphs.similar_products_by_tags(spark, d, hot_threshold=threshold), d,
+                    graphs.SIMILAR_PRODUCTS_BY_TAGS_SQL)
