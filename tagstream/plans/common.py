@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagstream.operators.sizing import estimated_bytes
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table
 
@@ -45,15 +46,6 @@ def written(spark: SparkSession, df: DataFrame, name: str,
 REUSE_WRITE_THRESHOLD = 1 << 30
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (scan sizes scaled by the
-    projected columns), or None when it is not available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def reused(spark: SparkSession, df: DataFrame, name: str,
            threshold: int = REUSE_WRITE_THRESHOLD) -> DataFrame:
     """``df`` for a job that reads it twice: written once under the work root

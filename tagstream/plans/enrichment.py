@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import (product_log, reused, session_log, write_table,
-                                    written)
+from tagstream.plans.common import product_log, reused, session_log, write_table
 from tagstream.plans.sql_fragments import ASOF_CTE, CHANGES_CTE, LOOKUPS_CTE
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table

@@ -104,8 +104,3 @@ def flat_session_events(df: DataFrame) -> DataFrame:
         F.col("timestamp").alias("record_ts"),
     )
 
-
-def session_value_struct() -> "F.Column":
-    """Rebuild the session value struct from flat columns (null when value_null)."""
-    return F.when(~F.col("value_null"), F.struct(
-        "customerId", "eventType", "timestamp", "metadata"))
