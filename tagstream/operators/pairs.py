@@ -9,7 +9,8 @@ blocks ``(x, y)`` becomes its own join key: a member of block ``x`` is
 replicated once per block on the left side and once per block on the right, so
 each unordered pair of members meets under exactly one key, and no key holds
 more than about ``block_size**2`` pairs.  Groups of at most ``block_size``
-members are one block and are not replicated.
+members are one block and are not replicated.  When the whole input is small
+(``sizing``), no group can outgrow a task and a plain self-join is used.
 """
 
 from __future__ import annotations
@@ -17,15 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.operators.sizing import is_small
+
 DEFAULT_BLOCK_SIZE = 2048
 
 
 def pairs_within_groups(members: DataFrame, group: str, item: str,
-                        block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                        block_size: int | None = None) -> DataFrame:
     """(group, a, b) for every two distinct members a < b of each group.
 
-    ``members`` must hold each (group, item) once.
+    ``members`` must hold each (group, item) once.  ``block_size``: a positive
+    size splits groups into blocks; 0 uses the plain self-join; None (the
+    default) chooses by the input's estimated size.
     """
+    if block_size is None:
+        block_size = 0 if is_small(members) else DEFAULT_BLOCK_SIZE
+    if block_size == 0:
+        left = members.select(group, F.col(item).alias("a"))
+        right = members.select(group, F.col(item).alias("b"))
+        return left.join(right, group).where(F.col("a") < F.col("b")).select(group, "a", "b")
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     m = (members.join(sizes, group)
          .withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size)))

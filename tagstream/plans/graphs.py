@@ -11,7 +11,7 @@ from tagstream.functions import metadata as md
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
 from tagstream.operators import lookups as lk
-from tagstream.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
+from tagstream.operators.pairs import pairs_within_groups
 from tagstream.plans.common import product_log, session_log
 from tagstream.plans.sql_fragments import LOOKUPS_CTE, SESSION_RECORDS_CTE, cascade_sql
 from tagstream.session import new_work_dir
@@ -26,7 +26,7 @@ def session_products(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def product_co_lookups(spark: SparkSession, table_dir: str, min_sessions: int = 2,
-                       block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                       block_size: int | None = None) -> DataFrame:
     """Pairs of products looked up in the same session, with the number of
     sessions holding both, for pairs held by at least ``min_sessions``.
 
@@ -81,7 +81,7 @@ def similar_products(live: DataFrame, top: int = 5,
 
     # Pairs sharing a rare tag, scored from their full sets.
     rare_pairs = pairs_within_groups(flagged.where(~F.col("hot")).select("tag", "key"),
-                                     "tag", "key", hot_threshold).select("a", "b").distinct()
+                                     "tag", "key").select("a", "b").distinct()
     sa = sets.select(F.col("key").alias("a"), F.col("tags").alias("ta"), F.col("n").alias("na"))
     sb = sets.select(F.col("key").alias("b"), F.col("tags").alias("tb"), F.col("n").alias("nb"))
     c = F.size(F.array_intersect("ta", "tb"))

@@ -41,7 +41,7 @@ def test_previous_and_next_match_lag_and_lead(log, segment_size):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("block_size", [1, 2, 3, 1000])
+@pytest.mark.parametrize("block_size", [0, 1, 2, 3, 1000, None])
 def test_pairs_match_brute_force(spark, block_size):
     # Groups made up for the test, one much larger than the rest.
     groups = {"big": [f"p{i}" for i in range(23)], "small": ["a", "b", "c"], "one": ["z"]}
@@ -52,3 +52,10 @@ def test_pairs_match_brute_force(spark, block_size):
     want = sorted((g, a, b) for g, ms in groups.items()
                   for a, b in itertools.combinations(sorted(ms), 2))
     assert got == want
+
+
+def test_co_lookups_with_forced_blocks(spark, sf_small):
+    from compare import assert_same
+    from tagstream.plans import graphs
+    assert_same(graphs.product_co_lookups(spark, sf_small, block_size=2), sf_small,
+                graphs.PRODUCT_CO_LOOKUPS_SQL)
