@@ -80,3 +80,9 @@ def hourly_lookup_counts_stream(spark: SparkSession, table_dir: str) -> DataFram
 HOURLY_LOOKUP_COUNTS_STREAM_SQL = f"""WITH {LOOKUPS_CTE}
 SELECT date_trunc('hour', record_ts) AS hour, product_id, count(*) AS lookups
 FROM lookups WHERE product_id IS NOT NULL GROUP BY ALL"""
+
+
+READ_SESSION_LOG_SQL = """SELECT key, value IS NULL AS value_null, value.customerId AS customerId,
+       value.eventType AS eventType, value.timestamp AS "timestamp", value.metadata AS metadata,
+       partition, "offset", "timestamp" AS record_ts
+FROM session_events"""
