@@ -19,12 +19,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagstream.sources import avro_body
+from tagstream.sources import avro_body, avro_columns
 from tagstream.sources.avro_body import (STRING, BodyError, parse_record_schema,
                                          read_record)
 from tagstream.sources.tables import read_table
@@ -32,11 +33,17 @@ from tagstream.sources.tables import read_table
 # Tasks receive the body decoder by value, so executors need no installed copy
 # of this package.
 cloudpickle.register_pickle_by_value(avro_body)
+cloudpickle.register_pickle_by_value(avro_columns)
 
 OK, NULL_VALUE = "ok", "null_value"
 SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY = "short", "bad_magic", "unknown_schema", "bad_body"
 CORRUPT_REASONS = (SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY)
 
+_STATUS_NAMES = {avro_columns.OK: OK, avro_columns.NULL_VALUE: NULL_VALUE,
+                 avro_columns.SHORT: SHORT, avro_columns.BAD_MAGIC: BAD_MAGIC,
+                 avro_columns.UNKNOWN_SCHEMA: UNKNOWN_SCHEMA, avro_columns.BAD_BODY: BAD_BODY}
+_STATUS_DICTIONARY = pa.array([_STATUS_NAMES[c] for c in range(len(_STATUS_NAMES))], pa.string())
+
 
 def load_registry(spark: SparkSession, table_dir: str, subject: str) -> dict[int, list]:
     """Writer schemas of one subject: schema id -> [(field, kind), ...]."""
@@ -63,14 +70,52 @@ def _arrow_type(kind: str) -> pa.DataType:
     return pa.string() if kind == STRING else pa.list_(pa.string())
 
 
-def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw: bool):
-    """The per-partition function handed to ``mapInArrow``."""
+def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw: bool,
+             columnar: bool | None = None):
+    """The per-partition function handed to ``mapInArrow``.
+
+    String-only schemas are decoded column-wise (``avro_columns``); other
+    schemas, and batches holding invalid UTF-8, go record by record.
+    """
     names = [n for n, _ in fields]
     arrow_types = {n: _arrow_type(k) for n, k in fields}
 
+    if columnar is None:
+        columnar = avro_columns.strings_only(schemas)
+
+    def decode_columns(batch: pa.RecordBatch):
+        codes, ids, cols = avro_columns.decode_batch(batch.column("value"), schemas, names)
+        status = pa.DictionaryArray.from_arrays(
+            pa.array(codes, pa.int8()), _STATUS_DICTIONARY).dictionary_decode()
+        schema_ids = pa.array(ids, pa.int32(), mask=ids < 0)
+        return status, schema_ids, cols
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("value").to_pylist()
+            value_col = batch.column("value")
+            lengths_arr = pc.binary_length(value_col).cast(pa.int32())
+            if columnar:
+                try:
+                    status_arr, ids_arr, cols_arr = decode_columns(batch)
+                except (UnicodeDecodeError, pa.ArrowInvalid):
+                    status_arr = None
+                if status_arr is not None:
+                    arrays = {
+                        "partition": batch.column("partition"),
+                        "offset": batch.column("offset"),
+                        "record_ts": batch.column("timestamp"),
+                        "raw_key": batch.column("key"),
+                        "status": status_arr,
+                        "schema_id": ids_arr,
+                        "value_length": lengths_arr,
+                    }
+                    if keep_raw:
+                        arrays["raw_value"] = value_col
+                    for n in names:
+                        arrays[n] = cols_arr[n]
+                    yield pa.RecordBatch.from_pydict(arrays)
+                    continue
+            values = value_col.to_pylist()
             status, schema_ids, lengths = [], [], []
             cols: dict[str, list] = {n: [] for n in names}
             for v in values:
@@ -114,7 +159,8 @@ def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw:
 
 
 def decode_frames(frames: DataFrame, schemas: dict[int, list], keep_raw: bool = False,
-                  fields: list[tuple[str, str]] | None = None) -> DataFrame:
+                  fields: list[tuple[str, str]] | None = None,
+                  columnar: bool | None = None) -> DataFrame:
     """Decode a wire log (key, value bytes, partition, offset, timestamp).
 
     Output: key (UTF-8 text), raw_key, status, schema_id, value_length, the
@@ -131,7 +177,7 @@ def decode_frames(frames: DataFrame, schemas: dict[int, list], keep_raw: bool =
         + ([T.StructField("raw_value", T.BinaryType())] if keep_raw else [])
         + [T.StructField(n, _spark_type(k)) for n, k in fields])
     decoded = frames.select("key", "value", "partition", "offset", "timestamp").mapInArrow(
-        _decoder(schemas, fields, keep_raw), out_schema)
+        _decoder(schemas, fields, keep_raw, columnar), out_schema)
     return decoded.select(
         F.make_valid_utf8(F.col("raw_key").cast("string")).alias("key"), "*")
 
