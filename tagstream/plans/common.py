@@ -19,14 +19,17 @@ def product_log(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 dynamic_overwrite: bool = False) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there.
+    """Write ``df`` as a new Parquet table at ``path`` (an error if it exists).
 
-    With ``dynamic_overwrite`` only the partitions present in ``df`` are
-    replaced, so re-running a job for one window rewrites that window only.
+    With ``dynamic_overwrite`` the table may exist, and only the partitions
+    present in ``df`` are replaced -- the job's own output for those
+    partitions -- so re-running a job for one window rewrites that window
+    only and leaves every other partition alone.
     """
-    w = df.write.mode("overwrite")
     if dynamic_overwrite:
-        w = w.option("partitionOverwriteMode", "dynamic")
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

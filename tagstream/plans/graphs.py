@@ -160,11 +160,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str,
     the smallest label of its customers, a customer the smallest label of its
     sessions.  Each round is two grouped aggregations (partial on the map side,
     so a customer with many sessions is no single-task group) and its labels
-    are written to ``work_dir``, which cuts the lineage so long runs neither
-    re-compute nor grow their plans.  Stops when no customer label changes.
+    are written to ``work_dir`` (a new folder), which cuts the lineage so long
+    runs neither re-compute nor grow their plans.  Stops when no customer
+    label changes.
     """
     edges_path = f"{work_dir}/edges"
-    edges.write.mode("overwrite").parquet(edges_path)
+    edges.write.mode("errorifexists").parquet(edges_path)
     e = spark.read.parquet(edges_path)
     labels = e.select(F.col("customer").alias("node")).distinct().withColumn(
         "label", F.col("node"))
@@ -177,7 +178,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str,
                .select("node", F.least("label", F.coalesce("new_label", "label")).alias("label"),
                        (F.coalesce("new_label", "label") < F.col("label")).alias("changed")))
         path = f"{work_dir}/labels-{rnd:03d}"
-        nxt.write.mode("overwrite").parquet(path)
+        nxt.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         labels = written.select("node", "label")
         if written.where(F.col("changed")).limit(1).count() == 0:

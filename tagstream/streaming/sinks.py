@@ -46,7 +46,11 @@ def to_kafka(stream: DataFrame, topic: str, checkpoint: str,
 
 
 def upsert_log_writer(path: str):
-    """``foreachBatch`` function writing each batch's rows to its own folder."""
+    """``foreachBatch`` function writing each batch's rows to its own folder.
+
+    A batch replayed after a crash rewrites only its own ``batch_id`` folder,
+    which an earlier attempt of the same batch wrote.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
          .parquet(f"{path.rstrip('/')}/{BATCH_ID}={batch_id}"))
