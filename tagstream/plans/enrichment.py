@@ -336,3 +336,43 @@ def heavy_hitter_products(spark: SparkSession, table_dir: str,
 STREAMING_TAG_COUNTS_SQL = f"""WITH {ASOF_CTE},
 t AS (SELECT unnest(list_distinct(tags)) AS tag FROM enriched)
 SELECT tag, count(*) AS lookups FROM t GROUP BY tag"""
+
+
+def enrichment_outcomes_daily(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per record-time day: lookups, how many were enriched, and how many were
+    dropped for each reason -- the daily health of the enrichment.
+
+    One pass over the lookup outcomes (the as-of join run once), then a
+    grouped count per day.
+    """
+    lookups, versions = asof_inputs(spark, table_dir, keep_unkeyed=True)
+    keyed = lookups.where(F.col("key").isNotNull())
+    seen = en.lookups_with_version(keyed, None, versions=versions)
+    outcome = (F.when(F.col("seen").isNull(), "unknown_product")
+               .when(F.col("seen.tombstone"), "deleted").otherwise("enriched"))
+    rows = seen.select("record_ts", outcome.alias("outcome")).unionByName(
+        lookups.where(F.col("key").isNull())
+        .select("record_ts", F.lit("no_product_id").alias("outcome")))
+    return rows.groupBy(F.to_date("record_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.count(F.when(F.col("outcome") == "enriched", 1)).alias("enriched"),
+        F.count(F.when(F.col("outcome") == "no_product_id", 1)).alias("no_product_id"),
+        F.count(F.when(F.col("outcome") == "unknown_product", 1)).alias("unknown_product"),
+        F.count(F.when(F.col("outcome") == "deleted", 1)).alias("deleted"))
+
+
+ENRICHMENT_OUTCOMES_DAILY_SQL = f"""WITH {ASOF_CTE},
+sv AS (SELECT l.partition, l."offset", v.tombstone
+       FROM lookups l JOIN seen s ON s.partition = l.partition AND s."offset" = l."offset"
+       JOIN versions v ON v.key = l.product_id AND v."offset" = s.seen_offset),
+o AS (SELECT CAST(l.record_ts AS DATE) AS day,
+             CASE WHEN l.product_id IS NULL THEN 'no_product_id'
+                  WHEN sv.tombstone IS NULL THEN 'unknown_product'
+                  WHEN sv.tombstone THEN 'deleted' ELSE 'enriched' END AS outcome
+      FROM lookups l LEFT JOIN sv ON sv.partition = l.partition AND sv."offset" = l."offset")
+SELECT day, count(*) AS lookups,
+       count(*) FILTER (WHERE outcome = 'enriched') AS enriched,
+       count(*) FILTER (WHERE outcome = 'no_product_id') AS no_product_id,
+       count(*) FILTER (WHERE outcome = 'unknown_product') AS unknown_product,
+       count(*) FILTER (WHERE outcome = 'deleted') AS deleted
+FROM o GROUP BY day"""
