@@ -66,6 +66,9 @@ _OUT_COLUMNS = ["key", "sessionId", "timestamp", "productId", "tags", "partition
                 "record_ts"]
 
 
+_EMPTY_OUTPUT = pd.DataFrame({c: pd.Series([], dtype=object) for c in _OUT_COLUMNS})
+
+
 def _unique_rows(kind: np.ndarray, part: np.ndarray, off: np.ndarray) -> np.ndarray:
     """Indices of the first row of each (kind, partition, offset)."""
     if len(kind) < 2:
@@ -78,13 +81,17 @@ def _unique_rows(kind: np.ndarray, part: np.ndarray, off: np.ndarray) -> np.ndar
 
 
 def _output(key: str, rows: pd.DataFrame, idx: np.ndarray, tags: list) -> pd.DataFrame:
-    picked = rows.iloc[idx]
+    if len(idx) == 0:
+        return _EMPTY_OUTPUT
+    tag_col = np.empty(len(idx), dtype=object)
+    for i, t in enumerate(tags):
+        tag_col[i] = t
     return pd.DataFrame({
-        "key": key, "sessionId": picked["sessionId"].to_numpy(),
-        "timestamp": picked["timestamp"].to_numpy(), "productId": key,
-        "tags": pd.Series(tags, dtype=object, index=range(len(idx))).to_numpy(),
-        "partition": picked["partition"].to_numpy(), "offset": picked["offset"].to_numpy(),
-        "record_ts": picked["record_ts"].to_numpy(),
+        "key": key, "sessionId": rows["sessionId"].to_numpy()[idx],
+        "timestamp": rows["timestamp"].to_numpy()[idx], "productId": key,
+        "tags": tag_col,
+        "partition": rows["partition"].to_numpy()[idx], "offset": rows["offset"].to_numpy()[idx],
+        "record_ts": rows["record_ts"].to_numpy()[idx],
     }, columns=_OUT_COLUMNS)
 
 
