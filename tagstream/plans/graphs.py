@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tagstream.functions import metadata as md
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.operators import lookups as lk
 from tagstream.operators.pairs import pairs_within_groups
 from tagstream.plans.common import product_log, session_log
 from tagstream.plans.sql_fragments import LOOKUPS_CTE, SESSION_RECORDS_CTE, cascade_sql
@@ -141,13 +140,13 @@ FROM j QUALIFY rank <= 5"""
 def identity_edges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct (customer, session) edges: records with a customer id and a
     session id named in the metadata (before any fallback)."""
-    recs = lk.session_records(
-        session_log(spark, table_dir),
-        ["customerId", "metadata", "partition", "offset"],
-        where=~F.col("value_null") & F.col("customerId").isNotNull()
-        & (F.col("customerId") != ""))
-    return (recs.select(F.col("customerId").alias("customer"),
-                        md.metadata_session_id(F.col("metadata")).alias("session"))
+    log = session_log(spark, table_dir)
+    recs = log.where(F.col("value").isNotNull() & F.col("value.customerId").isNotNull()
+                     & (F.col("value.customerId") != ""))
+    # Copies of a record give the same edge, so distinct edges need no
+    # position de-duplication first.
+    return (recs.select(F.col("value.customerId").alias("customer"),
+                        md.metadata_session_id(F.col("value.metadata")).alias("session"))
             .where(F.col("session").isNotNull()).distinct())
 
 

@@ -43,42 +43,46 @@ SELECT product_id AS key, customerId, eventType, "timestamp", metadata, partitio
 FROM lookups WHERE product_id IS NOT NULL"""
 
 
-def _metadata_records(spark: SparkSession, table_dir: str) -> DataFrame:
-    return lk.session_records(session_log(spark, table_dir),
-                              ["partition", "offset", "customerId", "metadata", "value_null"])
+def _per_record(spark: SparkSession, table_dir: str, value, name: str) -> DataFrame:
+    """One derived value per log position.
+
+    The value is computed on the map side and only (partition, offset, value)
+    is de-duplicated: copies of a record give the same value, so the metadata
+    text itself never travels through the shuffle.
+    """
+    flat = flat_session_events(session_log(spark, table_dir))
+    return distinct_positions(flat.select("partition", "offset", value.alias(name)))
 
 
-def _per_record(spark, table_dir, expr_of_m, name: str) -> DataFrame:
-    recs = _metadata_records(spark, table_dir)
-    m = md.trimmed_metadata(F.col("metadata"))
-    return recs.select("partition", "offset", expr_of_m(m).alias(name))
+def _trimmed():
+    return md.trimmed_metadata(F.col("metadata"))
 
 
 def metadata_json_field(spark: SparkSession, table_dir: str) -> DataFrame:
     """First JSON-style ``"product_id": value`` in each record's metadata."""
-    return _per_record(spark, table_dir, lambda m: md.json_field(m, "product_id"), "json_value")
+    return _per_record(spark, table_dir, md.json_field(_trimmed(), "product_id"), "json_value")
 
 
 def metadata_kv_field(spark: SparkSession, table_dir: str) -> DataFrame:
     """First ``product_id=value`` / ``product_id:value`` entry in each record's metadata."""
-    return _per_record(spark, table_dir, lambda m: md.kv_field(m, "product_id"), "kv_value")
+    return _per_record(spark, table_dir, md.kv_field(_trimmed(), "product_id"), "kv_value")
 
 
 def metadata_bare_value(spark: SparkSession, table_dir: str) -> DataFrame:
     """The trimmed metadata when it holds neither '=' nor ':'."""
-    return _per_record(spark, table_dir, md.bare_value, "bare_value")
+    return _per_record(spark, table_dir, md.bare_value(_trimmed()), "bare_value")
 
 
 def extract_product_ids(spark: SparkSession, table_dir: str) -> DataFrame:
     """Product id of every session record by the three-rule cascade."""
-    recs = _metadata_records(spark, table_dir)
-    return recs.select("partition", "offset", md.product_id(F.col("metadata")).alias("product_id"))
+    return _per_record(spark, table_dir, md.product_id(F.col("metadata")), "product_id")
 
 
 def derive_session_ids(spark: SparkSession, table_dir: str) -> DataFrame:
     """Session id of every record: metadata, else customer id, else ''."""
-    recs = lk.with_session_id(_metadata_records(spark, table_dir))
-    return recs.select("partition", "offset", "session_id")
+    sid = F.when(F.col("value_null"), F.lit("")).otherwise(F.coalesce(
+        md.metadata_session_id(F.col("metadata")), F.col("customerId"), F.lit("")))
+    return _per_record(spark, table_dir, sid, "session_id")
 
 
 METADATA_JSON_FIELD_SQL = f"""WITH {SESSION_RECORDS_CTE}
@@ -116,8 +120,7 @@ FROM records GROUP BY eventType"""
 
 def metadata_format_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Records per metadata shape, lookup flag and whether a product id was found."""
-    recs = lk.session_records(session_log(spark, table_dir),
-                              ["eventType", "value_null", "metadata", "partition", "offset"])
+    flat = flat_session_events(session_log(spark, table_dir))
     m = strip_control(F.col("metadata"))
     fmt = (F.when(F.col("metadata").isNull(), "missing")
            .when(m == "", "blank")
@@ -125,9 +128,11 @@ def metadata_format_profile(spark: SparkSession, table_dir: str) -> DataFrame:
            .when(m.startswith("/"), "path")
            .when(m.contains("=") | m.contains(":"), "pairs")
            .otherwise("bare"))
-    return (recs.select(fmt.alias("format"), lk.is_lookup_flat().alias("is_lookup"),
-                        md.product_id(F.col("metadata")).isNotNull().alias("has_product_id"))
-            .groupBy("format", "is_lookup", "has_product_id")
+    # Shapes are derived map-side; only the small derived row is de-duplicated.
+    recs = distinct_positions(flat.select(
+        "partition", "offset", fmt.alias("format"), lk.is_lookup_flat().alias("is_lookup"),
+        md.product_id(F.col("metadata")).isNotNull().alias("has_product_id")))
+    return (recs.groupBy("format", "is_lookup", "has_product_id")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -235,11 +240,12 @@ FROM s WHERE seen > record_ts"""
 
 def customer_activity_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per customer: records, lookups, distinct sessions and time range."""
-    recs = lk.session_records(
-        session_log(spark, table_dir),
-        ["customerId", "eventType", "metadata", "value_null", "partition", "offset", "record_ts"],
-        where=~F.col("value_null") & F.col("customerId").isNotNull())
-    recs = lk.with_session_id(recs).withColumn("is_lookup", lk.is_lookup_flat())
+    flat = (flat_session_events(session_log(spark, table_dir))
+            .where(~F.col("value_null") & F.col("customerId").isNotNull()))
+    sid = F.coalesce(md.metadata_session_id(F.col("metadata")), F.col("customerId"), F.lit(""))
+    recs = distinct_positions(flat.select(
+        "customerId", sid.alias("session_id"), lk.is_lookup_flat().alias("is_lookup"),
+        "partition", "offset", "record_ts"))
     return recs.groupBy("customerId").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_lookup"), 1)).alias("lookups"),
