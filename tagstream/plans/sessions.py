@@ -270,13 +270,32 @@ def replay_start_offsets(session_records: DataFrame, instant: str) -> DataFrame:
             .groupBy("partition").agg(F.min("offset").alias("start_offset")))
 
 
-def replay_from_offsets(session_log_df: DataFrame, starts: DataFrame) -> DataFrame:
+def start_positions(starts: DataFrame) -> dict[int, int]:
+    """The start offset per log partition, on the driver (one entry per log
+    partition: a bounded set, the same one a Kafka reader is given)."""
+    return {int(r.partition): int(r.start_offset) for r in starts.collect()}
+
+
+def kafka_starting_offsets(topic: str, positions: dict[int, int]) -> str:
+    """``startingOffsets`` JSON for Spark's Kafka source.  Partitions without
+    a start are left out of the replay by the caller's ``assign``."""
+    import json
+    return json.dumps({topic: {str(p): o for p, o in sorted(positions.items())}})
+
+
+def replay_from_offsets(session_log_df: DataFrame, positions: dict[int, int]) -> DataFrame:
     """Lookups at or after each partition's start offset (position decides,
-    not time).  ``starts`` has one row per partition, so the join is tiny on
-    that side."""
-    lookups = lk.filter_event_type(session_log_df, columns=LOOKUP_COLUMNS)
-    return (lookups.join(starts, "partition", "inner")
-            .where(F.col("offset") >= F.col("start_offset")).select(*LOOKUP_COLUMNS))
+    not time).  The positions become one literal predicate, so the Parquet
+    scan skips row groups before the start and partitions without a start."""
+    if not positions:
+        return lk.filter_event_type(session_log_df.where(F.lit(False)), columns=LOOKUP_COLUMNS)
+    conds = [(F.col("partition") == F.lit(part)) & (F.col("offset") >= F.lit(start))
+             for part, start in sorted(positions.items())]
+    # Combine as a balanced tree: depth log2(partitions), not one level each.
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i]
+                 for i in range(0, len(conds), 2)]
+    return lk.filter_event_type(session_log_df.where(conds[0]), columns=LOOKUP_COLUMNS)
 
 
 REPLAY_INSTANT = "2026-03-16T00:00:00Z"
@@ -288,7 +307,7 @@ def replay_from_timestamp(spark: SparkSession, table_dir: str,
     log = session_log(spark, table_dir)
     starts = replay_start_offsets(log.select("partition", "offset",
                                              F.col("timestamp").alias("record_ts")), instant)
-    return replay_from_offsets(log, starts)
+    return replay_from_offsets(log, start_positions(starts))
 
 
 REPLAY_FROM_TIMESTAMP_SQL = f"""WITH {SESSION_RECORDS_CTE},

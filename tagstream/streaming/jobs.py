@@ -81,14 +81,17 @@ class CorruptRecordError(RuntimeError):
     """The strict filter met a value it cannot decode."""
 
 
-def strict_filter_batch_writer(spark: SparkSession, schemas: dict[int, list], out_path: str):
+def strict_filter_batch_writer(spark: SparkSession, schemas: dict[int, list], out_path: str,
+                               kafka_options: dict[str, str] | None = None):
     """``foreachBatch`` body of the strict lookup filter.
 
     A batch without corrupt values is written whole (key null) and then
     committed.  A batch with one stops the job with an error naming the first
     corrupt record's partition and offset; nothing of that batch is written,
     so no record of that partition at or after it reaches the output, while
-    earlier batches stay committed.
+    earlier batches stay committed.  With ``kafka_options`` (servers and
+    ``topic``) the batch goes to Kafka with ``acks=all``: the write returns
+    only once every in-sync replica has it, before progress is committed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = fr.decode_frames(batch, schemas)
@@ -103,16 +106,22 @@ def strict_filter_batch_writer(spark: SparkSession, schemas: dict[int, list], ou
         out = r.select(F.lit(None).cast("binary").alias("key"),
                        encode_record(SESSION_SCHEMA_ID, SESSION_READER).alias("value"),
                        "partition", "offset")
-        out.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        if kafka_options:
+            (out.select("key", "value").write.format("kafka").options(**kafka_options)
+             .option("kafka.acks", "all").save())
+        else:
+            out.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
 def run_strict_filter(spark: SparkSession, frames: LogSource, schemas: dict[int, list],
-                      out_path: str, checkpoint: str) -> StreamingQuery:
+                      out_path: str, checkpoint: str,
+                      kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """The strict (keyless) lookup filter, run over what is available now."""
     stream = frames.stream(spark, "session_frames")
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(strict_filter_batch_writer(spark, schemas, out_path)))
+              .foreachBatch(strict_filter_batch_writer(spark, schemas, out_path,
+                                                       kafka_options)))
     return sinks.run_to_completion(writer)
 
 

@@ -55,3 +55,22 @@ def test_copies_count_once_resends_twice(spark):
     sessions = spark.createDataFrame(
         [("k", v, 0, 5, T0), ("k", v, 0, 5, T0), ("k", v, 0, 9, T0)], SESSION_EVENTS)
     assert sorted(r.offset for r in lk.filter_event_type(sessions).collect()) == [5, 9]
+
+
+def test_replay_reads_from_positions(spark):
+    from tagstream.plans import sessions
+    # Two log partitions, made up for the test: a late record after the start
+    # counts, an early-offset record after the instant does not.
+    v = ("c", "lookup_product", "t", "product_id=1")
+    rows = [("a", v, 0, 1, T0), ("a", v, 0, 2, T0.replace(hour=12)),
+            ("a", v, 0, 3, T0.replace(hour=9)), ("a", v, 1, 1, T0.replace(hour=13)),
+            ("a", v, 1, 2, T0.replace(hour=1))]
+    log = spark.createDataFrame(rows, SESSION_EVENTS)
+    starts = sessions.replay_start_offsets(
+        log.selectExpr("partition", "offset", "timestamp AS record_ts"), "2026-06-12T11:00:00Z")
+    positions = sessions.start_positions(starts)
+    assert positions == {0: 2, 1: 1}
+    got = sorted((r.partition, r.offset) for r in
+                 sessions.replay_from_offsets(log, positions).collect())
+    assert got == [(0, 2), (0, 3), (1, 1), (1, 2)]
+    assert sessions.kafka_starting_offsets("s", positions) == '{"s": {"0": 2, "1": 1}}'
