@@ -24,6 +24,10 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """True when the estimate is known and at most ``limit`` (default
+    ``SMALL_INPUT_BYTES``)."""
+    if limit is None:
+        limit = SMALL_INPUT_BYTES
     size = estimated_bytes(df)
     return size is not None and size <= limit

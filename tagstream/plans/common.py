@@ -50,10 +50,13 @@ REUSE_WRITE_THRESHOLD = 1 << 30
 
 
 def reused(spark: SparkSession, df: DataFrame, name: str,
-           threshold: int = REUSE_WRITE_THRESHOLD) -> DataFrame:
+           threshold: int | None = None) -> DataFrame:
     """``df`` for a job that reads it twice: written once under the work root
     (which also cuts the lineage) when its estimated size is over
-    ``threshold`` or unknown, else left to be computed per use."""
+    ``threshold`` (default ``REUSE_WRITE_THRESHOLD``) or unknown, else left to
+    be computed per use."""
+    if threshold is None:
+        threshold = REUSE_WRITE_THRESHOLD
     size = estimated_bytes(df)
     if size is not None and size <= threshold:
         return df

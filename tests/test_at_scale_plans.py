@@ -1,0 +1,47 @@
+"""The jobs give the same rows when every size check picks the at-scale plan
+(offset-segmented scans, hour-bucketed as-of join, block-split pairs, inputs
+written once)."""
+
+import importlib
+import os
+
+import pytest
+
+from compare import assert_same
+from tagstream.operators import sizing
+from tagstream.plans import common
+
+JOBS = [("sessions", "late_events"), ("products", "product_version_history"),
+        ("products", "product_tag_changes"), ("products", "changelog_key_stats"),
+        ("products", "products_as_of_time"), ("enrichment", "enrich_asof_join"),
+        ("enrichment", "lookup_miss_report"), ("enrichment", "session_lookup_summary"),
+        ("enrichment", "snapshot_vs_asof_diff"), ("enrichment", "enrichment_outcomes_daily"),
+        ("graphs", "product_co_lookups"), ("graphs", "similar_products_by_tags")]
+
+
+@pytest.fixture
+def at_scale(monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(common, "REUSE_WRITE_THRESHOLD", -1)
+    import tagstream.operators.asof as asof
+    import tagstream.operators.ordered_scan as scan
+    import tagstream.operators.pairs as pairs
+    for mod in (asof, scan, pairs):
+        monkeypatch.setattr(mod, "is_small", lambda df, limit=-1: False)
+    monkeypatch.setattr(pairs, "DEFAULT_BLOCK_SIZE", 3)
+    monkeypatch.setattr(scan, "DEFAULT_SEGMENT_SIZE", 1000)
+
+
+@pytest.mark.parametrize("module,job", JOBS)
+def test_at_scale_plan_same_rows(spark, data_dir, at_scale, module, job):
+    mod = importlib.import_module(f"tagstream.plans.{module}")
+    d = os.path.join(data_dir, "sf0.001")
+    assert_same(getattr(mod, job)(spark, d), d, getattr(mod, f"{job.upper()}_SQL"))
+
+
+def test_inputs_are_written_once_at_scale(spark, data_dir, at_scale):
+    from tagstream.plans import enrichment
+    lookups, versions = enrichment.asof_inputs(spark, os.path.join(data_dir, "sf0.001"))
+    for df, name in ((lookups, "/lookups-"), (versions, "/versions-")):
+        files = df.inputFiles()
+        assert files and all(name in f for f in files), files
