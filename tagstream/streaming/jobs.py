@@ -48,13 +48,16 @@ def _corrupt_observed(decoded: DataFrame, name: str) -> DataFrame:
 
 
 def report_observed(q: StreamingQuery) -> list[dict]:
-    """Log the per-batch record and corrupt-value counts of a finished query."""
+    """Log the per-batch record and corrupt-value counts of a finished query
+    (as a warning when a batch skipped corrupt values)."""
     seen = []
     for p in q.recentProgress:
         metrics = {k: v.asDict() for k, v in (p.observedMetrics or {}).items()}
         if metrics:
             seen.append({"batch": p.batchId, **metrics})
-            log.info("batch %s: %s", p.batchId, metrics)
+            skipped = sum(m.get("corrupt", 0) or 0 for m in metrics.values())
+            level = logging.WARNING if skipped else logging.INFO
+            log.log(level, "batch %s: %s", p.batchId, metrics)
     return seen
 
 
