@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.timeparts import utc_date
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
 from tagstream.plans.common import product_log, reused, session_log, write_table
@@ -166,7 +167,7 @@ def backfill_window(spark: SparkSession, session_log_df: DataFrame, changes: Dat
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
     lookups = en.lookup_rows(session_log_df.where(
         (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
-    out = en.enrich_asof(lookups, changes).withColumn("day", F.to_date("record_ts"))
+    out = en.enrich_asof(lookups, changes).withColumn("day", utc_date("record_ts"))
     write_table(out, output_path, partition_by=["day"], dynamic_overwrite=True)
 
 
@@ -193,7 +194,7 @@ def _distinct_row_tags(enriched: DataFrame) -> DataFrame:
 def tag_lookup_counts_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per record-time day and tag, the enriched lookups carrying the tag."""
     rows = _distinct_row_tags(enriched_lookups(spark, table_dir))
-    return (rows.groupBy(F.to_date("record_ts").alias("day"), "tag")
+    return (rows.groupBy(utc_date("record_ts").alias("day"), "tag")
             .agg(F.count(F.lit(1)).alias("lookups")))
 
 
@@ -233,7 +234,7 @@ def _outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
 def product_lookup_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per day and product: lookups, distinct sessions, and how many were enriched."""
     rows = _outcomes(spark, table_dir).where(F.col("key").isNotNull())
-    return (rows.groupBy(F.to_date("record_ts").alias("day"), F.col("key").alias("product_id"))
+    return (rows.groupBy(utc_date("record_ts").alias("day"), F.col("key").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("lookups"),
                  F.countDistinct("sessionId").alias("distinct_sessions"),
                  F.count(F.when(F.col("enriched"), 1)).alias("enriched")))
@@ -353,7 +354,7 @@ def enrichment_outcomes_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = seen.select("record_ts", outcome.alias("outcome")).unionByName(
         lookups.where(F.col("key").isNull())
         .select("record_ts", F.lit("no_product_id").alias("outcome")))
-    return rows.groupBy(F.to_date("record_ts").alias("day")).agg(
+    return rows.groupBy(utc_date("record_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("lookups"),
         F.count(F.when(F.col("outcome") == "enriched", 1)).alias("enriched"),
         F.count(F.when(F.col("outcome") == "no_product_id", 1)).alias("no_product_id"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.functions.avro import encode_record
+from tagstream.functions.timeparts import utc_hour
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
 from tagstream.operators.lookups import is_lookup_flat
@@ -193,7 +194,7 @@ def hourly_lookup_counts(spark: SparkSession, sessions: LogSource,
     once = (lookups.withColumn("_arrival", F.current_timestamp())
             .withWatermark("_arrival", dedupe_hold)
             .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    return (once.groupBy(F.date_trunc("hour", "record_ts").alias("hour"),
+    return (once.groupBy(utc_hour("record_ts").alias("hour"),
                          F.col("key").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("lookups")))
 
