@@ -32,6 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--trigger", default="available-now",
                     help="'available-now' or a processing interval such as '30 seconds'")
     ap.add_argument("--max-files", type=int, help="files per log per micro-batch")
+    ap.add_argument("--state-partitions", type=int,
+                    help="partitions of the product state (fixed by the first run); "
+                         "default: one per core")
     args = ap.parse_args(argv)
 
     spark = build_session(app_name="tagstream-enrich")
@@ -56,10 +59,12 @@ def main(argv: list[str] | None = None) -> None:
                                 {"kafka.bootstrap.servers": args.kafka_servers or ""})
     else:
         writer = sinks.append_to_folder(stream, args.out, args.checkpoint)
+    parts = args.state_partitions or sinks.default_state_partitions(spark)
     if args.trigger == "available-now":
-        jobs.report_observed(sinks.run_to_completion(writer))
+        jobs.report_observed(sinks.run_to_completion(writer, spark=spark, state_partitions=parts))
     else:
-        writer.trigger(processingTime=args.trigger).start().awaitTermination()
+        sinks.start_query(writer.trigger(processingTime=args.trigger), spark,
+                          parts).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -53,7 +53,8 @@ def enrich_lookups_stream(spark: SparkSession, table_dir: str) -> DataFrame:
         fr.load_registry(spark, table_dir, SESSION_SUBJECT),
         fr.load_registry(spark, table_dir, PRODUCT_SUBJECT),
         enriched_fields(spark, table_dir))
-    q = sinks.run_to_completion(sinks.append_to_folder(stream, out, ck))
+    q = sinks.run_to_completion(sinks.append_to_folder(stream, out, ck), spark=spark,
+                                state_partitions=sinks.default_state_partitions(spark))
     jobs.report_observed(q)
     return spark.read.parquet(out)
 
@@ -72,7 +73,8 @@ def hourly_lookup_counts_stream(spark: SparkSession, table_dir: str) -> DataFram
     """Lookups per product and record-time hour, maintained from the session stream."""
     out, ck = _folders(spark, "hourly_lookup_counts_stream")
     counts = jobs.hourly_lookup_counts(spark, landed(table_dir, "session_events"))
-    sinks.run_to_completion(sinks.upsert_to_log(counts, out, ck))
+    sinks.run_to_completion(sinks.upsert_to_log(counts, out, ck), spark=spark,
+                            state_partitions=sinks.default_state_partitions(spark))
     return sinks.read_upsert_log(spark, out, ["hour", "product_id"]).select(
         "hour", "product_id", F.col("lookups").cast("long"))
 

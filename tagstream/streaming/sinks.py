@@ -73,10 +73,40 @@ def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str],
             .drop("_rank", BATCH_ID))
 
 
-def run_to_completion(writer: DataStreamWriter, timeout_seconds: float | None = None
-                      ) -> StreamingQuery:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_query(writer: DataStreamWriter, spark: SparkSession | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer``; with ``state_partitions`` the query's stateful
+    operators get that many partitions.
+
+    A stateful query keeps the partition count it starts with for the life of
+    its checkpoint, taken from ``spark.sql.shuffle.partitions`` at start.  The
+    setting is applied only while the query starts (the query keeps its own
+    copy of the session settings) and restored afterwards; a restart from an
+    existing checkpoint keeps the recorded count whatever is passed.
+    """
+    if spark is None or state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def run_to_completion(writer: DataStreamWriter, timeout_seconds: float | None = None,
+                      spark: SparkSession | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, then stop (``availableNow``)."""
-    q = writer.trigger(availableNow=True).start()
+    q = start_query(writer.trigger(availableNow=True), spark, state_partitions)
     q.awaitTermination(timeout_seconds)
     if q.isActive:
         q.stop()
