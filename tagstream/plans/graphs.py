@@ -11,7 +11,7 @@ from tagstream.functions import metadata as md
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
 from tagstream.operators.pairs import pairs_within_groups
-from tagstream.plans.common import product_log, session_log
+from tagstream.plans.common import product_log, reused, session_log
 from tagstream.plans.sql_fragments import LOOKUPS_CTE, SESSION_RECORDS_CTE, cascade_sql
 from tagstream.session import new_work_dir
 
@@ -33,7 +33,8 @@ def product_co_lookups(spark: SparkSession, table_dir: str, min_sessions: int =
     so it is removed before pairs are formed (exact pruning); large sessions
     are split over many tasks.
     """
-    sp = session_products(spark, table_dir)
+    # Read twice (pruning and pairing): written once when large.
+    sp = reused(spark, session_products(spark, table_dir), "session_products")
     frequent = (sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
                 .where(F.col("_s") >= min_sessions).select("product_id"))
     sp = sp.join(frequent, "product_id", "left_semi")
