@@ -36,3 +36,16 @@ def test_product_id_cascade_not_duplicated(spark, sf_small):
     # the extracted id that inlined the cascade again would show it four times.
     plan = _plan(sessions.rekey_lookups_by_product(spark, sf_small))
     assert plan.count("product_id\\E\"\\s*:") == 2
+
+
+def test_asof_main_shuffle_is_by_key_and_time_bucket(spark, sf_small):
+    import re
+
+    from tagstream.operators import changelog as cl
+    from tagstream.operators import enrich as en
+    from tagstream.plans.common import product_log, session_log
+    lookups = en.lookup_rows(session_log(spark, sf_small))
+    changes = cl.change_records(product_log(spark, sf_small))
+    df = en.enrich_asof(lookups, changes, bucket_seconds=3600, segment_size=1 << 20)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(key#\d+, _bucket#\d+", plan), plan
