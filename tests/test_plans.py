@@ -49,3 +49,21 @@ def test_asof_main_shuffle_is_by_key_and_time_bucket(spark, sf_small):
     df = en.enrich_asof(lookups, changes, bucket_seconds=3600, segment_size=1 << 20)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(key#\d+, _bucket#\d+", plan), plan
+
+
+def test_segmented_scan_and_block_pairs_shuffle_on_pieces(spark, sf_small):
+    import re
+
+    from tagstream.operators import changelog as cl
+    from tagstream.operators.ordered_scan import running_max
+    from tagstream.operators.pairs import pairs_within_groups
+    from tagstream.plans.common import product_log
+    changes = cl.change_records(product_log(spark, sf_small))
+    scan = running_max(changes, ["key"], "offset", "record_ts", "m", segment_size=1000)
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(key#\d+, _segment#\d+", plan), plan
+    members = changes.where("tags IS NOT NULL").selectExpr("key", "explode(tags) AS tag").distinct()
+    pairs = pairs_within_groups(members, "tag", "key", block_size=4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # Joined on (tag, block, block); tiny inputs may be broadcast instead of shuffled.
+    assert re.search(r"\[tag#\d+, _x#\d+, _y#\d+\]", plan), plan
