@@ -6,10 +6,11 @@ resumes after the last committed micro-batch on restart.  Sinks commit after
 output, so a crash can repeat the last batch's rows but never lose them
 (at-least-once, as the landing logs are).
 
-Sources are landing folders of Parquet files in the Kafka source's shape
-(``tables.read_table_stream``); with Spark's Kafka connector on the classpath
-the same jobs run on ``spark.readStream.format("kafka")`` after casting
-``key``/``value`` to the same columns.
+Sources are ``LogSource``s: landing folders of Parquet files in the Kafka
+source's column shape, or Kafka topics (``LogSource(fmt="kafka", ...)``, which
+needs Spark's Kafka connector on the classpath).  Stateful jobs are started
+with ``sinks.start_query`` so their state partition count is chosen, not
+inherited from the session's shuffle setting.
 """
 
 from __future__ import annotations
