@@ -6,10 +6,13 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import ngram_join
+from tagstream.llm import (language_id, ngram_join, secret_scan, sentencepiece_codec,
+                           source_mixing)
 from tagstream.sources.tables import table_path
 
 
@@ -17,6 +20,57 @@ def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
+def piece_model() -> str:
+    """The SentencePiece model, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def _joined(spans: Column) -> Column:
+    """kind:start:end of each span, joined by commas; empty for null."""
+    one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.coalesce(F.array_join(F.transform(spans, one), ","), F.lit(""))
+
+
+def _count(spans: Column, kind: str) -> Column:
+    held = F.size(F.filter(spans, lambda s: s["kind"] == kind))
+    return F.when(spans.isNull(), 0).otherwise(held).cast("long").alias(f"n_{kind}")
+
+
+def document_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text that they decode to."""
+    docs = _table(spark, table_dir, "documents")
+    coded = sentencepiece_codec.encode(spark, docs, piece_model(), keep=["doc_id"], round_trip=True)
+    return coded.select("document.doc_id", F.greatest(F.size("pieces"), F.lit(0)).alias("n_pieces"),
+                        "pieces", "decoded")
+
+
+def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many words a mix by source weight takes from each document."""
+    docs = _table(spark, table_dir, "documents").select("doc_id", "source", "text")
+    mixed = source_mixing.repetitions(spark, docs)
+    return mixed.select("document.doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Passwords, access keys and hexadecimal keys in every document."""
+    docs = _table(spark, table_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan(spark, docs)
+    return found.select("file.doc_id", *[_count(F.col("spans"), r.kind) for r in secret_scan.RULES],
+                        F.sha2(_joined(F.col("spans")), 256).alias("base_sha256"),
+                        _joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = _table(spark, table_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    languages = language_id.learn(docs.where(F.col("doc_id").isNotNull() & ~held_out))
+    docs = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify(docs, languages, keep=["doc_id", "held_out"]).select(
+        "document.*", "lang_pred", "score")
+
+
 def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85% or more."""
     docs = _table(spark, table_dir, "documents")

@@ -61,15 +61,15 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batch: pa.RecordBatch, column: str,
-           max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``max_bytes`` of text each (one text at least),
-    so that working arrays stay small however long the batch's texts are."""
+           max_bytes: int = CHUNK_BYTES, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most ``max_bytes`` of text and ``max_rows`` rows
+    each, but one row at least, so that working arrays stay small."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes.astype(np.int64))
     at = 0
     while at < len(ends):
         before = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        stop = max(at + 1, min(at + max_rows, int(np.searchsorted(ends, before + max_bytes, "right"))))
         yield batch.slice(at, stop - at)
         at = stop
 
