@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm import (language_id, ngram_join, secret_scan, sentencepiece_codec,
-                           source_mixing)
+                           source_mixing, warc_archive)
+from tagstream.session import new_work_dir
 from tagstream.sources.tables import table_path
 
 
@@ -77,3 +78,11 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return ngram_join.group_similar(spark, docs, width=4, threshold=0.85).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.col("group").alias("component_id"))
+
+
+def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their index."""
+    folder = new_work_dir(spark, "archives")
+    index = warc_archive.write_archives(spark, _table(spark, table_dir, "pages"), folder)
+    return warc_archive.read_records(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
