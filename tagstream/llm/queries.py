@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import (language_id, ngram_join, secret_scan, sentencepiece_codec,
+from tagstream.llm import (embedding_links, language_id, ngram_join, secret_scan, sentencepiece_codec,
                            source_mixing, warc_archive)
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import table_path
@@ -86,3 +86,10 @@ def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     index = warc_archive.write_archives(spark, _table(spark, table_dir, "pages"), folder)
     return warc_archive.read_records(index, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label: links, groups and which to keep."""
+    links = embedding_links.link_vectors(spark, _table(spark, table_dir, "embeddings"))
+    return links.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
