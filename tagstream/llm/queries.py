@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm import (embedding_links, language_id, ngram_join, secret_scan, sentencepiece_codec,
-                           source_mixing, warc_archive)
+                           source_mixing, top_k_search, warc_archive)
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import table_path
 
@@ -93,3 +93,8 @@ def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     links = embedding_links.link_vectors(spark, _table(spark, table_dir, "embeddings"))
     return links.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_k_search.top_k(spark, _table(spark, table_dir, "embeddings"), F.col("vec_id") % 50 == 0)
