@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import (embedding_links, language_id, ngram_join, secret_scan, sentencepiece_codec,
-                           source_mixing, top_k_search, warc_archive)
+from tagstream.llm import (embedding_links, language_id, ngram_join, personal_data, secret_scan,
+                           sentencepiece_codec, source_mixing, top_k_search, warc_archive)
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import table_path
 
@@ -98,3 +98,16 @@ def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return top_k_search.top_k(spark, _table(spark, table_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_identifiers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, table_dir, "documents")
+    found = personal_data.find_personal_data(spark, docs, keep=["doc_id"])
+    names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    named = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("nr"), s["end"].alias("end")))),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["nr"]).alias("kind")))
+    base, every = named(F.col("by_form")), named(F.concat("by_form", "by_context"))
+    return found.select("document.doc_id", *[_count(base, k) for k in personal_data.KINDS],
+                        F.sha2(_joined(base), 256).alias("base_sha256"), _joined(every).alias("spans"))
