@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import (embedding_links, language_id, ngram_join, personal_data, secret_scan,
-                           sentencepiece_codec, source_mixing, top_k_search, warc_archive)
+from tagstream.llm import (embedding_links, language_id, ngram_join, passage_links, personal_data,
+                           secret_scan, sentencepiece_codec, source_mixing, top_k_search, warc_archive)
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import table_path
 
@@ -111,3 +111,10 @@ def document_identifiers(spark: SparkSession, table_dir: str) -> DataFrame:
     base, every = named(F.col("by_form")), named(F.concat("by_form", "by_context"))
     return found.select("document.doc_id", *[_count(base, k) for k in personal_data.KINDS],
                         F.sha2(_joined(base), 256).alias("base_sha256"), _joined(every).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    found = passage_links.repeated_passages(spark, _table(spark, table_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("start").alias("start_word"),
+                        F.col("end").alias("end_word"), F.col("first_id").alias("first_doc_id"))
