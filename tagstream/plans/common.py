@@ -41,7 +41,8 @@ def written(spark: SparkSession, df: DataFrame, name: str,
     written table (which also cuts the lineage)."""
     path = new_work_dir(spark, name)
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    # The schema is declared, so a table without rows reads as an empty one.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Inputs read twice by one job are written once above this estimated size;

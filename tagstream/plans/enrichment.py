@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.timeparts import utc_date
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import product_log, reused, session_log, write_table
+from tagstream.plans.common import product_log, reused, session_log, write_table, written
 from tagstream.plans.sql_fragments import ASOF_CTE, CHANGES_CTE, LOOKUPS_CTE
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table
@@ -97,18 +97,12 @@ SELECT l.product_id AS key, l.session_id AS sessionId, coalesce(l."timestamp", '
 FROM lookups l JOIN merged t ON t.key = l.product_id"""
 
 
-def write_miss_report(misses: DataFrame, path: str) -> None:
-    """Side table of dropped lookups, partitioned by reason for cheap counts."""
-    write_table(misses, path, partition_by=["reason"])
-
-
 def lookup_miss_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every lookup the as-of enrichment drops, with the reason, written as a side table."""
     lookups, versions = asof_inputs(spark, table_dir, keep_unkeyed=True)
     misses = en.miss_reasons(lookups, None, versions=versions)
-    path = new_work_dir(spark, "lookup_miss_report")
-    write_miss_report(misses, path)
-    return spark.read.parquet(path).select("partition", "offset", "product_id", "reason",
+    # Partitioned by reason, so that counts per reason read one folder.
+    return written(spark, misses, "lookup_miss_report", ["reason"]).select("partition", "offset", "product_id", "reason",
                                            "record_ts")
 
 
@@ -296,14 +290,17 @@ FROM lookups WHERE product_id IS NOT NULL GROUP BY session_id"""
 
 
 def approx_distinct_sessions_per_product(spark: SparkSession, table_dir: str,
-                                         rsd: float = 0.01) -> DataFrame:
-    """Per product, a HyperLogLog++ estimate of its distinct sessions.
+                                         bits: int = 12) -> DataFrame:
+    """Per product, an estimate of its distinct sessions from an HLL sketch of
+    ``2**bits`` registers.
 
-    The sketch is merged map-side, so each product costs a fixed-size buffer
-    per task whatever its number of lookups.
+    A sketch of few sessions is a short list, so rare products stay cheap.
+    Copies of a record add nothing to a distinct count and need no removal.
     """
-    return (_lookups(spark, table_dir).groupBy(F.col("key").alias("product_id"))
-            .agg(F.approx_count_distinct("sessionId", rsd).cast("long").alias("sessions_estimate")))
+    rows = en.lookup_rows(session_log(spark, table_dir), dedupe=False)
+    return (rows.groupBy(F.col("key").alias("product_id"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sessionId", F.lit(bits)))
+                 .alias("sessions_estimate")))
 
 
 def approx_lookups_per_session_quantiles(spark: SparkSession, table_dir: str,
@@ -320,18 +317,20 @@ def approx_lookups_per_session_quantiles(spark: SparkSession, table_dir: str,
                                F.col("z.lookups").cast("long").alias("lookups"))
 
 
-def heavy_hitter_products(spark: SparkSession, table_dir: str,
-                          share: float = 0.0045) -> DataFrame:
-    """Products taking at least ``share`` of all keyed lookups, with their counts.
+def heavy_hitter_products(spark: SparkSession, table_dir: str, share: float = 0.0045,
+                          tracked: int = 10_000) -> DataFrame:
+    """Products taking at least about ``share`` of all keyed lookups, with counts.
 
-    Counts are exact: a grouped count aggregates map-side (memory per task is
-    bounded by the distinct products it sees, and spills).  The total is one
-    scalar, so the threshold is applied without a cross join.
+    One pass with a frequent-items sketch of at most ``tracked`` products: a
+    count is off by at most a few lookups in ``tracked``, and memory does not
+    grow with the number of products.
     """
-    counts = (_lookups(spark, table_dir).groupBy(F.col("key").alias("product_id"))
-              .agg(F.count(F.lit(1)).alias("est_lookups")))
-    total = counts.agg(F.sum("est_lookups")).first()[0] or 0
-    return counts.where(F.col("est_lookups") >= F.lit(share * total))
+    rows = _lookups(spark, table_dir)
+    top = rows.agg(F.count("*").alias("total"),
+                   F.expr(f"approx_top_k(key, {int(1 / share) + 1}, {tracked})").alias("top"))
+    return (top.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= share * F.col("total"))
+            .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("est_lookups")))
 
 
 STREAMING_TAG_COUNTS_SQL = f"""WITH {ASOF_CTE},

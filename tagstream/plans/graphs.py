@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tagstream.functions import metadata as md
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
+from tagstream.operators.components import connected_components
 from tagstream.operators.pairs import pairs_within_groups
 from tagstream.plans.common import product_log, reused, session_log
 from tagstream.plans.sql_fragments import LOOKUPS_CTE, SESSION_RECORDS_CTE, cascade_sql
-from tagstream.session import new_work_dir
 
 
 def session_products(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -151,53 +151,18 @@ def identity_edges(spark: SparkSession, table_dir: str) -> DataFrame:
             .where(F.col("session").isNotNull()).distinct())
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every customer and session with the smallest customer id of its
-    connected component.
-
-    Alternating min-label propagation over the bipartite graph: a session takes
-    the smallest label of its customers, a customer the smallest label of its
-    sessions.  Each round is two grouped aggregations (partial on the map side,
-    so a customer with many sessions is no single-task group) and its labels
-    are written to ``work_dir`` (a new folder), which cuts the lineage so long
-    runs neither re-compute nor grow their plans.  Stops when no customer
-    label changes.
-    """
-    edges_path = f"{work_dir}/edges"
-    edges.write.mode("errorifexists").parquet(edges_path)
-    e = spark.read.parquet(edges_path)
-    labels = e.select(F.col("customer").alias("node")).distinct().withColumn(
-        "label", F.col("node"))
-    for rnd in range(max_rounds):
-        session_labels = (e.join(labels.withColumnRenamed("node", "customer"), "customer")
-                          .groupBy("session").agg(F.min("label").alias("slabel")))
-        proposed = (e.join(session_labels, "session").groupBy("customer")
-                    .agg(F.min("slabel").alias("new_label")))
-        nxt = (labels.join(proposed.withColumnRenamed("customer", "node"), "node", "left")
-               .select("node", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                       (F.coalesce("new_label", "label") < F.col("label")).alias("changed")))
-        path = f"{work_dir}/labels-{rnd:03d}"
-        nxt.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("node", "label")
-        if written.where(F.col("changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sessions = (e.join(labels.withColumnRenamed("node", "customer"), "customer")
-                .groupBy("session").agg(F.min("label").alias("component")))
-    return (labels.select("node", F.lit("customer").alias("kind"),
-                          F.col("label").alias("component"))
-            .unionByName(sessions.select(F.col("session").alias("node"),
-                                         F.lit("session").alias("kind"), "component")))
-
-
 def stitch_sessions_to_customers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Customers and session ids linked through shared sessions, grouped into
-    connected components named by their smallest customer id."""
-    work = new_work_dir(spark, "stitch_sessions_to_customers")
-    return connected_components(spark, identity_edges(spark, table_dir), work)
+    connected components named by their smallest customer id.
+
+    Both kinds of node go into one graph, customers marked to sort first, so
+    the smallest node of a component is its smallest customer."""
+    edges = identity_edges(spark, table_dir).select(F.concat(F.lit("0"), "customer").alias("a"),
+                                                    F.concat(F.lit("1"), "session").alias("b"))
+    nodes = connected_components(spark, edges, "stitch_sessions_to_customers")
+    kind = F.when(F.col("node").startswith("0"), "customer").otherwise("session")
+    return nodes.select(F.substring("node", 2, 1 << 30).alias("node"), kind.alias("kind"),
+                        F.substring("component", 2, 1 << 30).alias("component"))
 
 
 STITCH_SESSIONS_TO_CUSTOMERS_SQL = f"""WITH RECURSIVE {SESSION_RECORDS_CTE},

@@ -11,11 +11,10 @@ from tagstream.functions import metadata as md
 from tagstream.functions.text import strip_control
 from tagstream.operators import lookups as lk
 from tagstream.operators.ordered_scan import running_max
-from tagstream.plans.common import session_log, write_table, written
+from tagstream.plans.common import session_log, written
 from tagstream.plans.sql_fragments import (LOOKUPS_CTE, SESSION_RECORDS_CTE,
                                            bare_rule_sql, cascade_sql, json_rule_sql,
                                            kv_rule_sql)
-from tagstream.session import new_work_dir
 from tagstream.sources.tables import distinct_positions, flat_session_events
 
 LOOKUP_COLUMNS = ["key", "customerId", "eventType", "timestamp", "metadata",
@@ -165,21 +164,19 @@ def validation_reason() -> "F.Column":
             .when(F.col("metadata").isNull(), "null_metadata"))
 
 
-def validate_records(records: DataFrame, path: str) -> None:
-    """Split records into ``<path>/outcome=clean`` and ``<path>/outcome=quarantine``
-    (the latter with a ``reason``) in one pass over the input."""
-    checked = records.withColumn("reason", validation_reason()).withColumn(
+def validated_records(records: DataFrame) -> DataFrame:
+    """Records with ``outcome`` clean or quarantine, the latter with a ``reason``.
+    Written with ``outcome`` as partition, it is a clean table and a quarantine
+    folder from one pass over the input."""
+    return records.withColumn("reason", validation_reason()).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    write_table(checked, path, partition_by=["outcome"])
 
 
 def validate_session_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Records breaking the record schema, with the reason; valid ones go to a clean table."""
     recs = lk.session_records(session_log(spark, table_dir), lk.FLAT_COLUMNS)
-    root = new_work_dir(spark, "validate_session_events")
-    validate_records(recs, root)
-    return (spark.read.parquet(f"{root}/outcome=quarantine")
-            .select("partition", "offset", "reason", "record_ts"))
+    checked = written(spark, validated_records(recs), "validate_session_events", ["outcome"])
+    return checked.where("outcome = 'quarantine'").select("partition", "offset", "reason", "record_ts")
 
 
 VALIDATE_SESSION_EVENTS_SQL = f"""WITH {SESSION_RECORDS_CTE}

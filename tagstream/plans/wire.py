@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.avro import encode_record
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import write_table
+from tagstream.plans.common import write_table, written
 from tagstream.schemas import (ENRICHED_SCHEMA_ID, ENRICHED_SUBJECT, PRODUCT_SUBJECT,
                                SESSION_SCHEMA_ID, SESSION_SUBJECT)
 from tagstream.session import new_work_dir
@@ -106,9 +106,7 @@ def quarantine_corrupt_frames(spark: SparkSession, table_dir: str) -> DataFrame:
     for topic in TOPICS:
         c = corrupt_records(decoded_log(spark, table_dir, topic, keep_raw=True), topic)
         bad = c if bad is None else bad.unionByName(c)
-    path = new_work_dir(spark, "quarantine_corrupt_frames")
-    write_table(bad, path, partition_by=["topic"])
-    return spark.read.parquet(path).select("topic", "partition", "offset", "reason",
+    return written(spark, bad, "quarantine_corrupt_frames", ["topic"]).select("topic", "partition", "offset", "reason",
                                            "value_length", "key", "value")
 
 

@@ -52,6 +52,8 @@ def read_long(buf: bytes, pos: int) -> tuple[int, int]:
         pos += 1
         acc |= (b & 0x7F) << shift
         if not b & 0x80:
+            if acc >> 64:
+                raise BodyError("varint over 64 bits")
             return (acc >> 1) ^ -(acc & 1), pos
         shift += 7
         if shift > 63:

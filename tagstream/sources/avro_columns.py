@@ -47,6 +47,9 @@ def _read_varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.nda
         ok &= ~(active & ~inside)
         active &= inside
         b = data[np.minimum(idx, last)].astype(np.uint64) if len(data) else np.zeros(len(pos), np.uint64)
+        if k == _MAX_VARINT_BYTES - 1:  # only one bit is left of 64
+            ok &= ~(active & (b > 1))
+            active &= b <= 1
         acc = np.where(active, acc | ((b & np.uint64(0x7F)) << np.uint64(7 * k)), acc)
         stop = active & ((b & np.uint64(0x80)) == 0)
         used = np.where(stop, k + 1, used)
@@ -115,7 +118,7 @@ def decode_batch(values: pa.Array, schemas: dict[int, list], fields: list[str]):
         spans = []
         for name, _ in writer_fields:
             length, pos, ok = _read_varints(data, pos, end, ok)
-            ok &= (length >= 0) & (pos + length <= end)
+            ok &= (length >= 0) & (length <= end - pos)
             spans.append((name, pos.copy(), length))
             pos = pos + np.where(ok, length, 0)
         status[rows[~ok]] = BAD_BODY
@@ -129,5 +132,5 @@ def decode_batch(values: pa.Array, schemas: dict[int, list], fields: list[str]):
     for f in fields:
         raw = _gather(data, field_starts[f], field_lens[f], field_present[f])
         columns[f] = raw.cast(pa.string())
-    ids = np.where(np.isin(status, [OK, UNKNOWN_SCHEMA, BAD_BODY]), sid, -1)
+    ids = np.where(np.isin(status, [OK, BAD_BODY]), sid, -1)
     return status, ids, columns

@@ -10,8 +10,8 @@ gets a ``status``: ``ok``, ``null_value`` (a tombstone or absent value), or the
 first failing check of a corrupt value -- ``short`` (under 5 bytes),
 ``bad_magic``, ``unknown_schema`` (an id outside the topic's set) or
 ``bad_body``.  Corrupt values are never tombstones; callers decide whether to
-skip, count, quarantine or fail on them.  Keys are decoded JVM-side with
-malformed UTF-8 replaced by U+FFFD.
+skip, count, quarantine or fail on them; ``schema_id`` is null unless the id is
+a known one.  Keys are decoded JVM-side with malformed UTF-8 replaced by U+FFFD.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw:
                         except BodyError:
                             st = BAD_BODY
                 status.append(st)
-                schema_ids.append(sid if st in (OK, UNKNOWN_SCHEMA, BAD_BODY) else None)
+                schema_ids.append(sid if st in (OK, BAD_BODY) else None)
                 lengths.append(None if v is None else len(v))
                 for n in names:
                     cols[n].append(rec.get(n) if rec else None)
