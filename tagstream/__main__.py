@@ -60,11 +60,12 @@ def main(argv: list[str] | None = None) -> None:
     else:
         writer = sinks.append_to_folder(stream, args.out, args.checkpoint)
     parts = args.state_partitions or sinks.default_state_partitions(spark)
-    if args.trigger == "available-now":
-        jobs.report_observed(sinks.run_to_completion(writer, spark=spark, state_partitions=parts))
-    else:
-        sinks.start_query(writer.trigger(processingTime=args.trigger), spark,
-                          parts).awaitTermination()
+    with jobs.skipped_records_reported(spark):
+        if args.trigger == "available-now":
+            sinks.run_to_completion(writer, spark=spark, state_partitions=parts)
+        else:
+            sinks.start_query(writer.trigger(processingTime=args.trigger), spark,
+                              parts).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -3,16 +3,22 @@ analytics read from the enriched lookups."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tagstream.functions import metadata as md
+from tagstream.functions.text import is_event_type
 from tagstream.functions.timeparts import utc_date
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import product_log, reused, session_log, write_table, written
-from tagstream.plans.sql_fragments import ASOF_CTE, CHANGES_CTE, LOOKUPS_CTE
+from tagstream.plans.common import product_log, reused, session_log, written
+from tagstream.plans.sql_fragments import ASOF_CTE, CHANGES_CTE, LOOKUPS_CTE, cascade_sql, strip_sql
 from tagstream.session import new_work_dir
-from tagstream.sources.tables import read_table
+from tagstream.sources.published import read_published, replace_parts
+from tagstream.sources.tables import flat_session_events, read_table
 
 ENRICHED = en.ENRICHED_COLUMNS
 
@@ -149,29 +155,44 @@ WHERE l.product_id IS NOT NULL AND NOT (c.tags IS NULL AND a.tags IS NULL)
 BACKFILL_WINDOW = ("2026-03-09T00:00:00Z", "2026-03-16T00:00:00Z")
 
 
+BACKFILL_ROWS = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("key", "sessionId", "timestamp", "productId")],
+    T.StructField("tags", T.ArrayType(T.StringType())), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("record_ts", T.TimestampType())])
+
+
 def backfill_window(spark: SparkSession, session_log_df: DataFrame, changes: DataFrame,
-                    start: str, end: str, output_path: str) -> None:
+                    start: str, end: str, output_path: str) -> DataFrame:
     """Recompute the enriched lookups whose record time lies in [start, end)
-    and replace exactly those days in the day-partitioned output table.
+    and replace exactly them in the published table at ``output_path``.
 
     Product history before and inside the window counts in full (effective
     times are computed over the whole changelog).  The lookup side is pruned
-    by record time at the scan.  Re-running gives the same files.
+    by record time at the scan.  The table is kept by UTC day: a day that now
+    has no rows is emptied, and of a day that the window covers in part the
+    rows outside stay.  Re-running leaves the same table, which is returned.
     """
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
     lookups = en.lookup_rows(session_log_df.where(
         (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
-    out = en.enrich_asof(lookups, changes).withColumn("day", utc_date("record_ts"))
-    write_table(out, output_path, partition_by=["day"], dynamic_overwrite=True)
+    first, last = (datetime.fromisoformat(t).astimezone(timezone.utc) for t in (start, end))
+    days = [str(first.date() + timedelta(d)) for d in range((last - timedelta(microseconds=1) - first.replace(
+        hour=0, minute=0, second=0, microsecond=0)).days + 1)]
+    columns = BACKFILL_ROWS.fieldNames()
+    day = utc_date("record_ts").cast("string")
+    kept = read_published(spark, output_path, BACKFILL_ROWS).where(
+        day.isin(days) & ((F.col("record_ts") < lo) | (F.col("record_ts") >= hi)))
+    out = en.enrich_asof(lookups, changes).select(*columns).unionByName(kept)
+    replace_parts(spark, output_path, out.withColumn("day", day), "day", days)
+    return read_published(spark, output_path, BACKFILL_ROWS)
 
 
 def backfill_enrich_window(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Enriched lookups of one record-time window, written over that window's days."""
+    """Enriched lookups of one record-time window, replacing that window's output."""
     start, end = BACKFILL_WINDOW
     path = new_work_dir(spark, "backfill_enrich_window")
-    backfill_window(spark, session_log(spark, table_dir), _changes(spark, table_dir),
-                    start, end, path)
-    return spark.read.parquet(path).select(*ENRICHED, "record_ts")
+    return backfill_window(spark, session_log(spark, table_dir), _changes(spark, table_dir),
+                           start, end, path).select(*ENRICHED, "record_ts")
 
 
 BACKFILL_ENRICH_WINDOW_SQL = f"""WITH {ASOF_CTE}
@@ -376,3 +397,33 @@ SELECT day, count(*) AS lookups,
        count(*) FILTER (WHERE outcome = 'unknown_product') AS unknown_product,
        count(*) FILTER (WHERE outcome = 'deleted') AS deleted
 FROM o GROUP BY day"""
+
+
+CHECKOUT = "checkout"
+
+
+def tag_conversions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per product tag, the sessions that looked up a product carrying it, and
+    how many of them checked out after such a lookup.
+
+    Only a session's first lookup per tag and its last checkout matter, so both
+    sides shrink to one row per session (and tag) before they meet."""
+    first = (_distinct_row_tags(enriched_lookups(spark, table_dir)).where("tag is not null")
+             .groupBy("sessionId", "tag").agg(F.min("record_ts").alias("looked_up")))
+    log = flat_session_events(session_log(spark, table_dir)).where(is_event_type("eventType", CHECKOUT))
+    session = F.coalesce(md.metadata_session_id(F.col("metadata")), F.col("customerId"), F.lit(""))
+    last = log.groupBy(session.alias("sessionId")).agg(F.max("record_ts").alias("checked_out"))
+    return (first.join(last, "sessionId", "left").groupBy("tag")
+            .agg(F.count("*").alias("sessions"),
+                 F.count_if(F.col("checked_out") > F.col("looked_up")).alias("converted")))
+
+
+TAG_CONVERSIONS_SQL = f"""WITH {ASOF_CTE},
+first AS (SELECT sessionId, tag, min(record_ts) AS looked_up
+          FROM (SELECT sessionId, record_ts, unnest(list_distinct(tags)) AS tag FROM enriched)
+          WHERE tag IS NOT NULL GROUP BY ALL),
+out AS (SELECT coalesce({cascade_sql("m", "session_id")}, customerId, '') AS sessionId,
+               max(record_ts) AS checked_out
+        FROM records WHERE lower({strip_sql("eventType")}) = '{CHECKOUT}' GROUP BY ALL)
+SELECT tag, count(*) AS sessions, count(*) FILTER (WHERE checked_out > looked_up) AS converted
+FROM first LEFT JOIN out USING (sessionId) GROUP BY tag"""

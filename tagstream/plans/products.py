@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tagstream.operators import changelog as cl
 from tagstream.plans.common import product_log, write_table, written
 from tagstream.plans.sql_fragments import CHANGES_CTE
+from tagstream.schemas import TABLE_SCHEMAS
 from tagstream.session import new_work_dir
+from tagstream.sources.published import read_published, replace_parts
 from tagstream.sources.tables import read_table
 
 
@@ -163,17 +165,28 @@ def product_tag_index(spark: SparkSession, table_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("product_key")).alias("product_keys"))
 
 
+def product_tag_index_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The inverted index as it is stored: one row per tag and live product, so
+    no row grows with the products of a tag."""
+    rows = tag_index_rows(current_products(spark, table_dir)).where("tag is not null")
+    return written(spark, rows.repartition("tag", "product_key").sortWithinPartitions("tag", "product_key"),
+                   "product_tag_index_rows")
+
+
+PRODUCT_TAG_INDEX_ROWS_SQL = f"""WITH {_CURRENT_CTE}
+SELECT DISTINCT tag, key AS product_key FROM kt WHERE tag IS NOT NULL"""
+
 PRODUCT_TAG_INDEX_SQL = f"""WITH {_CURRENT_CTE}
 SELECT tag, list_sort(list(DISTINCT key)) AS product_keys FROM kt GROUP BY tag"""
 
 
-def merge_catalog_version(spark: SparkSession, catalog: DataFrame, changes: DataFrame,
-                          out_path: str) -> DataFrame:
-    """Merge ``changes`` into ``catalog`` and write the result as the table's
-    next version at ``out_path`` (a table folder cannot be overwritten while it
-    is being read, so each merge writes a new version and readers move to it)."""
-    write_table(cl.merge_into_catalog(catalog, changes), out_path)
-    return spark.read.parquet(out_path)
+def merge_into_published(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into the published catalog at ``folder``, whose readers
+    see the new rows from then on, and return it."""
+    schema = TABLE_SCHEMAS["product_catalog"]
+    merged = cl.merge_into_catalog(read_published(spark, folder, schema), changes)
+    replace_parts(spark, folder, merged.select(*schema.fieldNames()))
+    return read_published(spark, folder, schema)
 
 
 def merge_product_changes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -181,8 +194,9 @@ def merge_product_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     the same changes into the result leaves it unchanged."""
     catalog = read_table(spark, table_dir, "product_catalog")
     changes = _changes(spark, table_dir, dedupe=False)
-    root = new_work_dir(spark, "merge_product_changes")
-    return merge_catalog_version(spark, catalog, changes, f"{root}/version=1")
+    table = new_work_dir(spark, "merge_product_changes")
+    replace_parts(spark, table, catalog)
+    return merge_into_published(spark, table, changes)
 
 
 MERGE_PRODUCT_CHANGES_SQL = f"""WITH {CHANGES_CTE},

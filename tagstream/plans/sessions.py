@@ -4,17 +4,23 @@ profiles."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions import metadata as md
 from tagstream.functions.text import strip_control
 from tagstream.operators import lookups as lk
-from tagstream.operators.ordered_scan import running_max
+from tagstream.operators.ordered_scan import previous_row, running_max
 from tagstream.plans.common import session_log, written
 from tagstream.plans.sql_fragments import (LOOKUPS_CTE, SESSION_RECORDS_CTE,
                                            bare_rule_sql, cascade_sql, json_rule_sql,
                                            kv_rule_sql)
+from tagstream.schemas import TABLE_SCHEMAS
+from tagstream.session import new_work_dir
+from tagstream.sources.published import read_published, replace_parts
 from tagstream.sources.tables import distinct_positions, flat_session_events
 
 LOOKUP_COLUMNS = ["key", "customerId", "eventType", "timestamp", "metadata",
@@ -314,3 +320,74 @@ SELECT key, customerId, eventType, "timestamp", metadata, r.partition, "offset",
 FROM records r JOIN starts s ON r.partition = s.partition
 WHERE is_lookup AND r."offset" >= s.start_offset"""
 
+
+
+VISIT_PAUSE_MINUTES = 30
+DAY_MICROS = 86_400_000_000
+
+
+def customer_visits(spark: SparkSession, table_dir: str,
+                    pause_minutes: int = VISIT_PAUSE_MINUTES) -> DataFrame:
+    """Each customer's records split into visits wherever they paused for more
+    than ``pause_minutes``.
+
+    Visits are found on the distinct record times, a day of a customer at a
+    time, so a customer who never pauses is spread over many tasks."""
+    recs = lk.session_records(session_log(spark, table_dir), lk.FLAT_COLUMNS).where(
+        ~F.col("value_null") & F.col("customerId").isNotNull())
+    found = F.when(lk.is_lookup_flat(), md.product_id(F.col("metadata")))
+    recs = (recs.groupBy("customerId", F.unix_micros("record_ts").alias("at"), found.alias("product"))
+            .agg(F.count("*").alias("records"), F.count_if(lk.is_lookup_flat()).alias("lookups")))
+    recs = written(spark, recs, "customer_records")
+    times = recs.select("customerId", "at").distinct()
+    times = previous_row(times, ["customerId"], "at", ["at"], "before", DAY_MICROS)
+    begins = F.when(F.col("before").isNull() | (F.col("at") - F.col("before.at") > pause_minutes * 60_000_000),
+                    F.col("at"))
+    times = running_max(times.withColumn("begins", begins), ["customerId"], "at", "begins", "visit",
+                        segment_size=DAY_MICROS).select("customerId", "at", "visit")
+    per_product = (recs.join(times, ["customerId", "at"]).groupBy("customerId", "visit", "product")
+                   .agg(F.max("at").alias("last"), F.sum("records").alias("records"), F.sum("lookups").alias("lookups")))
+    return (per_product.groupBy("customerId", "visit")
+            .agg(F.timestamp_micros(F.max("last")).alias("visit_end"), F.sum("records").alias("records"),
+                 F.sum("lookups").alias("lookups"), F.count("product").alias("distinct_products"))
+            .select("customerId", F.timestamp_micros("visit").alias("visit_start"), "visit_end", "records",
+                    "lookups", "distinct_products"))
+
+
+CUSTOMER_VISITS_SQL = f"""WITH {LOOKUPS_CTE},
+r AS (SELECT r.customerId, r.record_ts, r.is_lookup, l.product_id,
+             lag(r.record_ts) OVER (PARTITION BY r.customerId ORDER BY r.record_ts) AS before
+      FROM records r LEFT JOIN lookups l ON l.partition = r.partition AND l."offset" = r."offset"
+      WHERE NOT r.value_null AND r.customerId IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR record_ts - before > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY customerId ORDER BY record_ts) AS visit FROM r)
+SELECT customerId, min(record_ts) AS visit_start, max(record_ts) AS visit_end, count(*) AS records,
+       count(*) FILTER (WHERE is_lookup) AS lookups, count(DISTINCT product_id) AS distinct_products
+FROM v GROUP BY customerId, visit"""
+
+
+def without_customers(log: DataFrame, customers: list[str]) -> DataFrame:
+    """The rows of a session log in whose key and texts no listed id occurs."""
+    texts = ["key", "value.customerId", "value.eventType", "value.timestamp", "value.metadata"]
+    traces = [F.coalesce(F.contains(F.col(t), F.lit(c)), F.lit(False)) for t in texts for c in customers]
+    return log.where(~reduce(or_, traces, F.lit(False)))
+
+
+ERASED_CUSTOMERS = ["C9990000001", "C0000000001"]
+
+
+def erase_customers(spark: SparkSession, table_dir: str,
+                    customers: list[str] = ERASED_CUSTOMERS) -> DataFrame:
+    """The session log published anew without any trace of the given customers."""
+    schema = TABLE_SCHEMAS["session_events"]
+    table = new_work_dir(spark, "erase_customers")
+    replace_parts(spark, table, without_customers(session_log(spark, table_dir), customers))
+    return flat_session_events(read_published(spark, table, schema))
+
+
+ERASE_CUSTOMERS_SQL = """SELECT key, value IS NULL AS value_null, value.customerId AS customerId,
+       value.eventType AS eventType, value.timestamp AS "timestamp", value.metadata AS metadata,
+       partition, "offset", "timestamp" AS record_ts
+FROM session_events
+WHERE NOT regexp_matches(concat_ws(chr(10), key, value.customerId, value.eventType, value.timestamp,
+                                   value.metadata), 'C9990000001|C0000000001')"""

@@ -38,8 +38,8 @@ def filter_lookups_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
     out, ck = _folders(spark, "filter_lookups_keyed")
     schemas = fr.load_registry(spark, table_dir, SESSION_SUBJECT)
     stream = jobs.lookup_filter_stream(spark, landed(table_dir, "session_frames"), schemas)
-    q = sinks.run_to_completion(sinks.append_to_folder(stream, out, ck))
-    jobs.report_observed(q)
+    with jobs.skipped_records_reported(spark):
+        sinks.run_to_completion(sinks.append_to_folder(stream, out, ck))
     return spark.read.parquet(out)
 
 
@@ -53,9 +53,9 @@ def enrich_lookups_stream(spark: SparkSession, table_dir: str) -> DataFrame:
         fr.load_registry(spark, table_dir, SESSION_SUBJECT),
         fr.load_registry(spark, table_dir, PRODUCT_SUBJECT),
         enriched_fields(spark, table_dir))
-    q = sinks.run_to_completion(sinks.append_to_folder(stream, out, ck), spark=spark,
+    with jobs.skipped_records_reported(spark):
+        sinks.run_to_completion(sinks.append_to_folder(stream, out, ck), spark=spark,
                                 state_partitions=sinks.default_state_partitions(spark))
-    jobs.report_observed(q)
     return spark.read.parquet(out)
 
 
@@ -73,7 +73,7 @@ def hourly_lookup_counts_stream(spark: SparkSession, table_dir: str) -> DataFram
     """Lookups per product and record-time hour, maintained from the session stream."""
     out, ck = _folders(spark, "hourly_lookup_counts_stream")
     counts = jobs.hourly_lookup_counts(spark, landed(table_dir, "session_events"))
-    sinks.run_to_completion(sinks.upsert_to_log(counts, out, ck), spark=spark,
+    sinks.run_to_completion(sinks.upsert_to_log(counts, out, ck, ["hour", "product_id"]), spark=spark,
                             state_partitions=sinks.default_state_partitions(spark))
     return sinks.read_upsert_log(spark, out, ["hour", "product_id"]).select(
         "hour", "product_id", F.col("lookups").cast("long"))

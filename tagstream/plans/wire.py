@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tagstream.functions.avro import encode_record
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import write_table, written
+from tagstream.plans.common import written
 from tagstream.schemas import (ENRICHED_SCHEMA_ID, ENRICHED_SUBJECT, PRODUCT_SUBJECT,
                                SESSION_SCHEMA_ID, SESSION_SUBJECT)
-from tagstream.session import new_work_dir
 from tagstream.sources import frames as fr
 from tagstream.sources.tables import read_table
 
@@ -180,13 +179,28 @@ def replay_enrichment(session_decoded: DataFrame, product_decoded: DataFrame,
     return encode_enriched(en.enrich_asof(lookups, changes), fields)
 
 
-def enrich_lookups_replay(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Batch replay of the enrichment over the wire logs, written as framed records."""
+def run_replay(spark: SparkSession, table_dir: str) -> tuple[DataFrame, dict[str, dict[str, int]]]:
+    """Replay the enrichment, write its framed records and log what each log held.
+
+    Returns the written records and, per log, its numbers of records and of
+    corrupt values."""
     sessions, s_obs = _counted(decoded_log(spark, table_dir, "session"), "session_frames")
     products, p_obs = _counted(decoded_log(spark, table_dir, "product"), "product_frames")
     out = replay_enrichment(sessions, products, enriched_fields(spark, table_dir))
-    path = new_work_dir(spark, "enrich_lookups_replay")
-    write_table(out, path)
-    for name, obs in (("session", s_obs), ("product", p_obs)):
-        log.info("%s log: %s", name, obs.get)
-    return spark.read.parquet(path)
+    records = written(spark, out, "enrich_lookups_replay")
+    counts = {"session": s_obs.get, "product": p_obs.get}
+    for name, seen in counts.items():
+        log.info("%s log: %s", name, seen)
+    return records, counts
+
+
+def enrich_lookups_replay(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Batch replay of the enrichment over the wire logs, written as framed records."""
+    return run_replay(spark, table_dir)[0]
+
+
+def enrich_lookups_replay_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records and corrupt values per log, as one run of the replay counted them."""
+    _, counts = run_replay(spark, table_dir)
+    return spark.createDataFrame([(topic, c["records"], c["corrupt"]) for topic, c in counts.items()],
+                                 "topic string, records long, corrupt long")

@@ -16,10 +16,14 @@ inherited from the session's shuffle setting.
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from tagstream.functions.avro import encode_record
 from tagstream.functions.timeparts import utc_hour
@@ -49,18 +53,43 @@ def _corrupt_observed(decoded: DataFrame, name: str) -> DataFrame:
                            F.count(F.when(corrupt, 1)).alias("corrupt"))
 
 
-def report_observed(q: StreamingQuery) -> list[dict]:
-    """Log the per-batch record and corrupt-value counts of a finished query
-    (as a warning when a batch skipped corrupt values)."""
-    seen = []
-    for p in q.recentProgress:
-        metrics = {k: v.asDict() for k, v in (p.observedMetrics or {}).items()}
+class SkippedRecords(StreamingQueryListener):
+    """Logs every batch's record and corrupt-value counts while queries run (as
+    a warning when values were skipped) and keeps their totals per log."""
+
+    def __init__(self) -> None:
+        self.totals: Counter[tuple[str, str]] = Counter()
+
+    def onQueryStarted(self, event) -> None:
+        """Nothing is counted yet."""
+
+    def onQueryIdle(self, event) -> None:
+        """Nothing new was counted."""
+
+    def onQueryTerminated(self, event) -> None:
+        """All batches have been reported."""
+
+    def onQueryProgress(self, event) -> None:
+        metrics = {k: v.asDict() for k, v in (event.progress.observedMetrics or {}).items()}
+        for source, counts in metrics.items():
+            for name, n in counts.items():
+                self.totals[source, name] += n or 0
         if metrics:
-            seen.append({"batch": p.batchId, **metrics})
-            skipped = sum(m.get("corrupt", 0) or 0 for m in metrics.values())
-            level = logging.WARNING if skipped else logging.INFO
-            log.log(level, "batch %s: %s", p.batchId, metrics)
-    return seen
+            skipped = any(m.get("corrupt") for m in metrics.values())
+            log.log(logging.WARNING if skipped else logging.INFO, "batch %s: %s", event.progress.batchId, metrics)
+
+
+@contextmanager
+def skipped_records_reported(spark: SparkSession) -> Iterator[SkippedRecords]:
+    """Report skipped records of the queries that run inside the block."""
+    listener = SkippedRecords()
+    spark.streams.addListener(listener)
+    try:
+        yield listener
+    finally:
+        # Reports arrive through Spark's listener bus; wait for the last ones.
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        spark.streams.removeListener(listener)
 
 
 def lookup_filter_stream(spark: SparkSession, frames: LogSource, schemas: dict[int, list],
@@ -162,9 +191,9 @@ def current_products_stream(spark: SparkSession, changes: LogSource) -> DataFram
     return cl.change_records(changes.stream(spark, "product_changes"), dedupe=False)
 
 
-def current_products_batch_writer(path: str):
+def current_products_batch_writer(path: str, compact_every: int = sinks.COMPACT_EVERY):
     """``foreachBatch`` body: upsert the batch's last change per key."""
-    write_log = sinks.upsert_log_writer(path)
+    write_log = sinks.upsert_log_writer(path, ["key"], ["offset"], compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_log(cl.latest_per_key(batch), batch_id)
@@ -179,23 +208,18 @@ def read_current_products(spark: SparkSession, path: str) -> DataFrame:
         "key", "productId", cl.tags_or_empty(F.col("tags")).alias("tags"), "offset", "record_ts")
 
 
-def hourly_lookup_counts(spark: SparkSession, sessions: LogSource,
-                         dedupe_hold: str = "1 day") -> DataFrame:
+def hourly_lookup_counts(spark: SparkSession, sessions: LogSource) -> DataFrame:
     """Per product and record-time hour, the running lookup count (update mode).
 
-    Copies of a record at the same log position count once, also across
-    batches: positions are remembered in the de-duplication state for
-    ``dedupe_hold`` of processing time (copies are re-landed shortly after the
-    original), which bounds that state by arrival rate instead of log size.
-    Late records update their own hour whenever they arrive; no watermark on
-    record time drops anything.
+    Copies of a record at the same log position count once, however much later
+    they land: the state remembers every lookup's position (two numbers each,
+    on disk in RocksDB).  Late records update their own hour whenever they
+    arrive; no watermark drops anything.
     """
     lookups = en.lookup_rows(sessions.stream(spark, "session_events"), dedupe=False).select(
         "key", "partition", "offset", "record_ts")
-    once = (lookups.withColumn("_arrival", F.current_timestamp())
-            .withWatermark("_arrival", dedupe_hold)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    return (once.groupBy(utc_hour("record_ts").alias("hour"),
+    return (lookups.dropDuplicates(["partition", "offset"])
+            .groupBy(utc_hour("record_ts").alias("hour"),
                          F.col("key").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("lookups")))
 

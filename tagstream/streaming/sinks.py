@@ -3,21 +3,24 @@
 * Append sinks are Parquet folders written by Spark's file sink, which commits
   each micro-batch exactly once through its own log.
 * Upsert logs serve aggregations and tables kept up to date in update mode:
-  each micro-batch writes its changed rows to ``<path>/batch_id=<n>``,
-  replacing that folder if the batch is replayed after a crash, so a replay is
-  idempotent.  Readers take the latest row per key.  Nothing is collected to
-  the driver and no batch rewrites the whole table.
+  each micro-batch writes its changed rows to a folder of its own, replacing
+  that folder if the batch is replayed after a crash, so a replay is idempotent.
+  Now and then the latest row per key is compacted into a table; readers take
+  it and the batches since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_ID = "batch_id"
+#: Batches after which an upsert log is compacted.
+COMPACT_EVERY = 20
 
 
 def append_to_folder(stream: DataFrame, path: str, checkpoint: str,
@@ -45,32 +48,54 @@ def to_kafka(stream: DataFrame, topic: str, checkpoint: str,
     return w
 
 
-def upsert_log_writer(path: str):
+def upsert_log_writer(path: str, keys: Sequence[str], order: Sequence[str] = (BATCH_ID,),
+                      compact_every: int = COMPACT_EVERY):
     """``foreachBatch`` function writing each batch's rows to its own folder.
 
-    A batch replayed after a crash rewrites only its own ``batch_id`` folder,
-    which an earlier attempt of the same batch wrote.
+    Every ``compact_every`` batches the latest row per key is written as well,
+    and readers start from there, so neither they nor the writer ever rank more
+    than the table and ``compact_every`` batches.  A batch replayed after a
+    crash rewrites only what an earlier attempt of the same batch wrote.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{path.rstrip('/')}/{BATCH_ID}={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{path}/changes/{BATCH_ID}={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            latest = _latest(batch.sparkSession, path, keys, order, before=batch_id + 1)
+            latest.write.mode("overwrite").parquet(f"{path}/tables/upto={batch_id}")
     return write
 
 
-def upsert_to_log(stream: DataFrame, path: str, checkpoint: str,
+def upsert_to_log(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
                   output_mode: str = "update") -> DataStreamWriter:
     return (stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_log_writer(path)))
+            .foreachBatch(upsert_log_writer(path, keys)))
+
+
+def _latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
+            before: int | None = None) -> DataFrame:
+    """The latest row per key, with its batch, from the newest compacted table
+    and the batches since."""
+    rows = spark.read.parquet(f"{path}/changes")
+    before = F.lit(before if before is not None else 1 << 62)
+    rows = rows.where(F.col(BATCH_ID) < before)
+    try:
+        tables = spark.read.parquet(f"{path}/tables")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        newest = tables.where(F.col("upto") < before - 1).agg(F.max("upto")).first()[0]
+        if newest is not None:
+            rows = rows.where(F.col(BATCH_ID) > newest).unionByName(tables.where(F.col("upto") == newest).drop("upto"))
+    packed = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(packed, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str],
                     order: Sequence[str] = (BATCH_ID,)) -> DataFrame:
     """The latest row per key of an upsert log (latest by ``order``)."""
-    rows = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
-    return (rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_rank", BATCH_ID))
+    return _latest(spark, path, keys, order).drop(BATCH_ID)
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

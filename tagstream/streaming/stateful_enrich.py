@@ -2,9 +2,11 @@
 
 Session lookups and product changes arrive as two streams.  Both are reduced
 to lean rows, unioned and grouped by product key; ``applyInPandasWithState``
-keeps one product version per key (its tags, whether it is live, and the
-largest record time seen for the key) in the checkpointed state store, with no
-expiry.  Within a micro-batch a key's rows are applied in the order: time
+keeps one product version per written key (its tags, whether it is live, the
+largest record time seen for the key and the change's offset) in the
+checkpointed state store, with no expiry.  A change at or below the held offset
+has been applied already and is ignored; keys that are only looked up hold
+nothing.  Within a micro-batch a key's rows are applied in the order: time
 (effective time for changes, record time for lookups), changes before lookups
 at equal times, then partition and offset.  Across batches the held version
 applies, so a lookup arriving late sees the newest version received so far,
@@ -31,6 +33,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("live", T.BooleanType()),
     T.StructField("tags", T.ArrayType(T.StringType())),
     T.StructField("max_ts_us", T.LongType()),
+    T.StructField("offset", T.LongType()),
 ])
 
 OUTPUT_SCHEMA = T.StructType([
@@ -99,10 +102,10 @@ def _as_list(tags) -> list:
     return [] if tags is None else list(tags)
 
 
-def apply_key_batch(key: str, rows: pd.DataFrame, live: bool, tags, max_ts_us):
-    """Apply one key's rows of a batch to its held version.
+def apply_key_batch(key: str, rows: pd.DataFrame, held: tuple | None):
+    """Apply one key's rows of a batch to its held version (None: no version).
 
-    Returns (output rows, new state tuple).  A pure function of its inputs, so
+    Returns (output rows, new version).  A pure function of its inputs, so
     replaying a batch from the same state gives the same output and state.
     Changes of a key come in offset order with non-decreasing effective time,
     so in the merged time order their positions only grow, and the version a
@@ -113,14 +116,16 @@ def apply_key_batch(key: str, rows: pd.DataFrame, live: bool, tags, max_ts_us):
     off = rows["offset"].to_numpy()
     keep = _unique_rows(kind, part, off)
     is_change = kind[keep] == KIND_CHANGE
+    live, tags, max_ts_us, last_offset = held or (False, [], None, -1)
     ch = keep[is_change]
+    ch = ch[off[ch] > last_offset]
     ch = ch[np.argsort(off[ch], kind="stable")]
     lk = keep[~is_change]
     tags = _as_list(tags)
     if len(ch) == 0:
         idx = lk if live else lk[:0]
         out = _output(key, rows, idx, [tags] * len(idx))
-        return out, (bool(live), tags, max_ts_us)
+        return out, held
 
     ts = rows["ts_us"].to_numpy().astype(np.int64)
     prior = np.iinfo(np.int64).min if max_ts_us is None else int(max_ts_us)
@@ -148,17 +153,15 @@ def apply_key_batch(key: str, rows: pd.DataFrame, live: bool, tags, max_ts_us):
 
     last_live = not bool(tomb[-1])
     new_tags = _as_list(ch_tags[-1]) if last_live else []
-    return out, (last_live, new_tags, int(eff[-1]))
+    return out, (last_live, new_tags, int(eff[-1]), int(off[ch[-1]]))
 
 
 def _enrich_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        live, tags, max_ts_us = state.get
-    else:
-        live, tags, max_ts_us = False, [], None
-    out, new_state = apply_key_batch(key[0], rows, live, tags, max_ts_us)
-    state.update(new_state)
+    held = state.get if state.exists else None
+    out, version = apply_key_batch(key[0], rows, held)
+    if version is not held:
+        state.update(version)
     yield out
 
 

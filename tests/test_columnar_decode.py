@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -52,3 +53,23 @@ def test_edge_values(spark):
     assert [got[i][0] for i in range(2, 10)] == ["bad_body", "bad_body", "bad_body",
                                                  "null_value", "short", "bad_magic",
                                                  "unknown_schema", "ok"]
+
+
+def test_any_bytes_give_one_status_per_record(spark):
+    rng = random.Random(9)
+    text, tags = [("a", "string"), ("b", "string")], [("a", "string"), ("tags", "array<string>")]
+    # Random bytes made up for the test, most behind a valid header; ids up to
+    # 2**32 - 1 and lengths near 2**63.
+    huge = b"\x00\x00\x00\x00\x01" + b"\xfe" + b"\xff" * 8 + b"\x01"
+    values = [b"\x00\xff\xff\xff\xffabc", b"\x00\x80\x00\x00\x00", huge, huge[:-1] + b"\x7e", huge[:-1]]
+    for _ in range(3000):
+        body = rng.randbytes(rng.randint(0, 24))
+        values.append(rng.choice([b"", b"\x00", b"\x00\x00\x00\x00\x01", b"\x00\x00\x00\x00\x01\x02x"]) + body)
+    frames = spark.createDataFrame([(None, v, 0, i, dt.datetime(2026, 1, 1)) for i, v in enumerate(values)], FRAMES)
+    cols = ["status", "schema_id", "value_length", "a", "b", "offset"]
+    by_column = spark_rows(fr.decode_frames(frames, {1: text}, columnar=True), cols)
+    assert by_column == spark_rows(fr.decode_frames(frames, {1: text}, columnar=False), cols)
+    for schemas in ({1: text}, {1: tags}):
+        status = {r.offset: r.status for r in fr.decode_frames(frames, schemas).collect()}
+        assert len(status) == len(values)
+        assert [status[i] for i in range(5)] == ["unknown_schema"] * 2 + ["bad_body"] * 3

@@ -1,5 +1,6 @@
-"""End-to-end behaviour of the filter and the enrichment on tiny hand-made
-logs (made up for the test)."""
+"""Behaviour of the lookup filter and the enrichment where a rule decides:
+null keys, ties in time, product ids that differ from their key, copies.
+All records are made up for the test."""
 
 import datetime as dt
 
@@ -8,63 +9,69 @@ from tagstream.operators import enrich as en
 from tagstream.operators import lookups as lk
 from tagstream.schemas import PRODUCT_CHANGES, SESSION_EVENTS
 
-T0 = dt.datetime(2026, 6, 12, 10, 0, 0)
+NOON = dt.datetime(2026, 3, 5, 12)
 
 
-def test_enrichment_case(spark):
-    products = spark.createDataFrame(
-        [("123", ("123", ["tag-a", "tag-b"]), 0, 0, T0)], PRODUCT_CHANGES)
-    sessions = spark.createDataFrame(
-        [("c-1", ("c-1", "lookup_product", "2026-06-12T10:00:00Z",
-                  "session_id=s-1;product_id=123"), 0, 0, T0 + dt.timedelta(seconds=1))],
-        SESSION_EVENTS)
-    out = en.enrich_asof(en.lookup_rows(sessions), cl.change_records(products)).collect()
-    assert [(r.key, r.sessionId, r.timestamp, r.productId, r.tags) for r in out] == [
-        ("123", "s-1", "2026-06-12T10:00:00Z", "123", ["tag-a", "tag-b"])]
+def _at(seconds):
+    return NOON + dt.timedelta(seconds=seconds)
 
 
-def test_keyed_filter_case(spark):
-    sessions = spark.createDataFrame([
-        ("1", ("c-1", "lookup_product", "2026-06-12T10:00:00Z", "sku=123"), 0, 0, T0),
-        ("2", ("c-2", "page_view", "2026-06-12T10:01:00Z", "home"), 0, 1, T0),
-    ], SESSION_EVENTS)
-    out = lk.filter_event_type(sessions).collect()
-    assert [(r.key, r.customerId, r.metadata) for r in out] == [("1", "c-1", "sku=123")]
+def _lookup(offset, seconds, product, key="k", session="visit-9"):
+    metadata = f'{{"session_id":"{session}","product_id":"{product}"}}'
+    return (key, ("C0000000777", "Lookup_Product\t", "1772712000000", metadata), 3, offset, _at(seconds))
 
 
-def test_predicate_cases(spark):
-    rows = [("lookup_product", True), (" LOOKUP_PRODUCT ", True), ("page_view", False)]
-    data = [(str(i), ("c-1", t, "2026-06-12T10:00:00Z", "sku=123"), 0, i, T0)
-            for i, (t, _) in enumerate(rows)]
-    data.append(("x", None, 0, 99, T0))
-    sessions = spark.createDataFrame(data, SESSION_EVENTS)
-    kept = {r.offset for r in lk.filter_event_type(sessions).collect()}
-    assert kept == {i for i, (_, want) in enumerate(rows) if want}
+def _enriched(spark, lookups, changes):
+    got = en.enrich_asof(en.lookup_rows(spark.createDataFrame(lookups, SESSION_EVENTS)),
+                         cl.change_records(spark.createDataFrame(changes, PRODUCT_CHANGES)))
+    return {r.offset: (r.key, r.productId, r.tags) for r in got.collect()}
 
 
-def test_null_value_and_null_type_are_not_lookups(spark):
-    sessions = spark.createDataFrame([
-        ("a", None, 0, 0, T0), ("b", ("c", None, "t", "m"), 0, 1, T0)], SESSION_EVENTS)
-    assert lk.filter_event_type(sessions).count() == 0
-    flat = lk.session_records(sessions).select(lk.is_lookup_flat().alias("l")).collect()
-    assert [r.l for r in flat] == [False, False]
+def test_a_change_wins_a_tie_with_a_lookup(spark):
+    changes = [("SKU-7", ("SKU-7", ["old"]), 0, 1, _at(0)), ("SKU-7", ("SKU-7", ["new"]), 0, 2, _at(60)),
+               ("SKU-7", None, 0, 3, _at(90))]
+    lookups = [_lookup(i, s, "SKU-7") for i, s in enumerate((-1, 0, 59, 60, 89, 90, 500))]
+    assert {o: tags for o, (_, _, tags) in _enriched(spark, lookups, changes).items()} == {
+        1: ["old"], 2: ["old"], 3: ["new"], 4: ["new"]}
 
 
-def test_copies_count_once_resends_twice(spark):
-    v = ("c-1", "lookup_product", "t", "product_id=1")
-    sessions = spark.createDataFrame(
-        [("k", v, 0, 5, T0), ("k", v, 0, 5, T0), ("k", v, 0, 9, T0)], SESSION_EVENTS)
-    assert sorted(r.offset for r in lk.filter_event_type(sessions).collect()) == [5, 9]
+def test_the_record_key_names_the_product(spark):
+    changes = [("SKU-8", ("OLD-8", ["a", "a"]), 0, 1, _at(0)), ("SKU-9", (None, None), 0, 2, _at(0)),
+               (None, ("SKU-1", ["lost"]), 0, 3, _at(0))]
+    lookups = [_lookup(1, 5, "SKU-8", key=None), _lookup(2, 5, "OLD-8"), _lookup(3, 5, "SKU-9"),
+               _lookup(4, 5, "SKU-1")]
+    assert _enriched(spark, lookups, changes) == {1: ("SKU-8", "SKU-8", ["a", "a"]), 3: ("SKU-9", "SKU-9", [])}
+
+
+def test_a_higher_offset_wins_over_an_older_time(spark):
+    changes = [("SKU-7", ("SKU-7", ["first"]), 0, 1, _at(100)), ("SKU-7", ("SKU-7", ["second"]), 0, 2, _at(40))]
+    got = _enriched(spark, [_lookup(1, 50, "SKU-7"), _lookup(2, 100, "SKU-7")], changes)
+    assert got == {2: ("SKU-7", "SKU-7", ["second"])}
+
+
+def test_records_without_value_or_type_are_not_lookups(spark):
+    log = spark.createDataFrame([("a", None, 0, 0, NOON), ("b", ("c", None, "t", "m"), 0, 1, NOON),
+                                 ("c", ("c", "lookup product", "t", "m"), 0, 2, NOON), _lookup(3, 0, "x")],
+                                SESSION_EVENTS)
+    assert [r.offset for r in lk.filter_event_type(log).collect()] == [3]
+    flat = lk.session_records(log).select("offset", lk.is_lookup_flat().alias("found")).collect()
+    assert {r.offset: r.found for r in flat} == {0: False, 1: False, 2: False, 3: True}
+
+
+def test_copies_count_once_and_resends_twice(spark):
+    log = spark.createDataFrame([_lookup(5, 0, "x"), _lookup(5, 0, "x"), _lookup(9, 0, "x")], SESSION_EVENTS)
+    assert sorted(r.offset for r in lk.filter_event_type(log).collect()) == [5, 9]
 
 
 def test_replay_reads_from_positions(spark):
     from tagstream.plans import sessions
-    # Two log partitions, made up for the test: a late record after the start
-    # counts, an early-offset record after the instant does not.
+    # Two log partitions: a late record after the start counts, an
+    # early-offset record after the instant does not.
     v = ("c", "lookup_product", "t", "product_id=1")
-    rows = [("a", v, 0, 1, T0), ("a", v, 0, 2, T0.replace(hour=12)),
-            ("a", v, 0, 3, T0.replace(hour=9)), ("a", v, 1, 1, T0.replace(hour=13)),
-            ("a", v, 1, 2, T0.replace(hour=1))]
+    day = dt.datetime(2026, 6, 12)
+    rows = [("a", v, 0, 1, day.replace(hour=10)), ("a", v, 0, 2, day.replace(hour=12)),
+            ("a", v, 0, 3, day.replace(hour=9)), ("a", v, 1, 1, day.replace(hour=13)),
+            ("a", v, 1, 2, day.replace(hour=1))]
     log = spark.createDataFrame(rows, SESSION_EVENTS)
     starts = sessions.replay_start_offsets(
         log.selectExpr("partition", "offset", "timestamp AS record_ts"), "2026-06-12T11:00:00Z")

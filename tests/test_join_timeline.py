@@ -87,14 +87,18 @@ def test_stateful_batches_follow_state():
     lookup = lambda off, us: ("p", KIND_LOOKUP, 1, off, pd.Timestamp(us, unit="us"), us, None,
                               None, "s", "t")
     out, state = apply_key_batch("p", _frame([lookup(1, 10), change(1, 20, False, ["a"]),
-                                              lookup(2, 20), lookup(2, 20)]), False, [], None)
+                                              lookup(2, 20), lookup(2, 20)]), None)
     assert list(out["offset"]) == [2] and list(out["tags"].iloc[0]) == ["a"]
     # a late lookup in the next batch sees the held version
-    out, state = apply_key_batch("p", _frame([lookup(3, 5)]), *state)
+    out, state = apply_key_batch("p", _frame([lookup(3, 5)]), state)
     assert list(out["offset"]) == [3]
     # a tombstone clears it; a late-stamped change takes effect at the held time
-    out, state = apply_key_batch("p", _frame([change(2, 30, True, None), lookup(4, 31)]), *state)
+    out, state = apply_key_batch("p", _frame([change(2, 30, True, None), lookup(4, 31)]), state)
     assert out.empty and state[0] is False
-    out, state = apply_key_batch("p", _frame([change(3, 25, False, ["b"]), lookup(5, 30)]),
-                                 *state)
+    out, state = apply_key_batch("p", _frame([change(3, 25, False, ["b"]), lookup(5, 30)]), state)
     assert list(out["offset"]) == [5] and state[2] == 30
+    # a change that was applied before is landed again: the newer version stays
+    out, state = apply_key_batch("p", _frame([change(1, 20, False, ["a"]), lookup(6, 40)]), state)
+    assert list(out["tags"].iloc[0]) == ["b"] and state[3] == 3
+    # a key that is only looked up holds no version
+    assert apply_key_batch("q", _frame([lookup(7, 40)]), None)[1] is None

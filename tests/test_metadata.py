@@ -1,4 +1,4 @@
-"""The metadata cascade on hand-made metadata strings (made up for the test)."""
+"""The metadata cascade on the example strings of its specification."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from tagstream.operators import changelog as cl
-from tagstream.plans import enrichment
+from tagstream.plans import enrichment, products
 from tagstream.plans.common import product_log, session_log
+from tagstream.schemas import PRODUCT_CHANGES, SESSION_EVENTS
 from tagstream.session import new_work_dir
+from tagstream.sources.published import read_published, replace_parts
 from tagstream.sources.tables import read_table
 from tagstream.streaming import jobs
 
@@ -17,45 +19,69 @@ from tagstream.streaming import jobs
 def test_merge_twice_changes_nothing(spark, sf_small):
     catalog = read_table(spark, sf_small, "product_catalog")
     changes = cl.change_records(product_log(spark, sf_small), dedupe=False)
-    once = cl.merge_into_catalog(catalog, changes)
-    twice = cl.merge_into_catalog(once, changes)
-    cols = ["key", "product_id", "tags", "last_offset", "updated_at"]
-    assert spark_rows(once, cols) == spark_rows(twice, cols)
-
-
-def test_backfill_replaces_only_its_days_and_reruns_the_same(spark, sf_small):
-    path = new_work_dir(spark, "backfill-test")
-    # A day outside the window, made up for the test, must survive the backfill.
-    outside = spark.createDataFrame([("k", "s", "t", "k", ["x"], 0, 1, dt.datetime(2026, 3, 1))],
-                                    "key string, sessionId string, timestamp string, "
-                                    "productId string, tags array<string>, partition int, "
-                                    "offset bigint, record_ts timestamp")
-    outside.withColumn("day", F.to_date("record_ts")).write.partitionBy("day").parquet(path)
-    changes = cl.change_records(product_log(spark, sf_small))
-    start, end = enrichment.BACKFILL_WINDOW
-    enrichment.backfill_window(spark, session_log(spark, sf_small), changes, start, end, path)
-    first = spark_rows(spark.read.parquet(path), ["key", "partition", "offset", "tags", "day"])
-    enrichment.backfill_window(spark, session_log(spark, sf_small), changes, start, end, path)
-    second = spark_rows(spark.read.parquet(path), ["key", "partition", "offset", "tags", "day"])
-    assert first == second
-    days = {r[-1] for r in first}
-    assert dt.date(2026, 3, 1) in days
-    assert all(d == dt.date(2026, 3, 1) or dt.date(2026, 3, 9) <= d < dt.date(2026, 3, 16)
-               for d in days)
+    table = new_work_dir(spark, "merge-test")
+    replace_parts(spark, table, catalog)
+    once = spark_rows(products.merge_into_published(spark, table, changes), catalog.columns)
+    assert once != spark_rows(catalog, catalog.columns)
+    # Readers follow, and a second merge leaves the table as it is.
+    assert spark_rows(read_published(spark, table, catalog.schema), catalog.columns) == once
+    assert spark_rows(products.merge_into_published(spark, table, changes), catalog.columns) == once
+
+
+def _event(hour, day, product="p"):
+    return ("c", ("c", "lookup_product", "t", f"product_id={product}"), 0, day * 100 + hour,
+            dt.datetime(2026, 3, day, hour))
+
+
+def test_backfill_replaces_its_whole_window_only(spark):
+    table = new_work_dir(spark, "backfill-test")
+    changes = cl.change_records(spark.createDataFrame(
+        [("p", ("p", ["x"]), 0, 0, dt.datetime(2026, 3, 1))], PRODUCT_CHANGES))
+
+    def backfill(events, start, end):
+        log = spark.createDataFrame(events, SESSION_EVENTS)
+        got = enrichment.backfill_window(spark, log, changes, start, end, table)
+        return sorted((r.record_ts.day, r.record_ts.hour) for r in got.collect())
+
+    events = [_event(h, d) for d in (2, 3, 4) for h in (1, 13)]
+    everything = [(d, h) for d in (2, 3, 4) for h in (1, 13)]
+    assert backfill(events, "2026-03-02T00:00:00Z", "2026-03-05T00:00:00Z") == everything
+    assert backfill(events, "2026-03-02T00:00:00Z", "2026-03-05T00:00:00Z") == everything
+    # From noon of the 2nd to noon of the 4th nothing is left; the halves outside stay.
+    assert backfill([], "2026-03-02T12:00:00Z", "2026-03-04T12:00:00Z") == [(2, 1), (4, 13)]
+    assert backfill(events, "2026-03-03T00:00:00Z", "2026-03-04T00:00:00Z") == [(2, 1), (3, 1), (3, 13), (4, 13)]
+
+
+def test_backfill_of_nothing(spark):
+    log, changes = spark.createDataFrame([], SESSION_EVENTS), spark.createDataFrame([], PRODUCT_CHANGES)
+    got = enrichment.backfill_window(spark, log, cl.change_records(changes), "2026-03-02T00:00:00Z",
+                                     "2026-03-05T00:00:00Z", new_work_dir(spark, "backfill-test"))
+    assert got.collect() == []
+
+
+def test_jobs_with_nothing_to_report_are_empty(spark, tmp_path):
+    from tagstream.plans import sessions, wire
+    from tagstream.schemas import TABLE_SCHEMAS
+    session = [_event(1, 2)]
+    change = [("p", ("p", ["x"]), 0, 0, dt.datetime(2026, 3, 1))]
+    for name, rows in (("session_events", session), ("product_changes", change), ("session_frames", []),
+                       ("product_frames", []), ("writer_schemas", [])):
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (sessions.validate_session_events, enrichment.lookup_miss_report, wire.quarantine_corrupt_frames):
+        assert job(spark, str(tmp_path)).collect() == []
 
 
 def test_upsert_log_replay_is_idempotent(spark, sf_small):
-    path = new_work_dir(spark, "upsert-test")
     changes = cl.change_records(product_log(spark, sf_small), dedupe=False)
-    write = jobs.current_products_batch_writer(path)
-    first, second = changes.where(F.col("offset") % 2 == 0), changes.where(F.col("offset") % 2 == 1)
-    write(first, 0)
-    write(second, 1)
-    write(second, 1)  # a batch replayed after a crash
-    got = jobs.read_current_products(spark, path)
-    want = cl.current_table(changes)
     cols = ["key", "productId", "tags", "offset", "record_ts"]
-    assert spark_rows(got, cols) == spark_rows(want, cols)
+    want = spark_rows(cl.current_table(changes), cols)
+    for compact_every in (100, 2):
+        path = new_work_dir(spark, "upsert-test")
+        write = jobs.current_products_batch_writer(path, compact_every)
+        for batch in range(5):
+            write(changes.where(F.col("offset") % 5 == batch), batch)
+        write(changes.where(F.col("offset") % 5 == 4), 4)  # replayed after a crash
+        assert spark_rows(jobs.read_current_products(spark, path), cols) == want
 
 
 def test_command_line_entry_runs(spark, sf_small):
