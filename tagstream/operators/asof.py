@@ -20,9 +20,7 @@ at equal times) and carries the last version forward.  Work is one shuffle of
 events plus versions and an ``O(n log n)`` sort per bucket; nothing is
 broadcast and no pairs are formed.
 
-``bucket_seconds``: a positive width buckets by time; 0 uses one window per
-key (no seeds; fine while no key outgrows a task); None (the default) chooses
-by the events' estimated size (``sizing``).
+Both inputs are read twice, so callers pass written or cheap ones.
 """
 
 from __future__ import annotations
@@ -30,8 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.operators.sizing import is_small
-
 DEFAULT_BUCKET_SECONDS = 3600
 
 _B, _T, _KIND, _ORD, _V = "_bucket", "_time", "_kind", "_order", "_version"
@@ -54,13 +50,9 @@ def asof_join(events: DataFrame, versions: DataFrame, version_cols: list[str], *
     ``version_order``.  Events keep all their columns; rows are neither added
     nor removed.
     """
-    if bucket_seconds is None:
-        bucket_seconds = 0 if is_small(events) else DEFAULT_BUCKET_SECONDS
+    bucket_seconds = bucket_seconds or DEFAULT_BUCKET_SECONDS
     packed = F.struct(F.col(version_order).alias(version_order),
                       *[F.col(c).alias(c) for c in version_cols])
-    if bucket_seconds == 0:
-        return _asof_per_key(events, versions, packed, key, event_time, version_time,
-                             version_order, out)
     v = versions.select(
         F.col(key).alias(key), _bucket(version_time, bucket_seconds).alias(_B),
         F.col(version_time).alias(_T), F.lit(0).alias(_KIND),
@@ -91,20 +83,3 @@ def asof_join(events: DataFrame, versions: DataFrame, version_cols: list[str], *
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (rows.withColumn(out, in_force).where(F.col(_KIND) == 1)
             .drop(_B, _T, _KIND, _ORD, _V))
-
-
-def _asof_per_key(events: DataFrame, versions: DataFrame, packed, key: str,
-                  event_time: str, version_time: str, version_order: str,
-                  out: str) -> DataFrame:
-    """The same rule with one window per key (all of a key's rows in one task)."""
-    v = versions.select(F.col(key).alias(key), F.col(version_time).alias(_T),
-                        F.lit(0).alias(_KIND), F.col(version_order).alias(_ORD),
-                        packed.alias(_V))
-    v_type = v.schema[_V].dataType
-    e = events.select("*", F.col(event_time).alias(_T), F.lit(1).alias(_KIND),
-                      F.lit(None).cast("long").alias(_ORD), F.lit(None).cast(v_type).alias(_V))
-    in_force = F.last(_V, ignorenulls=True).over(
-        Window.partitionBy(key).orderBy(F.col(_T), F.col(_KIND), F.col(_ORD).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (e.unionByName(v, allowMissingColumns=True).withColumn(out, in_force)
-            .where(F.col(_KIND) == 1).drop(_T, _KIND, _ORD, _V))

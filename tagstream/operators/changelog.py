@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.operators.ordered_scan import next_row, previous_row, running_max
+from tagstream.operators.ordered_scan import (Neighbour, RunningMax, ordered_scan, previous_row,
+                                              running_max)
 from tagstream.sources.tables import distinct_positions
 
 def empty_tags() -> Column:
@@ -77,10 +78,11 @@ def version_intervals(changes: DataFrame,
                       segment_size: int | None = None) -> DataFrame:
     """Every change (tombstones too) with ``valid_from`` = its effective time and
     ``valid_to`` = the effective time of the key's next change, null if last."""
-    eff = with_effective_time(changes, segment_size)
-    nxt = next_row(eff, ["key"], "offset", ["effective_ts"], "_next", segment_size)
-    return (nxt.withColumnRenamed("effective_ts", "valid_from")
-            .withColumn("valid_to", F.col("_next.effective_ts")).drop("_next"))
+    scanned = ordered_scan(changes, ["key"], "offset", {
+        "valid_from": RunningMax("record_ts"), "_next": Neighbour(("record_ts",), following=True)}, segment_size)
+    # The next change takes effect at its own time, or with this one if that is earlier.
+    ends = F.when(F.col("_next").isNotNull(), F.greatest("valid_from", F.col("_next.record_ts")))
+    return scanned.withColumn("valid_to", ends).drop("_next")
 
 
 def version_history(changes: DataFrame,

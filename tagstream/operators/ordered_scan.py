@@ -2,29 +2,22 @@
 not put a whole group into one task.
 
 A plain ``Window.partitionBy(group).orderBy(offset)`` sends every row of a group
-to one task.  Groups here are product keys or log partitions, and one of them
-can hold a large share of all rows (a hot product, or a log with few
-partitions).  These helpers cut each group into segments of consecutive order
-values (``floor(order / segment_size)``), scan inside each segment with a
-window partitioned by ``(group, segment)``, and stitch the segments together
-with a small per-segment summary (one row per non-empty segment) that is
-scanned per group.  The result equals the plain window; only the partitioning
-differs.  The summary has one row per segment, so its per-group scan stays small
-whatever the data volume.
-
-``segment_size``: a positive width uses segments; 0 uses the plain window;
-None (the default) chooses by the input's estimated size (``sizing``).
+to one task.  Groups here are product keys, customers or log partitions, and one
+of them can hold a large share of all rows.  So each group is cut into segments
+of consecutive order values (``floor(order / segment_size)``).  One window scans
+each segment; one summary row per segment (its maximum, first and last row) is
+scanned per group and carries the values across segments.  The result equals the
+plain window.  All scans that a job needs come from one window and one summary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.operators.sizing import is_small
-
 SEGMENT = "_segment"
 
 # Segment width in order units (log offsets).  A segment is one task-sized
@@ -33,82 +26,71 @@ SEGMENT = "_segment"
 DEFAULT_SEGMENT_SIZE = 1 << 20
 
 
-def _resolve(df: DataFrame, segment_size: int | None) -> int:
-    if segment_size is None:
-        return 0 if is_small(df) else DEFAULT_SEGMENT_SIZE
-    return segment_size
+@dataclass(frozen=True)
+class RunningMax:
+    """The largest ``value`` of the group's rows up to this one, or before it."""
+    value: str
+    inclusive: bool = True
+
+
+@dataclass(frozen=True)
+class Neighbour:
+    """A struct of ``columns`` of the group's next or previous row; null at its end."""
+    columns: tuple[str, ...]
+    following: bool
 
+    @property
+    def packed(self) -> Column:
+        return F.struct(*[F.col(c).alias(c) for c in self.columns])
 
-def _with_segment(df: DataFrame, order: str, segment_size: int) -> DataFrame:
-    return df.withColumn(SEGMENT, F.floor(F.col(order) / F.lit(segment_size)).cast("long"))
+
+def ordered_scan(df: DataFrame, by: Sequence[str], order: str,
+                 outputs: dict[str, RunningMax | Neighbour],
+                 segment_size: int | None = None) -> DataFrame:
+    """``df`` with a column for each of ``outputs``.
+
+    ``order`` is an integer column, unique within a group; the ``by`` columns
+    hold no nulls.  ``df`` is read twice.
+    """
+    by = list(by)
+    cut = df.withColumn(SEGMENT, F.floor(F.col(order) / F.lit(segment_size or DEFAULT_SEGMENT_SIZE)).cast("long"))
+    rows = Window.partitionBy(*by, SEGMENT).orderBy(order)
+    segments = Window.partitionBy(*by).orderBy(SEGMENT)
+    local, summed, carried, joined = {}, [], [], {}
+    for name, scan in outputs.items():
+        if isinstance(scan, RunningMax):
+            local[f"_local_{name}"] = F.max(scan.value).over(
+                rows.rowsBetween(Window.unboundedPreceding, 0 if scan.inclusive else -1))
+            summed.append(F.max(scan.value).alias(name))
+            carried.append(F.max(name).over(segments.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_carry_{name}"))
+            joined[name] = F.greatest(f"_local_{name}", f"_carry_{name}")
+        else:
+            end, step = (F.min_by, F.lead) if scan.following else (F.max_by, F.lag)
+            local[f"_local_{name}"] = step(scan.packed).over(rows)
+            summed.append(end(scan.packed, F.col(order)).alias(name))
+            carried.append(step(name).over(segments).alias(f"_carry_{name}"))
+            joined[name] = F.coalesce(f"_local_{name}", f"_carry_{name}")
+    summary = cut.groupBy(*by, SEGMENT).agg(*summed).select(*by, SEGMENT, *carried)
+    return (cut.withColumns(local).join(summary, [*by, SEGMENT], "left")
+            .select(*df.columns, *[c.alias(n) for n, c in joined.items()]))
 
 
 def running_max(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
                 inclusive: bool = True, segment_size: int | None = None) -> DataFrame:
     """``out`` = max of ``value`` over the group's rows ordered at or before
-    this row (``inclusive``) or strictly before it.  Order values must be
-    unique within a group."""
-    by = list(by)
-    segment_size = _resolve(df, segment_size)
-    if segment_size == 0:
-        return df.withColumn(out, F.max(value).over(
-            Window.partitionBy(*by).orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)))
-    d = _with_segment(df, order, segment_size)
-    frame = (Window.partitionBy(*by, SEGMENT).orderBy(order)
-             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    d = d.withColumn("_local_max", F.max(value).over(frame))
-    summary = (_with_segment(df, order, segment_size)
-               .groupBy(*by, SEGMENT).agg(F.max(value).alias("_segment_max")))
-    carry = F.max("_segment_max").over(
-        Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*by, SEGMENT, carry.alias("_carry_max"))
-    d = d.join(summary, [*by, SEGMENT], "left")
-    return (d.withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry_max")))
-            .drop("_local_max", "_carry_max", SEGMENT))
-
-
-def _packed(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c).alias(c) for c in cols])
+    this row (``inclusive``) or strictly before it."""
+    return ordered_scan(df, by, order, {out: RunningMax(value, inclusive)}, segment_size)
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str],
                  out: str, segment_size: int | None = None) -> DataFrame:
     """``out`` = struct of ``cols`` from the group's previous row in order,
     or null for the group's first row."""
-    by = list(by)
-    segment_size = _resolve(df, segment_size)
-    if segment_size == 0:
-        return df.withColumn(out, F.lag(_packed(cols)).over(
-            Window.partitionBy(*by).orderBy(order)))
-    d = _with_segment(df, order, segment_size)
-    d = d.withColumn("_prev_local", F.lag(_packed(cols)).over(
-        Window.partitionBy(*by, SEGMENT).orderBy(order)))
-    last = (_with_segment(df, order, segment_size).groupBy(*by, SEGMENT)
-            .agg(F.max_by(_packed(cols), F.col(order)).alias("_segment_last")))
-    summary = last.select(*by, SEGMENT, F.lag("_segment_last").over(
-        Window.partitionBy(*by).orderBy(SEGMENT)).alias("_prev_segment"))
-    d = d.join(summary, [*by, SEGMENT], "left")
-    return (d.withColumn(out, F.coalesce(F.col("_prev_local"), F.col("_prev_segment")))
-            .drop("_prev_local", "_prev_segment", SEGMENT))
+    return ordered_scan(df, by, order, {out: Neighbour(tuple(cols), False)}, segment_size)
 
 
 def next_row(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str],
              out: str, segment_size: int | None = None) -> DataFrame:
     """``out`` = struct of ``cols`` from the group's next row in order, or null
     for the group's last row."""
-    by = list(by)
-    segment_size = _resolve(df, segment_size)
-    if segment_size == 0:
-        return df.withColumn(out, F.lead(_packed(cols)).over(
-            Window.partitionBy(*by).orderBy(order)))
-    d = _with_segment(df, order, segment_size)
-    d = d.withColumn("_next_local", F.lead(_packed(cols)).over(
-        Window.partitionBy(*by, SEGMENT).orderBy(order)))
-    first = (_with_segment(df, order, segment_size).groupBy(*by, SEGMENT)
-             .agg(F.min_by(_packed(cols), F.col(order)).alias("_segment_first")))
-    summary = first.select(*by, SEGMENT, F.lead("_segment_first").over(
-        Window.partitionBy(*by).orderBy(SEGMENT)).alias("_next_segment"))
-    d = d.join(summary, [*by, SEGMENT], "left")
-    return (d.withColumn(out, F.coalesce(F.col("_next_local"), F.col("_next_segment")))
-            .drop("_next_local", "_next_segment", SEGMENT))
+    return ordered_scan(df, by, order, {out: Neighbour(tuple(cols), True)}, segment_size)

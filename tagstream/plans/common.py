@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.operators.sizing import estimated_bytes
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table
 
@@ -17,19 +16,9 @@ def product_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "product_changes")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                dynamic_overwrite: bool = False) -> None:
-    """Write ``df`` as a new Parquet table at ``path`` (an error if it exists).
-
-    With ``dynamic_overwrite`` the table may exist, and only the partitions
-    present in ``df`` are replaced -- the job's own output for those
-    partitions -- so re-running a job for one window rewrites that window
-    only and leaves every other partition alone.
-    """
-    if dynamic_overwrite:
-        w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        w = df.write.mode("errorifexists")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a new Parquet table at ``path`` (an error if it exists)."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -44,21 +33,3 @@ def written(spark: SparkSession, df: DataFrame, name: str,
     # The schema is declared, so a table without rows reads as an empty one.
     return spark.read.schema(df.schema).parquet(path)
 
-
-# Inputs read twice by one job are written once above this estimated size;
-# below it, computing them twice is cheaper than an extra write job.
-REUSE_WRITE_THRESHOLD = 1 << 30
-
-
-def reused(spark: SparkSession, df: DataFrame, name: str,
-           threshold: int | None = None) -> DataFrame:
-    """``df`` for a job that reads it twice: written once under the work root
-    (which also cuts the lineage) when its estimated size is over
-    ``threshold`` (default ``REUSE_WRITE_THRESHOLD``) or unknown, else left to
-    be computed per use."""
-    if threshold is None:
-        threshold = REUSE_WRITE_THRESHOLD
-    size = estimated_bytes(df)
-    if size is not None and size <= threshold:
-        return df
-    return written(spark, df, name)

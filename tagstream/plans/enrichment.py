@@ -14,7 +14,7 @@ from tagstream.functions.text import is_event_type
 from tagstream.functions.timeparts import utc_date
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
-from tagstream.plans.common import product_log, reused, session_log, written
+from tagstream.plans.common import product_log, session_log, written
 from tagstream.plans.sql_fragments import ASOF_CTE, CHANGES_CTE, LOOKUPS_CTE, cascade_sql, strip_sql
 from tagstream.session import new_work_dir
 from tagstream.sources.published import read_published, replace_parts
@@ -35,14 +35,12 @@ def asof_inputs(spark: SparkSession, table_dir: str,
                 keep_unkeyed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Lean lookups and effective-time versions for the as-of join.
 
-    The join reads each input twice (bucket seeds and the main pass).  On a
-    large log, reading a compact written table twice is far cheaper than
-    scanning the session log and running the metadata patterns twice, so
-    inputs estimated above ``REUSE_WRITE_THRESHOLD`` are written once under
-    the work root; small inputs are simply computed twice.
+    The join reads each input twice (bucket seeds and the main pass), and
+    reading a compact written table twice is far cheaper than scanning the
+    session log and running the metadata patterns twice.
     """
-    lookups = reused(spark, _lookups(spark, table_dir, keep_unkeyed), "lookups")
-    versions = reused(spark, en.effective_versions(_changes(spark, table_dir)), "versions")
+    lookups = written(spark, _lookups(spark, table_dir, keep_unkeyed), "lookups")
+    versions = written(spark, en.effective_versions(_changes(spark, table_dir)), "versions")
     return lookups, versions
 
 

@@ -11,8 +11,8 @@ from tagstream.functions import metadata as md
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
 from tagstream.operators.components import connected_components
-from tagstream.operators.pairs import pairs_within_groups
-from tagstream.plans.common import product_log, reused, session_log
+from tagstream.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
+from tagstream.plans.common import product_log, session_log, written
 from tagstream.plans.sql_fragments import LOOKUPS_CTE, SESSION_RECORDS_CTE, cascade_sql
 
 
@@ -25,7 +25,7 @@ def session_products(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def product_co_lookups(spark: SparkSession, table_dir: str, min_sessions: int = 2,
-                       block_size: int | None = None) -> DataFrame:
+                       block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Pairs of products looked up in the same session, with the number of
     sessions holding both, for pairs held by at least ``min_sessions``.
 
@@ -33,8 +33,8 @@ def product_co_lookups(spark: SparkSession, table_dir: str, min_sessions: int =
     so it is removed before pairs are formed (exact pruning); large sessions
     are split over many tasks.
     """
-    # Read twice (pruning and pairing): written once when large.
-    sp = reused(spark, session_products(spark, table_dir), "session_products")
+    # Read twice (pruning and pairing): written once.
+    sp = written(spark, session_products(spark, table_dir), "session_products")
     frequent = (sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
                 .where(F.col("_s") >= min_sessions).select("product_id"))
     sp = sp.join(frequent, "product_id", "left_semi")

@@ -49,8 +49,8 @@ def logs(spark):
     return sessions, changes
 
 
-@pytest.mark.parametrize("bucket_seconds", [0, 60, 3600, 86400, None])
-@pytest.mark.parametrize("segment_size", [0, 1, 1 << 20, None])
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400, None])
+@pytest.mark.parametrize("segment_size", [1, 1 << 20, None])
 def test_asof(logs, bucket_seconds, segment_size):
     sessions, changes = logs
     out = en.enrich_asof(en.lookup_rows(sessions), cl.change_records(changes),

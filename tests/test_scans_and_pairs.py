@@ -17,7 +17,7 @@ def log(spark, sf_mid):
             .select("partition", "offset", "timestamp").distinct())
 
 
-@pytest.mark.parametrize("segment_size", [0, 1, 1000, 1 << 40, None])
+@pytest.mark.parametrize("segment_size", [1, 1000, 1 << 40, None])
 def test_running_max_matches_window(log, segment_size):
     w = Window.partitionBy("partition").orderBy("offset")
     want = log.withColumn(
@@ -28,7 +28,7 @@ def test_running_max_matches_window(log, segment_size):
     assert got.count() == want.count()
 
 
-@pytest.mark.parametrize("segment_size", [0, 1, 5000])
+@pytest.mark.parametrize("segment_size", [1, 5000])
 def test_previous_and_next_match_lag_and_lead(log, segment_size):
     w = Window.partitionBy("partition").orderBy("offset")
     want = log.select("partition", "offset",
@@ -41,7 +41,7 @@ def test_previous_and_next_match_lag_and_lead(log, segment_size):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("block_size", [0, 1, 2, 3, 1000, None])
+@pytest.mark.parametrize("block_size", [1, 2, 3, 1000])
 def test_pairs_match_brute_force(spark, block_size):
     # Groups made up for the test, one much larger than the rest.
     groups = {"big": [f"p{i}" for i in range(23)], "small": ["a", "b", "c"], "one": ["z"]}
