@@ -9,7 +9,10 @@ machine-local folder: if the setting is missing it raises.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +45,20 @@ def build_session(master: str | None = None, app_name: str = "tagstream",
     return builder.getOrCreate()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the Python workers of a session this package, once, so that they
+    need no installed copy."""
+    app = spark.sparkContext.applicationId
+    root = Path(__file__).resolve().parent
+    if app not in _SHIPPED and root.is_dir():
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{root.name}", "zip", root.parent, root.name)
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(app)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate output, from ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
