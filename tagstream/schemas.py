@@ -63,6 +63,10 @@ FRAMES = T.StructType(
     [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
     + _LOG_POSITION)
 
+# Record headers: named bytes in order; names may repeat, bytes may be null.
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", STR), T.StructField("value", T.BinaryType())])))
+
 PRODUCT_CATALOG = T.StructType([
     T.StructField("key", STR, False),
     T.StructField("product_id", STR),

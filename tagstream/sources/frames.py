@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagstream.schemas import HEADERS
 from tagstream.sources import avro_body, avro_columns
 from tagstream.sources.avro_body import (STRING, BodyError, parse_record_schema,
                                          read_record)
@@ -71,7 +72,7 @@ def _arrow_type(kind: str) -> pa.DataType:
 
 
 def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw: bool,
-             columnar: bool | None = None):
+             columnar: bool | None = None, carried: tuple[str, ...] = ()):
     """The per-partition function handed to ``mapInArrow``.
 
     String-only schemas are decoded column-wise (``avro_columns``); other
@@ -113,6 +114,8 @@ def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw:
                         arrays["raw_value"] = value_col
                     for n in names:
                         arrays[n] = cols_arr[n]
+                    for n in carried:
+                        arrays[n] = batch.column(n)
                     yield pa.RecordBatch.from_pydict(arrays)
                     continue
             values = value_col.to_pylist()
@@ -153,6 +156,8 @@ def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw:
                 arrays["raw_value"] = batch.column("value")
             for n in names:
                 arrays[n] = pa.array(cols[n], arrow_types[n])
+            for n in carried:
+                arrays[n] = batch.column(n)
             yield pa.RecordBatch.from_pydict(arrays)
 
     return decode
@@ -165,19 +170,21 @@ def decode_frames(frames: DataFrame, schemas: dict[int, list], keep_raw: bool =
 
     Output: key (UTF-8 text), raw_key, status, schema_id, value_length, the
     union of the writer schemas' fields (null where the writer lacks them),
-    partition, offset, record_ts, and raw_value when ``keep_raw``.  Works on
-    batch and streaming DataFrames alike.
+    partition, offset, record_ts, raw_value when ``keep_raw``, and the record
+    headers if the log has them.  Works on batch and streaming DataFrames alike.
     """
     fields = fields or union_fields(schemas)
+    headers = [f for f in frames.schema if f.name == HEADERS.name]
     out_schema = T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
          T.StructField("record_ts", T.TimestampType()), T.StructField("raw_key", T.BinaryType()),
          T.StructField("status", T.StringType()), T.StructField("schema_id", T.IntegerType()),
          T.StructField("value_length", T.IntegerType())]
         + ([T.StructField("raw_value", T.BinaryType())] if keep_raw else [])
-        + [T.StructField(n, _spark_type(k)) for n, k in fields])
-    decoded = frames.select("key", "value", "partition", "offset", "timestamp").mapInArrow(
-        _decoder(schemas, fields, keep_raw, columnar), out_schema)
+        + [T.StructField(n, _spark_type(k)) for n, k in fields] + headers)
+    carried = tuple(f.name for f in headers)
+    decoded = frames.select("key", "value", "partition", "offset", "timestamp", *carried).mapInArrow(
+        _decoder(schemas, fields, keep_raw, columnar, carried), out_schema)
     return decoded.select(
         F.make_valid_utf8(F.col("raw_key").cast("string")).alias("key"), "*")
 
@@ -199,4 +206,5 @@ def resolve_to_reader(decoded: DataFrame, reader_fields: list[tuple[str, str]],
             c = F.when(F.col("status") == OK, F.coalesce(c, defaults[name]()))
         cols.append(c.alias(name))
     return decoded.select("key", "raw_key", "status", "schema_id", *cols,
-                          "partition", "offset", "record_ts")
+                          "partition", "offset", "record_ts",
+                          *[c for c in decoded.columns if c == HEADERS.name])

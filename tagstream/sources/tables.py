@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tagstream.schemas import TABLE_SCHEMAS
+from tagstream.schemas import HEADERS, TABLE_SCHEMAS
 
 
 def table_path(table_dir: str, name: str) -> str:
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      file_glob: str | None = None, headers: bool = False) -> DataFrame:
     """Stream a landed table from a folder of Parquet files.
 
     The file source starts from the earliest file on first run and, with a
@@ -36,7 +37,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     ``session_events.parquet``).  ``max_files_per_trigger`` bounds a
     micro-batch, which bounds per-key work in stateful operators.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    schema = TABLE_SCHEMAS[name]
+    reader = spark.readStream.schema(T.StructType([*schema, HEADERS]) if headers else schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
@@ -56,22 +58,26 @@ class LogSource:
     ``fmt="kafka"`` the log is a topic: ``options`` are the Kafka source
     options (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``,
     ``maxOffsetsPerTrigger``, ...) and ``folder`` is unused.  Only wire logs
-    (key and value bytes) can come from Kafka.
+    (key and value bytes) can come from Kafka.  ``headers`` reads the record
+    headers of a wire log as well.
     """
     folder: str = ""
     file_glob: str | None = None
     max_files: int | None = None
     fmt: str = "parquet"
     options: tuple[tuple[str, str], ...] = ()
+    headers: bool = False
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         if self.fmt == "kafka":
             if name not in WIRE_TABLES:
                 raise ValueError(f"{name} is a decoded table; only wire logs come from Kafka")
-            opts = {"startingOffsets": "earliest", **dict(self.options)}
+            opts = {"startingOffsets": "earliest", "includeHeaders": str(self.headers).lower(),
+                    **dict(self.options)}
             return (spark.readStream.format("kafka").options(**opts).load()
-                    .select("key", "value", "partition", "offset", "timestamp"))
-        return read_table_stream(spark, self.folder, name, self.max_files, self.file_glob)
+                    .select("key", "value", "partition", "offset", "timestamp",
+                            *["headers"] * self.headers))
+        return read_table_stream(spark, self.folder, name, self.max_files, self.file_glob, self.headers)
 
 
 def landed(table_dir: str, name: str) -> LogSource:

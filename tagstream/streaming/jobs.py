@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from tagstream.functions.avro import encode_record
@@ -111,6 +112,30 @@ def lookup_filter_stream(spark: SparkSession, frames: LogSource, schemas: dict[i
                        "partition", "offset")
 
 
+def live_filter_batch_writer(load_schemas: Callable[[], dict[int, list]], out_path: str):
+    """``foreachBatch`` body of the long-running lookup filter.
+
+    The registry is read anew for every batch, so values whose schema was
+    registered after the start are decoded; corrupt values are skipped.  Keys
+    and record headers go out unchanged.  A batch that is replayed after a
+    crash rewrites only its own folder.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        r = resolved_sessions(fr.decode_frames(batch, load_schemas())).where(~F.col("value_null") & is_lookup_flat())
+        r.select(F.col("raw_key").alias("key"), encode_record(SESSION_SCHEMA_ID, SESSION_READER).alias("value"),
+                 "headers", "partition", "offset"
+                 ).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+    return write
+
+
+def live_filter(spark: SparkSession, frames: LogSource, load_schemas: Callable[[], dict[int, list]],
+                out_path: str, checkpoint: str) -> DataStreamWriter:
+    """The long-running lookup filter over a log read with its headers."""
+    stream = replace(frames, headers=True).stream(spark, "session_frames")
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(live_filter_batch_writer(load_schemas, out_path)))
+
+
 class CorruptRecordError(RuntimeError):
     """The strict filter met a value it cannot decode."""
 
