@@ -43,7 +43,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
 
-#: Rows whose keys may be broadcast (8 bytes each).
+#: Rows that may be broadcast with a bit per rule that is due (16 bytes each).
 BROADCAST_ROWS = 1_000_000
 #: Contents with secrets that may be broadcast with their spans.
 BROADCAST_FINDINGS = 100_000
@@ -94,7 +94,7 @@ def scan(spark: SparkSession, files: DataFrame, ledger: str | None = None,
     names.  ``spans`` holds the secrets of all ``rules`` as (start, kind
     number, end, kind), sorted so; it is null where there are none.  ``ledger``
     names the folder to continue; by default a new one is made under the work
-    root.  Null texts count as empty.  Repeated rows, null ids and repeated ids
+    root.  At most 64 rules.  Null texts count as empty.  Repeated rows, null ids and repeated ids
     are rows like others.
     """
     ledger = ledger or new_work_dir(spark, "secret-ledger")
@@ -107,16 +107,16 @@ def scan(spark: SparkSession, files: DataFrame, ledger: str | None = None,
     seen = _ledger(spark, ledger)
     names = F.array(*[F.lit(r.name) for r in rules])
     due = (rows.groupBy("content").agg(F.min("row").alias("row"))
-           .select("content", "row", F.explode(names).alias("rule"))
+           .select("content", "row", F.posexplode(names).alias("nr", "rule"))
            .join(seen.select("content", "rule"), ["content", "rule"], "left_anti")
-           .groupBy("row").agg(F.collect_set("rule").alias("due")))
+           .groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, nr)")).alias("due")))
     todo = new_work_dir(spark, "secret-due")
     due.write.parquet(todo)
     due = broadcast_if_small(spark.read.parquet(todo), BROADCAST_ROWS)
     found = F.array(*[
         F.struct(F.lit(r.name).alias("rule"),
-                 F.when(F.array_contains("due", r.name), match_spans(F.col("text"), r)).alias("spans"))
-        for r in rules])
+                 F.when(F.bit_get("due", F.lit(nr)) == 1, match_spans(F.col("text"), r)).alias("spans"))
+        for nr, r in enumerate(rules)])
     (rows.select("row", "content", "text").join(due, "row")
      .select("content", F.explode(found).alias("f")).select("content", "f.rule", "f.spans")
      .where("spans is not null")
