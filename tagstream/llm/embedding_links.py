@@ -72,6 +72,30 @@ def _directions(length: int, number: int) -> np.ndarray:
     return np.random.default_rng([length, 7]).standard_normal((length, number))
 
 
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scales (id, label, vector) to length 1; null for vectors without a direction."""
+    for batch in batches:
+        lists = batch.column("vector")
+        sizes = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+        values, starts = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64), np.cumsum(sizes) - sizes
+        good = np.zeros(len(sizes), bool)
+        for size in np.unique(sizes[sizes > 0]):
+            rows = np.flatnonzero(sizes == size)
+            at = starts[rows][:, None] + np.arange(size)
+            largest = np.abs(values[at]).max(1, keepdims=True)
+            good[rows] = np.isfinite(largest[:, 0]) & (largest[:, 0] > 0)
+            rows, at, largest = rows[good[rows]], at[good[rows]], largest[good[rows]]
+            # Divided by the largest component first, so that squares stay in range.
+            scaled = values[at] / largest
+            values[at] = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        values = values[np.repeat(good, sizes)]
+        ends = np.cumsum(np.where(good, sizes, 0))
+        offsets = pa.array(np.append(0, ends).astype(np.int32), mask=np.append(~good, False))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("label"), pa.ListArray.from_arrays(offsets, pa.array(values))],
+            ["id", "label", "vector"])
+
+
 def _with_keys(width: int, number: int, near: float):
     """Adds each vector's keys to (node, copies, label, vector)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,15 +211,10 @@ def link_vectors(spark: SparkSession, table: DataFrame, threshold: float = 0.98,
     near = math.sqrt(2 - 2 * threshold)
     label = F.xxhash64(label_column) if label_column else F.lit(0).cast("long")
     known = F.col(label_column).isNotNull() if label_column else F.lit(True)
-    vector = F.col(vector_column).cast("array<double>")
-    largest = F.array_max(F.transform(vector, F.abs))
-    usable = (F.forall(vector, lambda x: x.isNotNull()) & (largest > 0) & (largest < float("inf")))
-    # Scaled by the largest component first, so that squares stay in range.
-    scaled = F.transform(vector, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
-    rows = (table.select(F.col(id_column).cast("long").alias("id"), label.alias("label"),
-                         F.when(known & usable, scaled).alias("scaled"))
-            .select("id", "label", F.transform("scaled", lambda x: x / norm).alias("vector")))
+    rows = written(spark, table.select(
+        F.col(id_column).cast("long").alias("id"), label.alias("label"),
+        F.when(known, F.col(vector_column).cast("array<double>")).alias("vector"),
+    ).mapInArrow(_unit_vectors, "id long, label long, vector array<double>"), "unit-vectors")
     nodes = written(spark, rows.where("id is not null and vector is not null").groupBy("label", "vector")
                     .agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
     width, number = key_plan(nodes.count(), threshold)
