@@ -21,6 +21,7 @@ from tagstream.llm import (language_id, ngram_join, secret_scan, sentencepiece_c
                            source_mixing)
 from tagstream.llm.queries import piece_model
 from tagstream.plans.common import written
+from tagstream.session import ship_package
 from tagstream.sources.tables import table_path
 
 #: Texts whose cosine with every language is lower are in none of them.
@@ -75,6 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each result written before the next."""
+    ship_package(spark)
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = written(spark, stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")

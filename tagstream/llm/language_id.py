@@ -122,7 +122,8 @@ def identify(docs: DataFrame, languages: dict[str, np.ndarray], text_column: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             preds, scores = [], []
-            for part in chunks(batch, "text", *TOGETHER):
+            texts = batch.column("document").field(text_column) if inside else batch.column("text")
+            for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", *TOGETHER):
                 vectors = text_vectors(part.column("text").to_pylist())
                 cosines = vectors @ prototypes.T if names else np.zeros((len(vectors), 1))
                 best = cosines.argmax(1)
@@ -134,7 +135,9 @@ def identify(docs: DataFrame, languages: dict[str, np.ndarray], text_column: str
                  pa.array(np.concatenate(scores or [np.zeros(0)]))], ["document", "lang_pred", "score"])
 
     kept = docs.select(*(keep or docs.columns))
-    rows = docs.select(F.struct(*kept.columns).alias("document"), F.col(text_column).alias("text"))
+    inside = text_column in kept.columns  # then the text is sent but once
+    rows = docs.select(F.struct(*kept.columns).alias("document"),
+                       *[F.col(text_column).alias("text")] * (not inside))
     return rows.mapInArrow(run, T.StructType([
         T.StructField("document", kept.schema), T.StructField("lang_pred", T.StringType()),
         T.StructField("score", T.DoubleType())]))

@@ -29,10 +29,15 @@ from pyspark.sql import functions as F
 from tagstream.llm.partition_signatures import signatures
 from tagstream.llm.words import Words, chunks, mix64
 from tagstream.operators.components import connected_components
+from tagstream.plans.common import written
 from tagstream.session import new_work_dir
 
 #: Nodes whose ids may be broadcast (8 bytes each); more are joined by shuffling.
 BROADCAST_NODES = 1_000_000
+#: Bits of the filter that spares signatures held once a shuffle: a broadcast of
+#: at most 2**20 rows.  With far more shared signatures than bits it lets most
+#: pass, and the join that follows drops them.
+FILTER_BITS = 26
 #: Signatures that a node shows to others to tell under which one a pair is compared.
 SHOWN = 16
 
@@ -92,6 +97,17 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.drop("held").join(held, "signature")
 
 
+def _maybe_shared(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` without most of those whose signature only one row holds."""
+    place = F.shiftright("signature", 64 - FILTER_BITS).bitwiseAND((1 << FILTER_BITS) - 1)
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    shared = rows.groupBy("signature").agg(F.count("*").alias("held")).where("held > 1")
+    words = written(rows.sparkSession, shared.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit"))
+                    .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")), name)
+    return (rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(words), "word")
+            .where(F.bit_get("bits", F.col("bit")) == 1).drop("word", "bit", "bits"))
+
+
 def _enough(rows: DataFrame) -> DataFrame:
     """The rows of nodes that still hold as many signatures as a similar node shares."""
     full = (rows.groupBy("node", "slot").agg(F.count("*").alias("n"))
@@ -135,7 +151,7 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, threshol
 
     rows = nodes.select("node", F.explode(F.arrays_zip("signatures", "slots")).alias("s")).select(
         "node", F.col("s.signatures").alias("signature"), F.col("s.slots").alias("slot"))
-    held = _shared(rows).select("node", "signature", "slot").distinct()
+    held = _shared(_maybe_shared(rows, "shared-signatures")).select("node", "signature", "slot").distinct()
     held.write.parquet(f"{work}/held")
     held = spark.read.parquet(f"{work}/held")
     _enough(_shared(_enough(_shared(held)))).write.parquet(f"{work}/close")

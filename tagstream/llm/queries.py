@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tagstream.llm import (embedding_links, language_id, ngram_join, passage_links, personal_data,
                            secret_scan, sentencepiece_codec, source_mixing, top_k_search, warc_archive)
-from tagstream.session import new_work_dir
+from tagstream.session import new_work_dir, ship_package
 from tagstream.sources.tables import table_path
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(table_dir, name))
 
 

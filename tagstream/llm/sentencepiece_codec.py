@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +32,8 @@ from tagstream.llm.words import chunks, mix64
 SPACE = "▁"
 #: Parts longer than this are merged one by one instead of together.
 LONGEST_TOGETHER = 48
+#: Texts are encoded together up to so many bytes.
+TOGETHER_BYTES = 768 << 10
 #: Distinct parts that a Python worker remembers.
 REMEMBERED = 400_000
 _BASE = 0xD1342543DE82EF95
@@ -54,7 +56,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def _prefix_sums(points: np.ndarray) -> np.ndarray:
     """Along the last axis, sums of which two give the hash of what lies between."""
     sums = np.zeros((*points.shape[:-1], points.shape[-1] + 1), np.uint64)
-    power, _ = _powers(1 << max(16, points.shape[-1].bit_length()))
+    power, _ = _powers(1 << max(16, (points.shape[-1] - 1).bit_length()))
     np.cumsum(mix64(points.astype(np.uint64) + np.uint64(7)) * power[:points.shape[-1]],
               axis=-1, out=sums[..., 1:])
     return sums
@@ -272,7 +274,7 @@ class Codec:
         starts = np.flatnonzero(cut)
         sizes = np.diff(np.append(starts, len(points)))
         sums = _prefix_sums(points)
-        inverse = _powers(1 << max(16, len(points).bit_length()))[1]
+        inverse = _powers(1 << max(16, (len(points) - 1).bit_length()))[1]
         hashes = mix64((sums[starts + sizes] - sums[starts]) * inverse[starts] + sizes.astype(np.uint64))
         kinds, at, kind = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
@@ -313,16 +315,11 @@ class Codec:
         return [data[a:b].decode("utf-8", "each-byte") for a, b in zip(at[:-1] + lead, at[1:])]
 
 
-@lru_cache(maxsize=1)
-def _codec(name: str) -> Codec:
-    with open(SparkFiles.get(name), "rb") as f:
-        return Codec(f.read())
-
-
-def _ship(spark: SparkSession, model_path: str) -> str:
-    """Give every executor the model file; returns its name there."""
-    spark.sparkContext.addFile(model_path)
-    return model_path.rstrip("/").rsplit("/", 1)[-1]
+def _shared_codec(spark: SparkSession, model_path: str) -> Broadcast[Codec]:
+    """The codec, built once and sent to all executors: a few MB, as large as
+    the model.  Workers drop it when the next job does not use it."""
+    with open(model_path, "rb") as f:
+        return spark.sparkContext.broadcast(Codec(f.read()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, model_path: str, text_column: str = "text",
@@ -334,12 +331,12 @@ def encode(spark: SparkSession, docs: DataFrame, model_path: str, text_column: s
     Null texts give null, empty ones an empty array.  ``round_trip`` adds
     ``decoded``, the text that the ids give again.
     """
-    name = _ship(spark, model_path)
+    shared = _shared_codec(spark, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
+        codec = shared.value
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", TOGETHER_BYTES):
                 texts = part.column("text")
                 ids, bounds = codec.encode(texts.to_pylist())
                 empty = texts.is_null().to_numpy(zero_copy_only=False)
@@ -360,10 +357,10 @@ def decode(spark: SparkSession, rows: DataFrame, model_path: str,
            pieces_column: str = "pieces") -> DataFrame:
     """``rows`` as a struct ``document``, with ``decoded``, the text of their
     piece ids.  Null arrays give null; ids must be the model's and not null."""
-    name = _ship(spark, model_path)
+    shared = _shared_codec(spark, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
+        codec = shared.value
         for batch in batches:
             arrays = batch.column("pieces")
             bounds = np.concatenate([[0], np.cumsum(

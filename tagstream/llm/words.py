@@ -8,6 +8,7 @@ made per word.  Two different words share a hash with odds of about 2^-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -60,6 +61,14 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system: Python workers stay alive between
+    stages, and what they keep is missing elsewhere in the executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def chunks(batch: pa.RecordBatch, column: str,
            max_bytes: int = CHUNK_BYTES, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with at most ``max_bytes`` of text and ``max_rows`` rows
@@ -72,6 +81,7 @@ def chunks(batch: pa.RecordBatch, column: str,
         stop = max(at + 1, min(at + max_rows, int(np.searchsorted(ends, before + max_bytes, "right"))))
         yield batch.slice(at, stop - at)
         at = stop
+    _return_memory()
 
 
 class Words:
@@ -98,7 +108,7 @@ class Words:
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
-        power, inverse = _powers(1 << max(int(n), CHUNK_BYTES).bit_length())
+        power, inverse = _powers(1 << (max(n, CHUNK_BYTES) - 1).bit_length())
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_VALUES[lower][self.data] * power[:n], out=sums[1:])
         self.hashes = mix64((sums[self.ends] - sums[self.starts]) * inverse[self.starts]
