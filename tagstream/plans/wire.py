@@ -176,7 +176,11 @@ def replay_enrichment(session_decoded: DataFrame, product_decoded: DataFrame,
     lookups = en.lookup_rows(as_session_log(resolved_sessions(session_decoded)), dedupe=False)
     changes = cl.change_records(as_product_log(resolved_products(product_decoded)),
                                 dedupe=False)
-    return encode_enriched(en.enrich_asof(lookups, changes), fields)
+    # The join reads both inputs twice; written once, no value is decoded again.
+    spark = session_decoded.sparkSession
+    lookups = written(spark, lookups, "replay-lookups")
+    versions = written(spark, en.effective_versions(changes), "replay-versions")
+    return encode_enriched(en.enrich_asof(lookups, None, versions=versions), fields)
 
 
 def run_replay(spark: SparkSession, table_dir: str) -> tuple[DataFrame, dict[str, dict[str, int]]]:
