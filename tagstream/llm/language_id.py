@@ -22,7 +22,8 @@ from tagstream.llm.words import chunks
 DIMENSIONS = 1024
 #: Letters beyond a-z share this many classes less 27; class 0 is no letter.
 CLASSES = 64
-#: Labelled texts to learn from at most; which, a hash of the id decides.
+#: About so many texts are learned from per language at most; languages with
+#: fewer are learned from all.  Which texts, a hash of id and text decides.
 TRAINING_ROWS = 50_000
 #: Texts are encoded together up to so many bytes and rows.
 TOGETHER = (96 << 10, 128)
@@ -89,15 +90,16 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           lang_column: str = "lang", rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """The vector of each language in ``labelled``, from about ``rows`` texts at
-    most.  Rows without a language are left out; without any there is no vector.
+    """The vector of each language in ``labelled``, from about ``rows`` of
+    its texts at most, so a rare language is learned however large the others
+    are.  Rows without a language are left out; without any there is no vector.
     One vector per language comes to the driver, whatever the number of texts.
     """
     known = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.col(lang_column).alias("lang")).where("lang is not null")
-    share = min(1.0, rows / max(1, known.count()))
-    coin = F.shiftrightunsigned(F.xxhash64(F.lit("learn"), "id"), 11) / F.lit(float(1 << 53))
-    partial = known.where(coin < share).select("lang", "text").mapInArrow(
+    shares = known.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))
+    coin = F.shiftrightunsigned(F.xxhash64(F.lit("learn"), "id", "text"), 11) / F.lit(float(1 << 53))
+    partial = known.join(F.broadcast(shares), "lang").where(coin < F.col("share")).select("lang", "text").mapInArrow(
         _sums, "lang string, vector array<double>")
     sums = (partial.select("lang", F.posexplode("vector").alias("place", "value"))
             .groupBy("lang", "place").agg(F.sum("value").alias("value"))

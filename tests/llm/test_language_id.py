@@ -14,6 +14,16 @@ def test_held_out_accuracy(spark, sf_mid):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_languages_are_learned_beside_large_ones(spark):
+    rows = [(i, f"the river runs past hill number {i}", "en") for i in range(3000)]
+    rows += [(5000 + i, "ο ποταμός περνά δίπλα από τον λόφο", "el") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages = learn(docs, rows=30)
+    assert sorted(languages) == ["el", "en"]
+    found = identify(docs.where("lang = 'el'"), languages).collect()
+    assert all(r.lang_pred == "el" and r.score > 0.9 for r in found)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, "the quick brown fox", "en", 1), (2, "der schnelle braune Fuchs", "de", 1), (3, None, "en", 1),
