@@ -1,13 +1,16 @@
 """Passages that documents share, found through compact windows.
 
-A document is the sequence of its word shingles.  Under a hash function the
-smallest shingle of a passage stands for it, and neighbouring passages mostly
-have the same one: the Cartesian tree over the hashes says how far each
+A document is the sequence of its word shingles.  Two alike passages differ in
+so few shingles that they have a run of some length in common (``common_run``).
+The smallest shingle by hash of such a run stands for it, and neighbouring runs
+mostly have the same one: the Cartesian tree over the hashes says how far each
 shingle is the smallest, so one row, a compact window, covers them all.
-Documents with equal smallest shingles under enough functions, over the same
-passages, may share one there.  Each such document is then compared, shingle
-by shingle, with the first document that has them; of a passage in a thousand
-documents that makes a thousand comparisons, not a million.
+
+Documents with one smallest shingle are laid side by side there and compared
+with one of them, then those that share more than it showed with another, until
+nothing shared is left open.  A passage in a thousand documents mostly makes a
+thousand comparisons, not a million.  Documents found alike are then compared
+as a whole.
 """
 
 from __future__ import annotations
@@ -19,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.llm.personal_data import _filter
 from tagstream.llm.small_tables import broadcast_if_small
 from tagstream.llm.words import Words, chunks, mix64
 from tagstream.plans.common import written
 
-#: Hash functions, and how many must agree on a passage.
-FUNCTIONS, AGREEING = 3, 2
+#: Documents with one smallest shingle that are compared in one piece.
+BLOCK = 4096
+#: Rows that are compared together.
+TOGETHER = 8192
 #: Documents whose ids may be broadcast (8 bytes each).
 BROADCAST_DOCUMENTS = 1_000_000
 
@@ -57,22 +63,206 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, function: int,
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def _windows(width: int, length: int):
+def _needed(length: int, threshold: float) -> int:
+    """Shingles of ``length`` that two passages of this similarity share."""
+    return int(np.ceil(2 * threshold / (1 + threshold) * length - 1e-9))
+
+
+def common_run(length: int, width: int, threshold: float) -> int:
+    """Neighbouring shingles that alike passages have in common at least.
+
+    A changed word between two common runs takes ``width - 1`` shingles or
+    more, so the shingles that may differ allow only few breaks."""
+    needed = _needed(length, threshold)
+    breaks = (length - needed) // max(1, width - 1)
+    return -(-needed // (breaks + 1))
+
+
+def _signatures(width: int, length: int, run_length: int, around: int, wanted: np.ndarray | None = None):
+    """(signature, id) of every compact window; with a filter ``wanted``, of those
+    that pass it, and the shingles up to ``around`` places away as 16-bit hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
                 shingles, bounds = Words(part.column("text")).shingles(width)
-                ids = part.column("id").to_numpy()
-                for function in range(FUNCTIONS):
-                    at, first, last = compact_windows(shingles, bounds, function, length)
-                    text = np.searchsorted(bounds, at, "right") - 1
-                    signature = mix64(shingles[at] * np.uint64(FUNCTIONS) + np.uint64(function))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(signature.view(np.int64)), pa.array(ids[text]),
-                         pa.array(np.full(len(at), function, np.int32)),
-                         pa.array((first - bounds[text]).astype(np.int32)),
-                         pa.array((last - bounds[text]).astype(np.int32))],
-                        ["signature", "id", "function", "first", "last"])
+                at = compact_windows(shingles, bounds, 0, run_length)[0]
+                text = np.searchsorted(bounds, at, "right") - 1
+                keep = np.diff(bounds)[text] >= length
+                signature = shingles[at].view(np.int64)
+                if wanted is not None:
+                    keep &= wanted[signature & (len(wanted) - 1)]
+                at, text, signature = at[keep], text[keep], signature[keep]
+                columns = [pa.array(signature), pa.array(part.column("id").to_numpy()[text])]
+                if wanted is None:
+                    yield pa.RecordBatch.from_arrays(columns, ["signature", "id"])
+                    continue
+                short = np.maximum(shingles >> np.uint64(48), np.uint64(1)).astype(np.uint16)
+                for k in range(0, len(at), TOGETHER):
+                    rows = slice(k, k + TOGETHER)
+                    places = at[rows, None] + np.arange(-around, around + 1)
+                    inside = (places >= bounds[text[rows], None]) & (places < bounds[text[rows] + 1, None])
+                    near = np.where(inside, short[places.clip(0, len(short) - 1)], np.uint16(0))
+                    size = near.shape[1] * 2
+                    binary = pa.Array.from_buffers(pa.binary(size), len(near), [None, pa.py_buffer(near.tobytes())])
+                    yield pa.RecordBatch.from_arrays([c[k:k + TOGETHER] for c in columns] + [binary.cast(pa.binary())],
+                                                     ["signature", "id", "near"])
+    return run
+
+
+def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, length: int, needed: int,
+             run_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ids that show all that the rows of each group share.
+
+    ``near`` has the shingles around each row's smallest one, which is in the
+    middle; 0 is outside of the text.  What is open are the runs of
+    ``run_length`` around the middle that other rows of the group have too.  In
+    every round one row of each group is compared with all others; that closes
+    its runs, and theirs within the passages that they share with it.
+    """
+    slack = length - needed
+    order = np.argsort(ids, kind="stable")
+    order = order[_held_twice(group[order], ids[order], near[order], run_length)[0].any(1)]
+    order = order[_dense(group[order], near[order], length, needed)]
+    group, ids, near = group[order], ids[order], near[order]
+    open_, _, share = _held_twice(group, ids, near, run_length)
+    found, begins = [], np.arange(run_length)
+    # Equal passages need no rounds: each row is told the first that has it.
+    equal, others, _ = _held_twice(group, ids, near, length)
+    for k in sorted(range(length), key=lambda k: abs(2 * k - length)):
+        inside = (begins <= k) & (begins + length - run_length >= k)
+        told = equal[:, k] & (open_ & inside).any(1)
+        found.append((ids[told], ids[others[told, k]]))
+        open_[told] &= ~inside
+    prefer = ids
+    while len(group):
+        # The row to compare with: first the smallest id, then what shares most.
+        order = np.lexsort((prefer, ~open_.any(1), group))
+        group, ids, near, open_, share = group[order], ids[order], near[order], open_[order], share[order]
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(group))))
+        first = starts[number]
+        linked, covered = _alike(near, near[first], length, needed, slack, run_length)
+        other = ids != ids[first]
+        linked, covered = linked & other, covered & other[:, None]
+        # Pairs that close a run of the row, that are too close to call, or that
+        # are the only ones to show a run of the first row.
+        told = linked & ((covered & open_).any(1) | ~covered.any(1))
+        shown = np.zeros((len(starts), run_length), bool)
+        np.logical_or.at(shown, number[told], covered[told])
+        for k in range(run_length):
+            rows = np.flatnonzero(covered[:, k] & open_[first, k] & ~shown[number, k])
+            rows = rows[np.unique(number[rows], return_index=True)[1]]
+            told[rows] = True
+            shown[number[rows]] |= covered[rows]
+        found.append((ids[told], ids[first[told]]))
+        open_ &= ~covered
+        open_[starts] = False
+        still = np.logical_or.reduceat(open_.any(1), starts)[number]
+        group, ids, near, open_, share = group[still], ids[still], near[still], open_[still], share[still]
+        prefer = -share
+    a, b = (np.concatenate(x) for x in zip(*found)) if found else (ids[:0], ids[:0])
+    return np.maximum(a, b), np.minimum(a, b)
+
+
+def _held_twice(group: np.ndarray, ids: np.ndarray, near: np.ndarray,
+                size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which runs of ``size`` shingles over the middle another id of the group
+    has too, by how far before the middle they begin; a row with that id; and
+    how many rows have the runs of each row.  Rows are sorted by id."""
+    places = np.arange(near.shape[1], dtype=np.uint64) << np.uint64(16)
+    sums = np.zeros((len(near), near.shape[1] + 1), np.uint64)
+    np.cumsum(mix64(near + places + np.uint64(1)), 1, out=sums[:, 1:])
+    outside = np.zeros(sums.shape, np.int16)
+    np.cumsum(near == 0, 1, out=outside[:, 1:])
+    held, others = np.zeros((len(near), size), bool), np.zeros((len(near), size), np.int32)
+    share, salt = np.zeros(len(near), np.int64), mix64(group.astype(np.uint64))
+    for k in range(size):
+        a = near.shape[1] // 2 - k
+        _, first, kind, counts = np.unique(mix64(sums[:, a + size] - sums[:, a] + salt), return_index=True,
+                                           return_inverse=True, return_counts=True)
+        last = np.zeros(len(first), np.int64)
+        np.maximum.at(last, kind, np.arange(len(kind)))
+        others[:, k] = np.where(ids[first[kind]] != ids, first[kind], last[kind])
+        held[:, k] = (ids[others[:, k]] != ids) & (outside[:, a + size] == outside[:, a])
+        share += np.where(held[:, k], counts[kind], 0)
+    return held, others, share
+
+
+def _dense(group: np.ndarray, near: np.ndarray, length: int, needed: int) -> np.ndarray:
+    """Rows with a passage over the middle of whose shingles enough are, at about
+    the same place, in other rows of the group; others have no partner."""
+    slack, size = length - needed, 2 * length - 1
+    salt = mix64(group.astype(np.uint64))[:, None]
+    slots = (mix64(near + salt) >> np.uint64(46)).astype(np.int32)
+    once, twice = (np.zeros((near.shape[1], 1 << 18), bool) for _ in range(2))
+    for c in range(near.shape[1]):
+        counts = np.bincount(slots[:, c], minlength=1 << 18)
+        once[c], twice[c] = counts > 0, counts > 1
+    sums = np.zeros((len(near), size + 1), np.int16)
+    for c in range(size):
+        at, here = c + slack, slots[:, c + slack]
+        shared = twice[at][here]
+        for shift in range(1, slack + 1):
+            shared |= once[at - shift][here] | once[at + shift][here]
+        sums[:, c + 1] = sums[:, c] + (shared & (near[:, at] > 0))
+    return (sums[:, length:] - sums[:, :-length] >= needed).any(1)
+
+
+def _alike(a: np.ndarray, b: np.ndarray, length: int, needed: int, slack: int,
+           run_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether rows share a passage over their middle, and which runs lie in it."""
+    size = 2 * length - 1
+    a = a[:, slack:slack + size]
+    match, sure = np.zeros(a.shape, bool), np.zeros(a.shape, bool)
+    for shift in range(2 * slack + 1):
+        equal = (a == b[:, shift:shift + size]) & (a > 0)
+        match |= equal
+        # One short hash may be equal by chance, two neighbours are not.
+        both = equal[:, 1:] & equal[:, :-1]
+        sure[:, 1:] |= both
+        sure[:, :-1] |= both
+        if shift == slack:
+            straight = equal
+
+    def sums(x, n):
+        total = np.zeros((len(x), size + 1), np.int16)
+        np.cumsum(x, 1, out=total[:, 1:])
+        return total[:, n:] - total[:, :-n]
+
+    linked = (sums(match, length) >= needed).any(1)
+    passages = sums(sure, length) >= needed
+    low, high = passages.argmax(1), 2 * length - 1 - passages[:, ::-1].argmax(1)
+    begins = length - 1 - np.arange(run_length)
+    covered = ((sums(straight, run_length)[:, begins] == run_length) & passages.any(1)[:, None]
+               & (begins >= low[:, None]) & (begins + run_length <= high[:, None]))
+    return linked, covered
+
+
+def _pairs(length: int, needed: int, run_length: int):
+    """(id, of) from rows sorted so that those to compare adjoin."""
+    def found(rows: pa.Table) -> pa.RecordBatch:
+        marks = np.stack([rows.column(c).to_numpy() for c in ("signature", "x", "y")])
+        group = np.cumsum(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(0)))
+        near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint16).reshape(rows.num_rows, -1)
+        pairs = partners(group, rows.column("id").to_numpy(), near, length, needed, run_length)
+        pairs = np.unique(np.stack(pairs), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["id", "of"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size < TOGETHER:
+                continue
+            rows = pa.Table.from_batches(held)
+            marks = np.stack([rows.column(c).to_numpy() for c in ("signature", "x", "y")])
+            last = int(np.argmax((marks == marks[:, -1:]).all(0)))
+            if last:
+                yield found(rows.slice(0, last))
+            held, size = rows.slice(last).to_batches(), size - last
+        if size:
+            yield found(pa.Table.from_batches(held))
     return run
 
 
@@ -100,7 +290,7 @@ def shared_passages(a: np.ndarray, b: np.ndarray, length: int, threshold: float)
     counts = high - low
     i = np.repeat(np.arange(len(a)), counts)
     j = order[np.arange(len(i)) + np.repeat(low - np.cumsum(counts) + counts, counts)]
-    needed = int(np.ceil(2 * threshold / (1 + threshold) * length - 1e-9))
+    needed = _needed(length, threshold)
     slack = length - needed
     shift = j - i
     by_shift = np.argsort(shift, kind="stable")
@@ -140,8 +330,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, words: int = 50, thr
     """(id, start, end, first_id): the passages of ``words`` words or more that a
     document shares with another, as ranges of its words, end exclusive.
 
-    ``first_id`` is the document with the smallest id that the passage was
-    compared with; it has rows for its own copies too.  Overlapping ranges with
+    ``first_id`` is a document with a smaller id that has the passage too, or
+    the document itself where it is the first of others; a passage of which
+    several documents hold different parts may have rows for several.  Overlapping ranges with
     the same first document are one.  Passages are alike when the shingles of
     ``width`` words of their parts of that length have Jaccard similarity
     ``threshold``.  Repeats within one document do not count.  Texts that are
@@ -151,25 +342,25 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, words: int = 50, thr
     length = words - width + 1
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
         "id is not null")
-    windows = source.mapInArrow(_windows(width, length),
-                                "signature long, id long, function int, first int, last int")
-    windows = written(spark, windows, "compact-windows")
-    shared = (windows.groupBy("signature").agg(F.min("id").alias("of"), F.max("id").alias("other"))
-              .where("of <> other").select("signature", "of"))
-    near = windows.join(shared, "signature").where("id <> of")
-    # Passages that enough functions agree on: sorted by their first start, does
-    # a window begin before one of another function has ended?
-    ends = F.array(*[F.lit(-1)] * FUNCTIONS)
-
-    def step(state, w):
-        own = F.transform(state["ends"], lambda e, k: F.when(k == w["function"], F.greatest(e, w["last"])).otherwise(e))
-        agree = F.size(F.filter(own, lambda e: e >= w["first"]))
-        return F.struct(own.alias("ends"), F.greatest(state["agree"], agree).alias("agree"))
-
-    agree = F.aggregate(F.array_sort(F.collect_list(F.struct("first", "last", "function"))),
-                        F.struct(ends.alias("ends"), F.lit(0).alias("agree")), step, lambda s: s["agree"])
-    pairs = written(spark, near.groupBy("id", "of").agg(agree.alias("agree"))
-                    .where(F.col("agree") >= AGREEING).select("id", "of"), "passage-pairs")
+    needed, run_length = _needed(length, threshold), common_run(length, width, threshold)
+    around = 2 * length - 1 - needed
+    shared = written(spark, source.mapInArrow(_signatures(width, length, run_length, around), "signature long, id long")
+                     .groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
+                     .where("a <> b").select("signature", "n"), "passage-signatures")
+    filter_ = _filter(shared.select(F.col("signature").alias("pattern")))
+    near = source.mapInArrow(_signatures(width, length, run_length, around, filter_),
+                             "signature long, id long, near binary")
+    # A shingle of very many documents is work for many tasks: each two blocks meet.
+    large = written(spark, shared.where(F.col("n") > BLOCK)
+                    .select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "large-signatures")
+    blocks = F.coalesce("blocks", F.lit(1))
+    near = (near.join(broadcast_if_small(large, BROADCAST_DOCUMENTS), "signature", "left")
+            .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+                    "id", "near"))
+    pairs = written(spark, near.repartition("signature", "x", "y").sortWithinPartitions("signature", "x", "y")
+                    .mapInArrow(_pairs(length, needed, run_length), "id long, of long").distinct(), "passage-pairs")
 
     wanted = written(spark, pairs.select(F.explode(F.array("id", "of")).alias("id")).distinct(), "passage-documents")
     texts = source.join(broadcast_if_small(wanted, BROADCAST_DOCUMENTS), "id", "left_semi")

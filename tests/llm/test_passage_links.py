@@ -49,6 +49,30 @@ def test_planted_passages_are_found_and_others_are_not(spark):
         assert r.first_id <= r.id
 
 
+def test_copies_that_are_alike_only_through_one_document_are_found(spark):
+    rng = random.Random(3)
+    prose = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(n)]
+    texts = []
+    for _ in range(12):
+        passage = prose(50)
+        copies = [passage] + [passage[:i] + ["changed"] + passage[i + 1:] for i in rng.sample(range(50), 20)]
+        rng.shuffle(copies)
+        texts += [" ".join(prose(30) + c + prose(30)) for c in copies]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id for r in repeated_passages(spark, docs).collect()} == set(range(len(texts)))
+
+
+def test_a_first_document_with_only_a_part_hides_nothing(spark):
+    rng = random.Random(4)
+    prose = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(n)]
+    passage = prose(70)
+    texts = [prose(40) + passage[:30] + prose(40), prose(40) + passage[:55] + prose(40),
+             prose(40) + passage + prose(40), prose(40) + passage + prose(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {(r.id, r.start, r.end) for r in repeated_passages(spark, docs).collect()}
+    assert {(1, 40, 95), (2, 40, 110), (3, 40, 110)} <= got and all(i for i, _, _ in got)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(spark, docs).collect() == []
