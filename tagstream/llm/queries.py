@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import (embedding_links, language_id, ngram_join, passage_links, personal_data,
-                           secret_scan, sentencepiece_codec, source_mixing, top_k_search, warc_archive)
+from tagstream.llm import (embedding_links, fill_in_middle, language_id, ngram_join, passage_links,
+                           personal_data, secret_scan, sentencepiece_codec, source_mixing,
+                           top_k_search, warc_archive)
 from tagstream.session import new_work_dir, ship_package
 from tagstream.sources.tables import table_path
 
@@ -119,3 +120,14 @@ def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     found = passage_links.repeated_passages(spark, _table(spark, table_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("start").alias("start_word"),
                         F.col("end").alias("end_word"), F.col("first_id").alias("first_doc_id"))
+
+
+def gap_filling_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document cut for gap filling, with digests of the result and of the
+    text that it gives back."""
+    docs = _table(spark, table_dir, "documents")
+    cut = fill_in_middle.fill_in_middle(docs, keep=["doc_id"])
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("document.doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"),
+                      F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(back, 256).alias("restored_sha256"))
