@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm import (embedding_links, fill_in_middle, language_id, ngram_join, passage_links,
-                           personal_data, secret_scan, sentencepiece_codec, source_mixing,
-                           top_k_search, warc_archive)
+                           personal_data, secret_scan, sentencepiece_codec, sequence_packing,
+                           source_mixing, top_k_search, warc_archive)
 from tagstream.session import new_work_dir, ship_package
 from tagstream.sources.tables import table_path
 
@@ -28,6 +28,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def word_tokenizer() -> str:
+    """The lower-case word tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _joined(spans: Column) -> Column:
     """kind:start:end of each span, joined by commas; empty for null."""
     one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
@@ -131,3 +136,10 @@ def gap_filling_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     return cut.select("document.doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"),
                       F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's tokens packed into training sequences of 4,096."""
+    pieces = sequence_packing.pack(spark, _table(spark, table_dir, "documents"), word_tokenizer())
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         F.col("document_tokens").alias("doc_tokens"), "sequence_id", "offset")
