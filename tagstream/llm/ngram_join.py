@@ -11,7 +11,8 @@ and joins on it:
 3. each signature's nodes are compared with the one that shares most (a group
    of copies around one original falls together here, without its pairs);
 4. only nodes that share a signature and are still in different groups are
-   compared with each other, each pair once, if their shared shingles allow it.
+   compared with each other, each pair once, if their shared shingles allow it;
+   a signature of many such nodes is spread over tasks in blocks.
 
 All comparisons are exact.  Every step keeps every pair that could be similar,
 so the groups are those of all links.
@@ -28,9 +29,9 @@ from pyspark.sql import functions as F
 
 from tagstream.llm.partition_signatures import signatures
 from tagstream.llm.words import Words, chunks, mix64
+from tagstream.llm.work_tables import WorkTables
 from tagstream.operators.components import connected_components
-from tagstream.plans.common import written
-from tagstream.session import new_work_dir
+from tagstream.operators.pairs import pairs_within_groups
 
 #: Nodes whose ids may be broadcast (8 bytes each); more are joined by shuffling.
 BROADCAST_NODES = 1_000_000
@@ -97,13 +98,13 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.drop("held").join(held, "signature")
 
 
-def _maybe_shared(rows: DataFrame, name: str) -> DataFrame:
+def _maybe_shared(rows: DataFrame, work: WorkTables) -> DataFrame:
     """``rows`` without most of those whose signature only one row holds."""
     place = F.shiftright("signature", 64 - FILTER_BITS).bitwiseAND((1 << FILTER_BITS) - 1)
     word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
     shared = rows.groupBy("signature").agg(F.count("*").alias("held")).where("held > 1")
-    words = written(rows.sparkSession, shared.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit"))
-                    .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")), name)
+    words = work.write(shared.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit"))
+                       .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")), "filter")
     return (rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(words), "word")
             .where(F.bit_get("bits", F.col("bit")) == 1).drop("word", "bit", "bits"))
 
@@ -128,6 +129,26 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .select("a", "b"))
 
 
+def _open_pairs(apart: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of nodes of different components with a signature in common,
+    which share enough shingles with others to be similar.
+
+    A signature of very many nodes is cut into blocks, so that no task compares
+    more than two blocks."""
+    shown = apart.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("signature")), 1, SHOWN).alias("shown"))
+    members = apart.join(weights, "node").join(shown, "node").select(
+        "signature", F.struct("node", "component", "common", "size", "shown").alias("member"))
+    a, b = F.col("a"), F.col("b")
+    most = F.least(a["common"], b["common"], a["size"], b["size"])
+    # Each pair is looked at under one of the signatures that both show.
+    both_show = F.array_intersect(a["shown"], b["shown"])
+    return pairs_within_groups(members, "signature", "member").where(
+        (a["component"] != b["component"])
+        & (most >= threshold * (a["size"] + b["size"] - most) - 1e-6)
+        & ((F.size(both_show) == 0) | (F.array_min(both_show) == F.col("signature")))
+    ).select(a["node"].alias("a"), b["node"].alias("b")).distinct()
+
+
 def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, threshold: float = 0.8,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, size, group) for every document: the number of its distinct shingles
@@ -142,78 +163,57 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, threshol
     documents of their own; a row without an id is linked with equal documents
     only and names no group.  Other columns are not read.
     """
-    work = new_work_dir(spark, "similar-documents")
+    work = WorkTables(spark, "similar-documents")
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    source.mapInArrow(_with_signatures(width, threshold),
-                      "id long, node long, size long, signatures array<long>, slots array<int>"
-                      ).write.parquet(f"{work}/nodes")
-    nodes = spark.read.parquet(f"{work}/nodes")
+    signed = work.write(source.mapInArrow(
+        _with_signatures(width, threshold),
+        "id long, node long, size long, signatures array<long>, slots array<int>"), "signatures")
+    nodes = work.write(signed.select("id", "node", "size"), "nodes")
 
-    rows = nodes.select("node", F.explode(F.arrays_zip("signatures", "slots")).alias("s")).select(
+    rows = signed.select("node", F.explode(F.arrays_zip("signatures", "slots")).alias("s")).select(
         "node", F.col("s.signatures").alias("signature"), F.col("s.slots").alias("slot"))
-    held = _shared(_maybe_shared(rows, "shared-signatures")).select("node", "signature", "slot").distinct()
-    held.write.parquet(f"{work}/held")
-    held = spark.read.parquet(f"{work}/held")
-    _enough(_shared(_enough(_shared(held)))).write.parquet(f"{work}/close")
-    close = spark.read.parquet(f"{work}/close")
+    held = work.write(_shared(_maybe_shared(rows, work)).select("node", "signature", "slot").distinct(), "held")
+    work.drop("signatures", "filter")  # by far the largest table
+    close = work.write(_enough(_shared(_enough(_shared(held)))), "close")
+    work.drop("held")
 
     members = nodes.select("id", "node").join(close.select("node").distinct(), "node", "left_semi")
-    chosen = members.groupBy("node").agg(F.min("id").alias("id")).where("id is not null")
-    chosen.write.parquet(f"{work}/chosen")
-    chosen = spark.read.parquet(f"{work}/chosen")
+    chosen = work.write(members.groupBy("node").agg(F.min("id").alias("id")).where("id is not null"), "chosen")
     if chosen.count() <= BROADCAST_NODES:
         chosen = F.broadcast(chosen)
     texts = source.join(chosen.select("id"), "id").select("text")
-    texts.mapInArrow(_with_features(width), "node long, features array<long>"
-                     ).dropDuplicates(["node"]).write.parquet(f"{work}/sets")
-    sets = spark.read.parquet(f"{work}/sets")
+    sets = work.write(texts.mapInArrow(_with_features(width), "node long, features array<long>")
+                      .dropDuplicates(["node"]), "sets")
 
     one = sets.select("node", F.explode("features").alias("feature"))
     common = one.groupBy("feature").agg(F.count("*").alias("n")).where("n > 1").select("feature")
-    weights = (one.join(common, "feature").groupBy("node").agg(F.count("*").alias("common"))
-               .join(sets.select("node", F.size("features").alias("size")), "node")
-               .where(F.col("common") >= threshold * F.col("size") - 1e-6))
-    weights.write.parquet(f"{work}/weights")
-    weights = spark.read.parquet(f"{work}/weights")
+    weights = work.write(
+        one.join(common, "feature").groupBy("node").agg(F.count("*").alias("common"))
+        .join(sets.select("node", F.size("features").alias("size")), "node")
+        .where(F.col("common") >= threshold * F.col("size") - 1e-6), "weights")
 
-    rows = _shared(close.select("node", "signature").distinct().join(weights, "node"))
+    rows = work.write(_shared(close.select("node", "signature").distinct().join(
+        weights.select("node"), "node")), "rows")
     # The node that shares most stands for its signature.
-    share = rows.groupBy("node").agg(
-        F.sum("held").alias("share"),
-        F.slice(F.array_sort(F.collect_list("signature")), 1, SHOWN).alias("shown"))
-    rows = rows.drop("held").join(share, "node")
-    rows.write.parquet(f"{work}/rows")
-    rows = spark.read.parquet(f"{work}/rows")
-    middle = rows.groupBy("signature").agg(
+    share = rows.groupBy("node").agg(F.sum("held").alias("share"))
+    middle = rows.join(share, "node").groupBy("signature").agg(
         F.max(F.struct("share", "node")).getField("node").alias("a"))
     near = (rows.select("signature", F.col("node").alias("b")).join(middle, "signature")
             .where("a <> b").select("a", "b").distinct())
-    links = _compared(near, sets, threshold)
-    links.write.parquet(f"{work}/links-0")
-    links = spark.read.parquet(f"{work}/links-0")
+    links = work.write(_compared(near, sets, threshold), "links-near")
     groups = connected_components(spark, links, "similar-near")
 
-    apart = (rows.join(groups, "node", "left")
+    apart = (rows.select("signature", "node").join(groups, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     open_ = (apart.groupBy("signature")
              .agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("signature"))
-    apart = apart.join(open_, "signature", "left_semi").select(
-        "signature", "node", "component", "common", "size", "shown")
-    other = apart.select("signature", *[F.col(c).alias(f"other_{c}") for c in apart.columns[1:]])
-    most = F.least("common", "other_common", "size", "other_size")
-    both_show = F.array_intersect("shown", "other_shown")
-    pairs = apart.join(other, "signature").where(
-        (F.col("component") < F.col("other_component"))
-        & (most >= threshold * (F.col("size") + F.col("other_size") - most) - 1e-6)
-        & ((F.size(both_show) == 0) | (F.array_min(both_show) == F.col("signature")))
-    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    _compared(pairs, sets, threshold).write.parquet(f"{work}/links-1")
-    links = links.unionByName(spark.read.parquet(f"{work}/links-1"))
+    apart = work.write(apart.join(open_, "signature", "left_semi"), "open")
+    pairs = _open_pairs(apart, weights, threshold)
+    links = links.unionByName(work.write(_compared(pairs, sets, threshold), "links-open"))
     groups = connected_components(spark, links, "similar-all")
 
-    every = (nodes.select("id", "node", "size").join(groups, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
+    every = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = every.where("size > 0").groupBy("component").agg(F.min("id").alias("name"))
     return (every.join(names, "component", "left")
             .select("id", "size", F.when(F.col("size") > 0, F.col("name"))
