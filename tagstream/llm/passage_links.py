@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.personal_data import _filter
-from tagstream.llm.small_tables import broadcast_if_small
+from tagstream.llm.small_tables import broadcast_if_small, hash_filter
 from tagstream.llm.words import Words, chunks, mix64
 from tagstream.plans.common import written
 
@@ -31,6 +30,8 @@ from tagstream.plans.common import written
 BLOCK = 4096
 #: Rows that are compared together.
 TOGETHER = 8192
+#: Rows that one task compares.
+ROWS_PER_TASK = 20_000
 #: Documents whose ids may be broadcast (8 bytes each).
 BROADCAST_DOCUMENTS = 1_000_000
 
@@ -78,54 +79,97 @@ def common_run(length: int, width: int, threshold: float) -> int:
     return -(-needed // (breaks + 1))
 
 
+def _windows(part: pa.RecordBatch, width: int, length: int, run_length: int):
+    """The texts' shingles and bounds; of each compact window its smallest shingle,
+    the place of that and its text.  Texts without a passage have none."""
+    shingles, bounds = Words(part.column("text")).shingles(width)
+    at = compact_windows(shingles, bounds, 0, run_length)[0]
+    text = np.searchsorted(bounds, at, "right") - 1
+    keep = np.diff(bounds)[text] >= length
+    return shingles, bounds, shingles[at][keep], at[keep], text[keep]
+
+
+def _near(shingles: np.ndarray, bounds: np.ndarray, at: np.ndarray, text: np.ndarray, around: int) -> np.ndarray:
+    """The shingles up to ``around`` places away as 16-bit hashes, 0 outside of the text."""
+    places = at[:, None] + np.arange(-around, around + 1)
+    inside = (places >= bounds[text, None]) & (places < bounds[text + 1, None])
+    short = np.maximum(shingles[places.clip(0, max(len(shingles) - 1, 0))] >> np.uint64(48), np.uint64(1))
+    return np.where(inside, short, np.uint64(0)).astype(np.uint16)
+
+
+def _contexts(signature: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """One hash of a shingle and all around it."""
+    places = mix64(np.arange(1, near.shape[1] + 1, dtype=np.uint64))
+    return mix64((mix64(near + places) * places).sum(1, dtype=np.uint64) + mix64(signature))
+
+
 def _signatures(width: int, length: int, run_length: int, around: int, wanted: np.ndarray | None = None):
     """(signature, id) of every compact window; with a filter ``wanted``, of those
-    that pass it, and the shingles up to ``around`` places away as 16-bit hashes."""
+    that pass it, and their ``context``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                shingles, bounds = Words(part.column("text")).shingles(width)
-                at = compact_windows(shingles, bounds, 0, run_length)[0]
-                text = np.searchsorted(bounds, at, "right") - 1
-                keep = np.diff(bounds)[text] >= length
-                signature = shingles[at].view(np.int64)
+                shingles, bounds, signature, at, text = _windows(part, width, length, run_length)
+                if wanted is not None:
+                    keep = wanted[signature & np.uint64(len(wanted) - 1)]
+                    signature, at, text = signature[keep], at[keep], text[keep]
+                columns = [pa.array(signature.view(np.int64)), pa.array(part.column("id").to_numpy()[text])]
                 if wanted is not None:
-                    keep &= wanted[signature & (len(wanted) - 1)]
-                at, text, signature = at[keep], text[keep], signature[keep]
-                columns = [pa.array(signature), pa.array(part.column("id").to_numpy()[text])]
-                if wanted is None:
-                    yield pa.RecordBatch.from_arrays(columns, ["signature", "id"])
-                    continue
-                short = np.maximum(shingles >> np.uint64(48), np.uint64(1)).astype(np.uint16)
+                    found = [_contexts(signature[k:k + TOGETHER], _near(
+                        shingles, bounds, at[k:k + TOGETHER], text[k:k + TOGETHER], around))
+                        for k in range(0, len(at), TOGETHER)]
+                    columns.append(pa.array(np.concatenate(found or [signature]).view(np.int64)))
+                yield pa.RecordBatch.from_arrays(columns, ["signature", "id", "context"][:len(columns)])
+    return run
+
+
+def _surroundings(width: int, length: int, run_length: int, around: int):
+    """(signature, blocks, copied, id, near) of the windows whose contexts a text is asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                shingles, bounds, signature, at, text = _windows(part, width, length, run_length)
+                lists = part.column("asked")
+                asked = lists.flatten()
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                own = lambda context, text: mix64(context.astype(np.uint64) + mix64(text.astype(np.uint64)))
+                keys = own(asked.field("context").to_numpy().view(np.uint64), owner)
+                order = np.argsort(keys)
                 for k in range(0, len(at), TOGETHER):
                     rows = slice(k, k + TOGETHER)
-                    places = at[rows, None] + np.arange(-around, around + 1)
-                    inside = (places >= bounds[text[rows], None]) & (places < bounds[text[rows] + 1, None])
-                    near = np.where(inside, short[places.clip(0, len(short) - 1)], np.uint16(0))
-                    size = near.shape[1] * 2
-                    binary = pa.Array.from_buffers(pa.binary(size), len(near), [None, pa.py_buffer(near.tobytes())])
-                    yield pa.RecordBatch.from_arrays([c[k:k + TOGETHER] for c in columns] + [binary.cast(pa.binary())],
-                                                     ["signature", "id", "near"])
+                    near = _near(shingles, bounds, at[rows], text[rows], around)
+                    key = own(_contexts(signature[rows], near), text[rows])
+                    place = order[np.searchsorted(keys[order], key).clip(0, len(order) - 1)]
+                    held = keys[place] == key
+                    near, place = near[held], pa.array(place[held])
+                    binary = pa.Array.from_buffers(pa.binary(near.shape[1] * 2), len(near),
+                                                   [None, pa.py_buffer(near.tobytes())])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(signature[rows][held].view(np.int64)), asked.field("blocks").take(place),
+                         asked.field("copied").take(place), pa.array(part.column("id").to_numpy()[text[rows][held]]),
+                         binary.cast(pa.binary())], ["signature", "blocks", "copied", "id", "near"])
     return run
 
 
-def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, length: int, needed: int,
-             run_length: int) -> tuple[np.ndarray, np.ndarray]:
+def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, copied: np.ndarray, length: int,
+             needed: int, run_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of ids that show all that the rows of each group share.
 
     ``near`` has the shingles around each row's smallest one, which is in the
-    middle; 0 is outside of the text.  What is open are the runs of
-    ``run_length`` around the middle that other rows of the group have too.  In
-    every round one row of each group is compared with all others; that closes
-    its runs, and theirs within the passages that they share with it.
+    middle; 0 is outside of the text.  ``copied`` rows stand for equal ones that
+    show all they hold.  What is open of the rest are the runs of ``run_length``
+    around the middle that other rows of the group have too.  In every round one
+    row of each group is compared with all others; that closes its runs, and
+    theirs within the passages that they share with it.
     """
     slack = length - needed
     order = np.argsort(ids, kind="stable")
     order = order[_held_twice(group[order], ids[order], near[order], run_length)[0].any(1)]
-    order = order[_dense(group[order], near[order], length, needed)]
-    group, ids, near = group[order], ids[order], near[order]
-    open_, _, share = _held_twice(group, ids, near, run_length)
+    order = order[_dense(group[order], ids[order], near[order], length, needed)]
+    group, ids, near, copied = group[order], ids[order], near[order], copied[order]
     found, begins = [], np.arange(run_length)
+    open_, _, share = _held_twice(group, ids, near, run_length)
+    open_ &= ~copied[:, None]
     # Equal passages need no rounds: each row is told the first that has it.
     equal, others, _ = _held_twice(group, ids, near, length)
     for k in sorted(range(length), key=lambda k: abs(2 * k - length)):
@@ -133,10 +177,12 @@ def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, length: int,
         told = equal[:, k] & (open_ & inside).any(1)
         found.append((ids[told], ids[others[told, k]]))
         open_[told] &= ~inside
-    prefer = ids
-    while len(group):
-        # The row to compare with: first the smallest id, then what shares most.
-        order = np.lexsort((prefer, ~open_.any(1), group))
+    # What shares most is compared with first, as an original among edited copies
+    # does; then those that it leaves open.
+    any_row = True
+    while open_.any():
+        order = np.lexsort((-share, ~open_.any(1) & (not any_row), group))
+        any_row = False
         group, ids, near, open_, share = group[order], ids[order], near[order], open_[order], share[order]
         starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(group))))
@@ -159,7 +205,6 @@ def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, length: int,
         open_[starts] = False
         still = np.logical_or.reduceat(open_.any(1), starts)[number]
         group, ids, near, open_, share = group[still], ids[still], near[still], open_[still], share[still]
-        prefer = -share
     a, b = (np.concatenate(x) for x in zip(*found)) if found else (ids[:0], ids[:0])
     return np.maximum(a, b), np.minimum(a, b)
 
@@ -188,24 +233,29 @@ def _held_twice(group: np.ndarray, ids: np.ndarray, near: np.ndarray,
     return held, others, share
 
 
-def _dense(group: np.ndarray, near: np.ndarray, length: int, needed: int) -> np.ndarray:
-    """Rows with a passage over the middle of whose shingles enough are, at about
-    the same place, in other rows of the group; others have no partner."""
+def _dense(group: np.ndarray, ids: np.ndarray, near: np.ndarray, length: int, needed: int) -> np.ndarray:
+    """Rows with a passage over the middle of whose shingles enough are near the
+    middle of other rows of the group as well; others have no partner.
+
+    Two neighbours are looked up together, as one short hash may be equal by
+    chance; a shingle at either end of a passage may be missed for that."""
+    pairs = near[:, :-1].astype(np.uint64) << np.uint64(16) | near[:, 1:]
+    keys = mix64(pairs + (group.astype(np.uint64) << np.uint64(32))[:, None]).ravel()
+    order = np.argsort(keys, kind="stable")
+    row, sorted_ = ids[order // pairs.shape[1]], keys[order]
+    shared = np.zeros(len(keys), bool)
+    if len(keys):
+        starts = np.flatnonzero(np.append(True, sorted_[1:] != sorted_[:-1]))
+        several = np.minimum.reduceat(row, starts) != np.maximum.reduceat(row, starts)
+        shared[order] = np.repeat(several, np.diff(np.append(starts, len(order))))
+    shared = shared.reshape(pairs.shape) & (near[:, :-1] > 0) & (near[:, 1:] > 0)
+    both = np.zeros(near.shape, bool)
+    both[:, 1:] = shared
+    both[:, :-1] |= shared
     slack, size = length - needed, 2 * length - 1
-    salt = mix64(group.astype(np.uint64))[:, None]
-    slots = (mix64(near + salt) >> np.uint64(46)).astype(np.int32)
-    once, twice = (np.zeros((near.shape[1], 1 << 18), bool) for _ in range(2))
-    for c in range(near.shape[1]):
-        counts = np.bincount(slots[:, c], minlength=1 << 18)
-        once[c], twice[c] = counts > 0, counts > 1
     sums = np.zeros((len(near), size + 1), np.int16)
-    for c in range(size):
-        at, here = c + slack, slots[:, c + slack]
-        shared = twice[at][here]
-        for shift in range(1, slack + 1):
-            shared |= once[at - shift][here] | once[at + shift][here]
-        sums[:, c + 1] = sums[:, c] + (shared & (near[:, at] > 0))
-    return (sums[:, length:] - sums[:, :-length] >= needed).any(1)
+    np.cumsum(both[:, slack:slack + size], 1, out=sums[:, 1:])
+    return (sums[:, length:] - sums[:, :-length] >= needed - 2).any(1)
 
 
 def _alike(a: np.ndarray, b: np.ndarray, length: int, needed: int, slack: int,
@@ -244,7 +294,8 @@ def _pairs(length: int, needed: int, run_length: int):
         marks = np.stack([rows.column(c).to_numpy() for c in ("signature", "x", "y")])
         group = np.cumsum(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(0)))
         near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint16).reshape(rows.num_rows, -1)
-        pairs = partners(group, rows.column("id").to_numpy(), near, length, needed, run_length)
+        copied = rows.column("copied").to_numpy()
+        pairs = partners(group, rows.column("id").to_numpy(), near, copied, length, needed, run_length)
         pairs = np.unique(np.stack(pairs), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["id", "of"])
 
@@ -347,20 +398,33 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, words: int = 50, thr
     shared = written(spark, source.mapInArrow(_signatures(width, length, run_length, around), "signature long, id long")
                      .groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
                      .where("a <> b").select("signature", "n"), "passage-signatures")
-    filter_ = _filter(shared.select(F.col("signature").alias("pattern")))
-    near = source.mapInArrow(_signatures(width, length, run_length, around, filter_),
-                             "signature long, id long, near binary")
-    # A shingle of very many documents is work for many tasks: each two blocks meet.
-    large = written(spark, shared.where(F.col("n") > BLOCK)
-                    .select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "large-signatures")
-    blocks = F.coalesce("blocks", F.lit(1))
-    near = (near.join(broadcast_if_small(large, BROADCAST_DOCUMENTS), "signature", "left")
-            .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = written(spark, source.mapInArrow(
+        _signatures(width, length, run_length, around, hash_filter(shared, "signature")),
+        "signature long, id long, context long"), "passage-windows")
+    contexts = written(spark, rows.groupBy("signature", "context").agg(F.min("id").alias("first"), F.max("id").alias("last")),
+                       "passage-contexts")
+    # Equal contexts: each document is compared with the first of them.
+    copies = (rows.join(contexts.where("first <> last"), ["signature", "context"]).where("id <> first")
+              .select("id", F.col("first").alias("of")).distinct())
+    # Different ones of a shingle: the first document of each speaks for it.
+    several = contexts.groupBy("signature").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b"))
+    several = written(spark, several.where("a <> b").select("signature", "n"), "passage-groups")
+    # A shingle of very many is work for many tasks: each two blocks meet.
+    asked = contexts.join(several, "signature").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct(
+        "context", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), (F.col("first") != F.col("last")).alias("copied")
+    )).alias("asked"))
+    near = source.join(asked, "id").mapInArrow(
+        _surroundings(width, length, run_length, around),
+        "signature long, blocks int, copied boolean, id long, near binary")
+    near = (near.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-                    "id", "near"))
-    pairs = written(spark, near.repartition("signature", "x", "y").sortWithinPartitions("signature", "x", "y")
-                    .mapInArrow(_pairs(length, needed, run_length), "id long, of long").distinct(), "passage-pairs")
+                    "copied", "id", "near"))
+    # Comparing takes more time than bytes, so tasks are cut by rows.
+    tasks = 1 + int(several.agg(F.sum("n")).first()[0] or 0) // ROWS_PER_TASK
+    linked = near.repartition(tasks, "signature", "x", "y").sortWithinPartitions("signature", "x", "y").mapInArrow(
+        _pairs(length, needed, run_length), "id long, of long")
+    pairs = written(spark, linked.unionByName(copies).distinct(), "passage-pairs")
 
     wanted = written(spark, pairs.select(F.explode(F.array("id", "of")).alias("id")).distinct(), "passage-documents")
     texts = source.join(broadcast_if_small(wanted, BROADCAST_DOCUMENTS), "id", "left_semi")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagstream.llm.small_tables import hash_filter
 from tagstream.llm.words import Words, chunks
 from tagstream.plans.common import written
 
@@ -28,7 +29,6 @@ KINDS = ("email", "ip", "card", "phone")
 SUPPORT, CONFIDENCE = 5, 0.8
 ROUNDS = 3
 #: Bits of the filter that spares most words of the corpus a shuffle: 2 MB.
-FILTER_BITS = 24
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _WORD = re.compile(r"[A-Za-z0-9-]+")
@@ -146,19 +146,6 @@ def _count_patterns(wanted: np.ndarray):
     return run
 
 
-def _filter(patterns: DataFrame) -> np.ndarray:
-    """A table of fixed size that says which hashes may be among ``patterns``."""
-    slot = F.col("pattern").bitwiseAND((1 << FILTER_BITS) - 1)
-    parts = (patterns.select(F.bitmap_bucket_number(slot + 1).alias("part"), F.bitmap_bit_position(slot + 1).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    out = np.zeros(1 << FILTER_BITS, bool)
-    for row in parts:
-        bits = np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little")
-        at = (row.part - 1) * len(bits)
-        out[at:at + len(bits)] |= bits[:len(out) - at].astype(bool)
-    return out
-
-
 def _confident_patterns(spark: SparkSession, texts: DataFrame, places: DataFrame) -> DataFrame:
     """(pattern, sought, confidence) of the patterns that lead up to identifiers
     of the kind ``sought``."""
@@ -166,7 +153,7 @@ def _confident_patterns(spark: SparkSession, texts: DataFrame, places: DataFrame
     likely = written(spark, seeds.groupBy("pattern", "kind").agg(F.count_distinct("form").alias("forms"))
                      .where(F.col("forms") >= SUPPORT).select("pattern", F.col("kind").alias("sought")),
                      "identifier-patterns")
-    wanted = _filter(likely)
+    wanted = hash_filter(likely, "pattern")
     if not wanted.any():
         return likely.select("pattern", "sought", F.lit(0.0).alias("confidence"))
     totals = (texts.mapInArrow(_count_patterns(wanted), "pattern long, n long")
