@@ -30,6 +30,8 @@ from tagstream.plans.common import written
 BLOCK = 4096
 #: Rows that are compared together.
 TOGETHER = 8192
+#: Holders of rare shingles that are read together.
+PAIRS_TOGETHER = 1 << 20
 #: Rows that one task compares.
 ROWS_PER_TASK = 20_000
 #: Documents whose ids may be broadcast (8 bytes each).
@@ -90,11 +92,11 @@ def _windows(part: pa.RecordBatch, width: int, length: int, run_length: int):
 
 
 def _near(shingles: np.ndarray, bounds: np.ndarray, at: np.ndarray, text: np.ndarray, around: int) -> np.ndarray:
-    """The shingles up to ``around`` places away as 16-bit hashes, 0 outside of the text."""
+    """The shingles up to ``around`` places away as 32-bit hashes, 0 outside of the text."""
     places = at[:, None] + np.arange(-around, around + 1)
     inside = (places >= bounds[text, None]) & (places < bounds[text + 1, None])
-    short = np.maximum(shingles[places.clip(0, max(len(shingles) - 1, 0))] >> np.uint64(48), np.uint64(1))
-    return np.where(inside, short, np.uint64(0)).astype(np.uint16)
+    short = np.maximum(shingles[places.clip(0, max(len(shingles) - 1, 0))] >> np.uint64(32), np.uint64(1))
+    return np.where(inside, short, np.uint64(0)).astype(np.uint32)
 
 
 def _contexts(signature: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -142,7 +144,7 @@ def _surroundings(width: int, length: int, run_length: int, around: int):
                     place = order[np.searchsorted(keys[order], key).clip(0, len(order) - 1)]
                     held = keys[place] == key
                     near, place = near[held], pa.array(place[held])
-                    binary = pa.Array.from_buffers(pa.binary(near.shape[1] * 2), len(near),
+                    binary = pa.Array.from_buffers(pa.binary(near.shape[1] * 4), len(near),
                                                    [None, pa.py_buffer(near.tobytes())])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(signature[rows][held].view(np.int64)), asked.field("blocks").take(place),
@@ -171,50 +173,80 @@ def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, copied: np.nd
     open_, _, share = _held_twice(group, ids, near, run_length)
     open_ &= ~copied[:, None]
     # Equal passages need no rounds: each row is told the first that has it.
-    equal, others, _ = _held_twice(group, ids, near, length)
-    for k in sorted(range(length), key=lambda k: abs(2 * k - length)):
-        inside = (begins <= k) & (begins + length - run_length >= k)
+    equal, others, _ = _held_twice(group, ids, near, needed)
+    for k in sorted(range(needed), key=lambda k: abs(2 * k - needed)):
+        inside = (begins <= k) & (begins + needed - run_length >= k)
         told = equal[:, k] & (open_ & inside).any(1)
         found.append((ids[told], ids[others[told, k]]))
         open_[told] &= ~inside
-    # What shares most is compared with first, as an original among edited copies
-    # does; then those that it leaves open.
-    any_row = True
-    while open_.any():
-        order = np.lexsort((-share, ~open_.any(1) & (not any_row), group))
-        any_row = False
-        group, ids, near, open_, share = group[order], ids[order], near[order], open_[order], share[order]
-        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(group))))
-        first = starts[number]
-        linked, covered = _alike(near, near[first], length, needed, slack, run_length)
-        other = ids != ids[first]
-        linked, covered = linked & other, covered & other[:, None]
-        # Pairs that close a run of the row, that are too close to call, or that
-        # are the only ones to show a run of the first row.
-        told = linked & ((covered & open_).any(1) | ~covered.any(1))
-        shown = np.zeros((len(starts), run_length), bool)
-        np.logical_or.at(shown, number[told], covered[told])
-        for k in range(run_length):
-            rows = np.flatnonzero(covered[:, k] & open_[first, k] & ~shown[number, k])
-            rows = rows[np.unique(number[rows], return_index=True)[1]]
-            told[rows] = True
-            shown[number[rows]] |= covered[rows]
-        found.append((ids[told], ids[first[told]]))
-        open_ &= ~covered
-        open_[starts] = False
-        still = np.logical_or.reduceat(open_.any(1), starts)[number]
-        group, ids, near, open_, share = group[still], ids[still], near[still], open_[still], share[still]
-    a, b = (np.concatenate(x) for x in zip(*found)) if found else (ids[:0], ids[:0])
+    if not open_.any():
+        return _ordered(found)
+    # What shares most is compared with all, as an original among edited copies.
+    order = np.lexsort((-share, group))
+    starts = order[np.flatnonzero(np.append(True, group[order][1:] != group[order][:-1]))]
+    centre = np.zeros(int(group.max()) + 1, np.int64)
+    centre[group[starts]] = starts
+    first = centre[group]
+    linked, covered = _alike(near, near[first], length, needed, slack, run_length)
+    told = linked & (ids != ids[first]) & ((covered & open_).any(1) | ~covered.any(1) | open_[first].any(1))
+    found.append((ids[told], ids[first[told]]))
+    open_ &= ~(covered & told[:, None])
+    # The rest: whatever is alike has one of a row's rarest shingles.
+    for row, other in _rare_partners(group, near, np.flatnonzero(open_.any(1)), length, needed):
+        linked = _alike(near[row], near[other], length, needed, slack, run_length)[0] & (ids[row] != ids[other])
+        found.append((ids[row[linked]], ids[other[linked]]))
+    return _ordered(found)
+
+
+def _ordered(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
     return np.maximum(a, b), np.minimum(a, b)
 
 
+def _rare_partners(group: np.ndarray, near: np.ndarray, rows: np.ndarray, length: int,
+                   needed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of ``rows`` and others of their group that may share a passage over
+    the middle, some at a time.
+
+    A passage may lack ``length - needed`` of its shingles, so of one more than
+    that, the rarest ones, a partner has at least one."""
+    slack, size = length - needed, 2 * length - 1
+    keys = mix64(near + (group.astype(np.uint64) << np.uint64(32))[:, None]).ravel()
+    order = np.argsort(keys, kind="stable")
+    holder, new = order // near.shape[1], np.append(True, keys[order][1:] != keys[order][:-1])
+    kind = np.zeros(len(keys), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    kind = kind.reshape(near.shape)
+    # A row that repeats a shingle holds it once.
+    once = new | np.append(True, holder[1:] != holder[:-1])
+    holder, starts = holder[once], np.flatnonzero(new[once])
+    counts = np.diff(np.append(starts, len(holder)))
+    for k in range(0, len(rows), 256):
+        some = rows[k:k + 256]
+        inner, inside = kind[some, slack:slack + size], near[some, slack:slack + size] > 0
+        held = np.where(inside, counts[inner], 0)
+        passages = np.lib.stride_tricks.sliding_window_view(held, length, axis=1)
+        possible = ((passages > 1).sum(2) >= needed) & (passages > 0).all(2)
+        rarest = np.argpartition(passages, slack, axis=2)[:, :, :slack + 1] + np.arange(length)[None, :, None]
+        row = np.broadcast_to(np.arange(len(some))[:, None, None], rarest.shape)[possible].ravel()
+        place = np.unique(row * size + rarest[possible].ravel())
+        row, what = place // size, inner.ravel()[place]
+        row, what = row[counts[what] > 1], what[counts[what] > 1]
+        # Read the holders of these shingles, a bounded number at once.
+        for part in np.split(np.arange(len(row)), np.flatnonzero(np.diff(np.cumsum(counts[what]) // PAIRS_TOGETHER)) + 1):
+            n = counts[what[part]]
+            at = np.repeat(starts[what[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            pairs = np.unique(np.repeat(row[part], n) * len(near) + holder[at])
+            for j in range(0, len(pairs), TOGETHER):
+                yield some[pairs[j:j + TOGETHER] // len(near)], pairs[j:j + TOGETHER] % len(near)
+
+
 def _held_twice(group: np.ndarray, ids: np.ndarray, near: np.ndarray,
                 size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which runs of ``size`` shingles over the middle another id of the group
     has too, by how far before the middle they begin; a row with that id; and
     how many rows have the runs of each row.  Rows are sorted by id."""
-    places = np.arange(near.shape[1], dtype=np.uint64) << np.uint64(16)
+    places = np.arange(near.shape[1], dtype=np.uint64) << np.uint64(32)
     sums = np.zeros((len(near), near.shape[1] + 1), np.uint64)
     np.cumsum(mix64(near + places + np.uint64(1)), 1, out=sums[:, 1:])
     outside = np.zeros(sums.shape, np.int16)
@@ -235,27 +267,25 @@ def _held_twice(group: np.ndarray, ids: np.ndarray, near: np.ndarray,
 
 def _dense(group: np.ndarray, ids: np.ndarray, near: np.ndarray, length: int, needed: int) -> np.ndarray:
     """Rows with a passage over the middle of whose shingles enough are near the
-    middle of other rows of the group as well; others have no partner.
+    middle of other rows of the group as well; others have no partner."""
+    shared = (near > 0) & _with_others(mix64(near + (group.astype(np.uint64) << np.uint64(32))[:, None]), ids)
+    slack, size = length - needed, 2 * length - 1
+    sums = np.zeros((len(near), size + 1), np.int16)
+    np.cumsum(shared[:, slack:slack + size], 1, out=sums[:, 1:])
+    return (sums[:, length:] - sums[:, :-length] >= needed).any(1)
 
-    Two neighbours are looked up together, as one short hash may be equal by
-    chance; a shingle at either end of a passage may be missed for that."""
-    pairs = near[:, :-1].astype(np.uint64) << np.uint64(16) | near[:, 1:]
-    keys = mix64(pairs + (group.astype(np.uint64) << np.uint64(32))[:, None]).ravel()
-    order = np.argsort(keys, kind="stable")
-    row, sorted_ = ids[order // pairs.shape[1]], keys[order]
-    shared = np.zeros(len(keys), bool)
-    if len(keys):
+
+def _with_others(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which keys another id has as well; a row of keys for each id."""
+    flat = keys.ravel()
+    order = np.argsort(flat)
+    row, sorted_ = ids[order // keys.shape[1]], flat[order]
+    shared = np.zeros(len(flat), bool)
+    if len(flat):
         starts = np.flatnonzero(np.append(True, sorted_[1:] != sorted_[:-1]))
         several = np.minimum.reduceat(row, starts) != np.maximum.reduceat(row, starts)
         shared[order] = np.repeat(several, np.diff(np.append(starts, len(order))))
-    shared = shared.reshape(pairs.shape) & (near[:, :-1] > 0) & (near[:, 1:] > 0)
-    both = np.zeros(near.shape, bool)
-    both[:, 1:] = shared
-    both[:, :-1] |= shared
-    slack, size = length - needed, 2 * length - 1
-    sums = np.zeros((len(near), size + 1), np.int16)
-    np.cumsum(both[:, slack:slack + size], 1, out=sums[:, 1:])
-    return (sums[:, length:] - sums[:, :-length] >= needed - 2).any(1)
+    return shared.reshape(keys.shape)
 
 
 def _alike(a: np.ndarray, b: np.ndarray, length: int, needed: int, slack: int,
@@ -293,7 +323,7 @@ def _pairs(length: int, needed: int, run_length: int):
     def found(rows: pa.Table) -> pa.RecordBatch:
         marks = np.stack([rows.column(c).to_numpy() for c in ("signature", "x", "y")])
         group = np.cumsum(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(0)))
-        near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint16).reshape(rows.num_rows, -1)
+        near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint32).reshape(rows.num_rows, -1)
         copied = rows.column("copied").to_numpy()
         pairs = partners(group, rows.column("id").to_numpy(), near, copied, length, needed, run_length)
         pairs = np.unique(np.stack(pairs), axis=1)

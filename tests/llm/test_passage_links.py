@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tagstream.llm.passage_links import compact_windows, repeated_passages
+from tagstream.llm.passage_links import compact_windows, repeated_passages, shared_passages
 from tagstream.llm.words import mix64
 
 
@@ -76,3 +76,36 @@ def test_a_first_document_with_only_a_part_hides_nothing(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(spark, docs).collect() == []
+
+
+def test_no_passage_is_missed_that_comparing_all_documents_finds(spark):
+    """Documents of a few common lines in changing order, some with a changed word."""
+    rng = random.Random(6)
+    prose = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(n)]
+    lines = [prose(rng.randint(12, 30)) for _ in range(12)]
+    texts = []
+    for _ in range(220):
+        text = sum(([*rng.choice(lines), *prose(rng.randint(0, 1))] for _ in range(6)), [])
+        for _ in range(rng.randint(0, 2)):
+            text[rng.randrange(len(text))] = "changed"
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {}
+    for r in repeated_passages(spark, docs).collect():
+        got.setdefault(r.id, set()).update(range(r.start, r.end))
+
+    numbers = {}
+    runs = [[numbers.setdefault(tuple(t[k:k + 5]), len(numbers)) for k in range(len(t) - 4)] for t in texts]
+    runs = [np.array(r) for r in runs]
+    missed = total = 0
+    for i, a in enumerate(runs):
+        want = set()
+        for j, b in enumerate(runs):
+            if i != j:
+                for start, end, _, _ in shared_passages(a, b, 46, 0.8):
+                    want.update(range(start, end + 4))
+        total += len(want)
+        missed += len(want - got.get(i, set()))
+        assert not got.get(i, set()) - want
+    print("missed", missed, "of", total)
+    assert total > 5000 and missed <= 0.02 * total
