@@ -188,16 +188,36 @@ def partners(group: np.ndarray, ids: np.ndarray, near: np.ndarray, copied: np.nd
     centre[group[starts]] = starts
     first = centre[group]
     linked, covered = _alike(near, near[first], length, needed, slack, run_length)
-    told = linked & (ids != ids[first]) & ((covered & open_).any(1) | ~covered.any(1) | open_[first].any(1))
+    linked &= ids != ids[first]
+    covered &= linked[:, None]
+    told = linked & ((covered & open_).any(1) | ~covered.any(1)) | _showing(first, covered, open_.copy())
     found.append((ids[told], ids[first[told]]))
-    open_ &= ~(covered & told[:, None])
+    open_ &= ~covered
+    open_[starts] &= ~np.logical_or.reduceat(covered[np.argsort(group, kind="stable")], np.flatnonzero(
+        np.append(True, np.diff(np.sort(group)) > 0)))
     # The rest: whatever is alike has one of a row's rarest shingles.
     for row, other in _rare_partners(group, near, np.flatnonzero(open_.any(1)), length, needed):
-        linked = _alike(near[row], near[other], length, needed, slack, run_length)[0] & (ids[row] != ids[other])
-        found.append((ids[row[linked]], ids[other[linked]]))
+        linked, covered = _alike(near[row], near[other], length, needed, slack, run_length)
+        linked &= ids[row] != ids[other]
+        told = _showing(row, covered & linked[:, None], open_)
+        unsure = np.flatnonzero(linked & ~covered.any(1))
+        told[unsure[np.unique(row[unsure], return_index=True)[1]]] = True
+        found.append((ids[row[told]], ids[other[told]]))
     return _ordered(found)
 
 
+def _showing(row: np.ndarray, covered: np.ndarray, open_: np.ndarray) -> np.ndarray:
+    """Few pairs that show all of the ``open_`` runs of each ``row`` that any pair
+    does.  These runs are closed in ``open_``."""
+    told = np.zeros(len(row), bool)
+    for k in range(open_.shape[1]):
+        at = np.flatnonzero(covered[:, k] & open_[row, k])
+        at = at[np.unique(row[at], return_index=True)[1]]
+        told[at] = True
+        open_[row[at]] &= ~covered[at]
+    return told
+
+
 def _ordered(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
     return np.maximum(a, b), np.minimum(a, b)
