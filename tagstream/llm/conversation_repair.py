@@ -167,7 +167,7 @@ def repair(spark: SparkSession, rows: DataFrame, id_column: str = "conv_id", tur
                          *[F.coalesce(F.col(c), F.lit("")).alias(n)
                            for c, n in ((role_column, "role"), (text_column, "text"))])
     order = ["id", "turn", "role", "text", "copy"]
-    field = lambda text: T._parse_datatype_string(text).fields
+    field = lambda text: T.StructType.fromDDL(text).fields
     schema = lambda text: T.StructType([T.StructField("id", kind), *field(text)])
     faults = written(spark, _with_faults(source), "conversation-faults")
     # The start of a text is enough to spread a turn with very many messages.

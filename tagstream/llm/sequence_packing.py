@@ -166,7 +166,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str, capacity: in
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     fields = "start long, length long, tokens binary, document_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(run, T.StructType([T.StructField("id", kind), *T._parse_datatype_string(fields).fields]))
+    return rows.mapInArrow(run, T.StructType([T.StructField("id", kind), *T.StructType.fromDDL(fields).fields]))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
