@@ -1,9 +1,8 @@
 """Start the enrichment stream: ``python -m tagstream --landing DIR --out DIR``.
 
 Reads the wire session log and the wire product changelog (from a landing
-folder, or from Kafka topics with ``--kafka-servers``), keeps one product
-version per key in the checkpointed state store, and writes keyed, framed
-enriched lookups.  Restarting with the same ``--checkpoint`` resumes after the
+folder, or from Kafka topics with ``--kafka-servers``), holds the newest product
+version per key beside the checkpoint, and writes keyed, framed enriched lookups.  Restarting with the same ``--checkpoint`` resumes after the
 last committed batch.
 """
 
@@ -31,41 +30,37 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--output-topic", help="write to this Kafka topic instead of --out")
     ap.add_argument("--trigger", default="available-now",
                     help="'available-now' or a processing interval such as '30 seconds'")
-    ap.add_argument("--max-files", type=int, help="files per log per micro-batch")
-    ap.add_argument("--state-partitions", type=int,
-                    help="partitions of the product state (fixed by the first run); "
-                         "default: one per core")
+    ap.add_argument("--max-files", type=int, default=1000, help="files per log per micro-batch")
+    ap.add_argument("--max-records", type=int, default=50_000_000,
+                    help="records per Kafka topic per micro-batch")
     args = ap.parse_args(argv)
 
     spark = build_session(app_name="tagstream-enrich")
     if args.kafka_servers:
         def topic(name):
             return LogSource(fmt="kafka", options=(("kafka.bootstrap.servers", args.kafka_servers),
-                                                   ("subscribe", name)))
+                                                   ("subscribe", name),
+                                                   ("maxOffsetsPerTrigger", str(args.max_records))))
         sessions, products = topic(args.session_topic), topic(args.product_topic)
     else:
         sessions = landed(args.landing, "session_frames")
         products = landed(args.landing, "product_frames")
-        if args.max_files:
-            sessions = LogSource(sessions.folder, sessions.file_glob, args.max_files)
-            products = LogSource(products.folder, products.file_glob, args.max_files)
-    stream = jobs.wire_enrich_stream(
+        sessions = LogSource(sessions.folder, sessions.file_glob, args.max_files)
+        products = LogSource(products.folder, products.file_glob, args.max_files)
+    if args.output_topic:
+        write = sinks.batches_to_kafka(args.output_topic, {"kafka.bootstrap.servers": args.kafka_servers or ""})
+    else:
+        write = sinks.batches_to_folder(args.out)
+    writer = jobs.wire_enrich_stream(
         spark, sessions, products,
         fr.load_registry(spark, args.landing, SESSION_SUBJECT),
         fr.load_registry(spark, args.landing, PRODUCT_SUBJECT),
-        enriched_fields(spark, args.landing))
-    if args.output_topic:
-        writer = sinks.to_kafka(stream, args.output_topic, args.checkpoint,
-                                {"kafka.bootstrap.servers": args.kafka_servers or ""})
-    else:
-        writer = sinks.append_to_folder(stream, args.out, args.checkpoint)
-    parts = args.state_partitions or sinks.default_state_partitions(spark)
+        enriched_fields(spark, args.landing), args.checkpoint, write)
     with jobs.skipped_records_reported(spark):
         if args.trigger == "available-now":
-            sinks.run_to_completion(writer, spark=spark, state_partitions=parts)
+            sinks.run_to_completion(writer)
         else:
-            sinks.start_query(writer.trigger(processingTime=args.trigger), spark,
-                              parts).awaitTermination()
+            writer.trigger(processingTime=args.trigger).start().awaitTermination()
 
 
 if __name__ == "__main__":

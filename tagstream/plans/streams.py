@@ -48,15 +48,14 @@ def enrich_lookups_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     enriched lookups out."""
     from tagstream.plans.wire import enriched_fields
     out, ck = _folders(spark, "enrich_lookups_stream")
-    stream = jobs.wire_enrich_stream(
+    writer = jobs.wire_enrich_stream(
         spark, landed(table_dir, "session_frames"), landed(table_dir, "product_frames"),
         fr.load_registry(spark, table_dir, SESSION_SUBJECT),
         fr.load_registry(spark, table_dir, PRODUCT_SUBJECT),
-        enriched_fields(spark, table_dir))
+        enriched_fields(spark, table_dir), ck, sinks.batches_to_folder(out))
     with jobs.skipped_records_reported(spark):
-        sinks.run_to_completion(sinks.append_to_folder(stream, out, ck), spark=spark,
-                                state_partitions=sinks.default_state_partitions(spark))
-    return spark.read.parquet(out)
+        sinks.run_to_completion(writer)
+    return spark.read.parquet(out).drop(sinks.BATCH_ID)
 
 
 def streaming_current_products(spark: SparkSession, table_dir: str) -> DataFrame:

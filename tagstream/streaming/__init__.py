@@ -1,9 +1 @@
-"""Structured Streaming jobs, sinks and the stateful enrichment operator."""
-
-from pyspark import cloudpickle
-
-from tagstream.streaming import stateful_enrich
-
-# Tasks receive the per-key state function by value, so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(stateful_enrich)
+"""Structured Streaming jobs, sinks and the enrichment against held versions."""

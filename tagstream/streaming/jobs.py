@@ -37,7 +37,7 @@ from tagstream.schemas import SESSION_SCHEMA_ID
 from tagstream.sources import frames as fr
 from tagstream.sources.tables import LogSource, flat_session_events
 from tagstream.streaming import sinks
-from tagstream.streaming.stateful_enrich import enrich_stateful
+from tagstream.streaming.held_versions import OUTPUT_SCHEMA, enrich_stream
 
 log = logging.getLogger(__name__)
 
@@ -184,18 +184,19 @@ def run_strict_filter(spark: SparkSession, frames: LogSource, schemas: dict[int,
     return sinks.run_to_completion(writer)
 
 
-def decoded_enrich_stream(spark: SparkSession, sessions: LogSource,
-                          changes: LogSource) -> DataFrame:
-    """Stateful enrichment over the decoded session and product logs."""
+def decoded_enrich_stream(spark: SparkSession, sessions: LogSource, changes: LogSource,
+                          out_path: str, checkpoint: str) -> DataStreamWriter:
+    """Enrichment over the decoded session and product logs, written to
+    ``out_path`` batch by batch."""
     lookups = en.lookup_rows(sessions.stream(spark, "session_events"), dedupe=False)
-    return enrich_stateful(lookups, cl.change_records(changes.stream(spark, "product_changes"),
-                                                      dedupe=False))
+    changes = cl.change_records(changes.stream(spark, "product_changes"), dedupe=False)
+    return enrich_stream(spark, lookups, changes, checkpoint, sinks.batches_to_folder(out_path))
 
 
 def wire_enrich_stream(spark: SparkSession, session_frames: LogSource,
                        product_frames: LogSource, session_schemas: dict[int, list],
-                       product_schemas: dict[int, list],
-                       output_fields: list[tuple[str, str]]) -> DataFrame:
+                       product_schemas: dict[int, list], output_fields: list[tuple[str, str]],
+                       checkpoint: str, write_output: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """The flagship: wire session and product logs in, keyed framed enriched
     records out.  Corrupt values are counted per log and skipped (a corrupt
     product value is neither a version nor a tombstone)."""
@@ -207,7 +208,8 @@ def wire_enrich_stream(spark: SparkSession, session_frames: LogSource,
         product_schemas), "product_frames")
     lookups = en.lookup_rows(as_session_log(resolved_sessions(s)), dedupe=False)
     changes = cl.change_records(as_product_log(resolved_products(p)), dedupe=False)
-    return encode_enriched(enrich_stateful(lookups, changes), output_fields)
+    return enrich_stream(spark, lookups, changes, checkpoint,
+                         lambda rows, batch_id: write_output(encode_enriched(rows, output_fields), batch_id))
 
 
 def current_products_stream(spark: SparkSession, changes: LogSource) -> DataFrame:
@@ -252,7 +254,6 @@ def hourly_lookup_counts(spark: SparkSession, sessions: LogSource) -> DataFrame:
 def tag_counts_from_enriched(spark: SparkSession, enriched_path: str) -> DataFrame:
     """Running lookups per tag over an enriched-output folder read as a stream
     (a tag repeated inside one row counts once)."""
-    from tagstream.streaming.stateful_enrich import OUTPUT_SCHEMA
     rows = spark.readStream.schema(OUTPUT_SCHEMA).parquet(enriched_path)
     return (rows.select(F.explode(F.array_distinct("tags")).alias("tag"))
             .groupBy("tag").agg(F.count(F.lit(1)).alias("lookups")))

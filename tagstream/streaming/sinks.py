@@ -11,11 +11,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_ID = "batch_id"
@@ -98,6 +99,32 @@ def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str],
     return _latest(spark, path, keys, order).drop(BATCH_ID)
 
 
+def read_upsert_log_before(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
+                           batch_id: int, schema: T.StructType) -> DataFrame:
+    """The latest row per key as the batches before ``batch_id`` left it; no rows
+    for a log that does not exist yet."""
+    try:
+        return _latest(spark, path, keys, order, before=batch_id).select(*schema.fieldNames())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def batches_to_folder(path: str) -> Callable[[DataFrame, int], None]:
+    """Write each batch to a folder of its own, which a repeated batch replaces."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_ID}={batch_id}")
+    return write
+
+
+def batches_to_kafka(topic: str, options: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """Send each batch's ``key`` and ``value`` to a topic; a repeated batch is sent again."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.select("key", "value").write.format("kafka").options(**options).option("topic", topic).save()
+    return write
+
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

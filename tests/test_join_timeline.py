@@ -3,13 +3,13 @@ on one hand-made timeline (made up for the test)."""
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
 from tagstream.schemas import PRODUCT_CHANGES, SESSION_EVENTS
-from tagstream.streaming.stateful_enrich import KIND_CHANGE, KIND_LOOKUP, apply_key_batch
+from tagstream.streaming.held_versions import (HELD_SCHEMA, KIND_CHANGE, KIND_LOOKUP, batch_versions,
+                                               batch_writer, enrich_batch)
 
 DAY = dt.datetime(2026, 3, 1)
 
@@ -76,29 +76,31 @@ def test_miss_reasons(logs):
         0: "unknown_product", 3: "deleted", 6: "unknown_product", 7: "unknown_product"}
 
 
-def _frame(rows):
-    return pd.DataFrame(rows, columns=["key", "kind", "partition", "offset", "record_ts",
-                                       "ts_us", "tombstone", "tags", "sessionId", "timestamp"])
-
-
-def test_stateful_batches_follow_state():
-    change = lambda off, us, tomb, tags: ("p", KIND_CHANGE, 0, off, pd.Timestamp(us, unit="us"),
-                                          us, tomb, tags, None, None)
-    lookup = lambda off, us: ("p", KIND_LOOKUP, 1, off, pd.Timestamp(us, unit="us"), us, None,
-                              None, "s", "t")
-    out, state = apply_key_batch("p", _frame([lookup(1, 10), change(1, 20, False, ["a"]),
-                                              lookup(2, 20), lookup(2, 20)]), None)
-    assert list(out["offset"]) == [2] and list(out["tags"].iloc[0]) == ["a"]
-    # a late lookup in the next batch sees the held version
-    out, state = apply_key_batch("p", _frame([lookup(3, 5)]), state)
-    assert list(out["offset"]) == [3]
-    # a tombstone clears it; a late-stamped change takes effect at the held time
-    out, state = apply_key_batch("p", _frame([change(2, 30, True, None), lookup(4, 31)]), state)
-    assert out.empty and state[0] is False
-    out, state = apply_key_batch("p", _frame([change(3, 25, False, ["b"]), lookup(5, 30)]), state)
-    assert list(out["offset"]) == [5] and state[2] == 30
-    # a change that was applied before is landed again: the newer version stays
-    out, state = apply_key_batch("p", _frame([change(1, 20, False, ["a"]), lookup(6, 40)]), state)
-    assert list(out["tags"].iloc[0]) == ["b"] and state[3] == 3
-    # a key that is only looked up holds no version
-    assert apply_key_batch("q", _frame([lookup(7, 40)]), None)[1] is None
+def test_batches_follow_held_versions(spark, tmp_path):
+    schema = ("kind int, key string, partition int, offset long, record_ts timestamp, tombstone boolean, "
+              "tags array<string>, sessionId string, timestamp string")
+    change = lambda off, hour, tomb, tags: (KIND_CHANGE, "p", 0, off, at(hour), tomb, tags, None, None)
+    lookup = lambda off, hour, key="p": (KIND_LOOKUP, key, 1, off, at(hour), None, None, "s", "t")
+    seen = {}
+    write = batch_writer(spark, str(tmp_path / "versions"), lambda rows, nr: seen.update(
+        {nr: {r.offset: r.tags for r in rows.collect()}}))
+    batches = [
+        ([lookup(1, 10), change(1, 20, False, ["a"]), lookup(2, 20), lookup(2, 20)], {2: ["a"]}),
+        ([lookup(3, 5)], {3: ["a"]}),  # late: it sees the held version
+        ([change(2, 30, True, None), lookup(4, 31)], {}),
+        ([change(3, 25, False, ["b"]), lookup(5, 29), lookup(6, 30)], {6: ["b"]}),  # stamped late
+        ([change(1, 20, False, ["a"]), lookup(7, 40)], {7: ["b"]}),  # landed again
+        ([lookup(8, 40, "q")], {}),
+    ]
+    for nr, (rows, want) in enumerate(batches):
+        for _ in range(1 + (nr == 3)):  # one batch is run again, as after a crash
+            write(spark.createDataFrame(rows, schema), nr)
+            assert seen[nr] == want, nr
+
+
+def test_a_hot_product_is_spread_over_hours(spark):
+    rows = spark.range(10).selectExpr("1 kind", "'p' key", "0 partition", "id offset", "timestamp_seconds(id) record_ts",
+                                      "false tombstone", "array('a') tags", "'s' sessionId", "'t' timestamp")
+    held = spark.createDataFrame([], HELD_SCHEMA)
+    plan = enrich_batch(rows, batch_versions(rows, held))._jdf.queryExecution().toString()
+    assert "_bucket" in plan and "Python" not in plan and "Pandas" not in plan
