@@ -425,3 +425,25 @@ out AS (SELECT coalesce({cascade_sql("m", "session_id")}, customerId, '') AS ses
         FROM records WHERE lower({strip_sql("eventType")}) = '{CHECKOUT}' GROUP BY ALL)
 SELECT tag, count(*) AS sessions, count(*) FILTER (WHERE checked_out > looked_up) AS converted
 FROM first LEFT JOIN out USING (sessionId) GROUP BY tag"""
+
+
+def product_id_repairs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For product ids that no product record ever had, the live products whose
+    keys are the same but for case and punctuation, with the lookups lost."""
+    plain = lambda c: F.lower(F.regexp_replace(c, "[^A-Za-z0-9]", ""))
+    changes = cl.change_records(product_log(spark, table_dir), dedupe=False)
+    lost = (en.lookup_rows(session_log(spark, table_dir)).join(changes.select("key").distinct(), "key", "left_anti")
+            .groupBy(F.col("key").alias("product_id")).agg(F.count("*").alias("lost_lookups")))
+    live = cl.current_table(changes).select(F.col("key").alias("suggested_key"), plain("key").alias("plain"))
+    return (lost.withColumn("plain", plain("product_id")).where("plain <> ''").join(live, "plain")
+            .select("product_id", "suggested_key", "lost_lookups"))
+
+
+PRODUCT_ID_REPAIRS_SQL = f"""WITH {LOOKUPS_CTE}, {CHANGES_CTE},
+live AS (SELECT key, tombstone FROM changes
+         QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) = 1),
+lost AS (SELECT product_id, count(*) AS lost_lookups FROM lookups
+         WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT key FROM changes) GROUP BY ALL)
+SELECT product_id, key AS suggested_key, lost_lookups FROM lost JOIN live
+  ON NOT tombstone AND regexp_replace(product_id, '[^A-Za-z0-9]', '', 'g') <> ''
+ AND lower(regexp_replace(product_id, '[^A-Za-z0-9]', '', 'g')) = lower(regexp_replace(key, '[^A-Za-z0-9]', '', 'g'))"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions import metadata as md
@@ -391,3 +391,34 @@ ERASE_CUSTOMERS_SQL = """SELECT key, value IS NULL AS value_null, value.customer
 FROM session_events
 WHERE NOT regexp_matches(concat_ws(chr(10), key, value.customerId, value.eventType, value.timestamp,
                                    value.metadata), 'C9990000001|C0000000001')"""
+
+
+PEAK_MICROS = 600_000_000
+
+
+def customer_peak_rates(spark: SparkSession, table_dir: str, span_micros: int = PEAK_MICROS) -> DataFrame:
+    """Per customer, the most records within any ten minutes and when that began.
+
+    Every record also counts for stretches that began in the ten minutes of the
+    clock before its own, so each of these is a window by itself and a crawler is
+    spread over many tasks."""
+    recs = lk.session_records(session_log(spark, table_dir), lk.FLAT_COLUMNS).where(
+        ~F.col("value_null") & F.col("customerId").isNotNull())
+    recs = recs.groupBy("customerId", F.unix_micros("record_ts").alias("at")).agg(F.count("*").alias("records"))
+    own = F.floor(F.col("at") / span_micros)
+    recs = recs.withColumn("own", own).withColumn("slot", F.explode(F.array(own, own - 1)))
+    ahead = Window.partitionBy("customerId", "slot").orderBy("at").rangeBetween(0, span_micros - 1)
+    starts = recs.withColumn("n", F.sum("records").over(ahead)).where("own = slot")
+    return (starts.groupBy("customerId").agg(F.max(F.struct("n", (-F.col("at")).alias("back"))).alias("peak"))
+            .select("customerId", F.col("peak.n").alias("peak_records"),
+                    F.timestamp_micros(-F.col("peak.back")).alias("peak_start")))
+
+
+CUSTOMER_PEAK_RATES_SQL = f"""WITH {SESSION_RECORDS_CTE},
+counted AS (
+  SELECT customerId, record_ts, count(*) OVER (
+           PARTITION BY customerId ORDER BY record_ts
+           RANGE BETWEEN CURRENT ROW AND INTERVAL 599999999 MICROSECONDS FOLLOWING) AS n
+  FROM records WHERE NOT value_null AND customerId IS NOT NULL)
+SELECT customerId, n AS peak_records, record_ts AS peak_start FROM counted
+QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY n DESC, record_ts) = 1"""
