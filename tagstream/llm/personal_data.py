@@ -12,7 +12,9 @@ that follow a pattern of high confidence are added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -91,16 +93,24 @@ def spans_by_form(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
     for m in _NUMBER.finditer(text):
         if len(_NO_DIGIT.sub("", m[0])) >= 7:
             other.append((*m.span(), _NUMBER_LIKE))
-    return found, [s for s in other if not any(a < s[1] and s[0] < b for a, b, _ in found)]
+    starts = [a for a, _, _ in found]
+    ends = list(accumulate((b for _, b, _ in found), max))  # the furthest end so far
+
+    def free(span: tuple[int, int, int]) -> bool:
+        before = bisect_left(starts, span[1])
+        return not before or ends[before - 1] <= span[0]
+    return found, [s for s in other if free(s)]
 
 
 def _patterns(words: Words, text: int, content: str, starts: list[int]) -> list[int | None]:
     """The hash of the two words before each place of a text; none at its start."""
     first, last = words.bounds[text], words.bounds[text + 1]
     base, out = words.text_bounds[text], []
-    ascii_ = content.isascii()
+    places = None  # the byte at which each character starts, if they differ
+    if starts and not content.isascii():
+        places = np.flatnonzero((words.data[base:words.text_bounds[text + 1]] & 0xC0) != 0x80)
     for start in starts:
-        byte = base + (start if ascii_ else len(content[:start].encode("utf-8", "surrogatepass")))
+        byte = base + (start if places is None else int(places[start]))
         at = int(np.searchsorted(words.ends[first:last], byte, "right")) + first
         out.append(_pair(words.hashes[at - 2:at - 1], words.hashes[at - 1:at]).item() if at - 2 >= first else None)
     return out

@@ -3,8 +3,12 @@ by their context.  All addresses and numbers are made up for the test."""
 
 import random
 import re
+import time
 
-from tagstream.llm.personal_data import KINDS, find_personal_data, spans_by_form
+import pyarrow as pa
+
+from tagstream.llm.personal_data import KINDS, _patterns, find_personal_data, spans_by_form
+from tagstream.llm.words import Words
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -57,3 +61,25 @@ def test_context_discovers_unusual_forms(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(spark, docs).collect() == []
+
+
+def test_long_lists_of_identifiers_take_time_in_proportion():
+    # Made-up numbers; the first list has the usual form, the second does not.
+    for line in ("é +49 30 {:07d}, ", "ü {:09d}, "):
+        text = "".join(line.format(i) for i in range(60_000))
+        words = Words(pa.array([text]))
+        begun = time.monotonic()
+        found, other = spans_by_form(text)
+        patterns = _patterns(words, 0, text, [s[0] for s in found + other])
+        assert time.monotonic() - begun < 30
+        assert len(found + other) == len(patterns) == 60_000
+        assert len(set(patterns[2:])) > 50_000
+
+
+def test_looks_like_one_only_where_no_identifier_is():
+    rng = random.Random(2)
+    parts = ["a@b.de", "1.2.3.4", "999.1.1.1", "+49 30 1234567", "12345678", "x@y", " ", "-", "4111 1111 1111 1111"]
+    for _ in range(300):
+        text = "".join(rng.choice(parts) for _ in range(8))
+        found, other = spans_by_form(text)
+        assert not any(a < d and c < b for a, b, _ in found for c, d, _ in other)
