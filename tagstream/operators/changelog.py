@@ -181,3 +181,21 @@ def merge_into_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(changed, tags_or_empty(F.col("_tags"))).otherwise(F.col("tags")).alias("tags"),
         F.when(changed, F.col("_offset")).otherwise(F.col("last_offset")).alias("last_offset"),
         F.when(changed, F.col("_record_ts")).otherwise(F.col("updated_at")).alias("updated_at")))
+
+
+def catalog_changes(catalog: DataFrame, live: DataFrame) -> DataFrame:
+    """What turns the ``live`` products into the ``catalog``: (key, productId, tags,
+    change), one row per key that differs.
+
+    ``change`` is insert, update or delete (null productId and tags).  A catalog
+    row without product id has its key as one; null tags count as none and null
+    elements are left out, on both sides.
+    """
+    tags = F.filter(tags_or_empty(F.col("tags")), lambda t: t.isNotNull())
+    wanted = catalog.select("key", F.struct(F.coalesce("product_id", "key").alias("productId"),
+                                            tags.alias("tags")).alias("_wanted"))
+    present = live.select("key", F.struct("productId", tags.alias("tags")).alias("_present"))
+    change = (F.when(F.col("_present").isNull(), "insert").when(F.col("_wanted").isNull(), "delete")
+              .when(~F.col("_wanted").eqNullSafe(F.col("_present")), "update"))
+    return (wanted.join(present, "key", "full_outer").select("key", "_wanted.*", change.alias("change"))
+            .where("change is not null"))

@@ -30,12 +30,12 @@ ENRICHED_COLUMNS = ["key", "sessionId", "timestamp", "productId", "tags", "parti
 
 
 def lookup_rows(session_log: DataFrame, keep_unkeyed: bool = False,
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Lookups as lean rows: key (extracted product id), sessionId, timestamp
     (client text, null -> ''), partition, offset, record_ts.  One row per log
     position; lookups naming no product are dropped unless ``keep_unkeyed``.
     ``dedupe=False`` skips the position de-duplication for logs that promise
-    no copies (saving a shuffle).
+    no copies (saving a shuffle).  ``extra`` names further fields to keep.
     """
     flat = flat_session_events(session_log).where(is_lookup_flat())
     lean = flat.select(
@@ -43,7 +43,7 @@ def lookup_rows(session_log: DataFrame, keep_unkeyed: bool = False,
         F.coalesce(md.metadata_session_id(F.col("metadata")), F.col("customerId"),
                    F.lit("")).alias("sessionId"),
         F.coalesce(F.col("timestamp"), F.lit("")).alias("timestamp"),
-        "partition", "offset", "record_ts")
+        "partition", "offset", "record_ts", *extra)
     if not keep_unkeyed:
         lean = lean.where(F.col("key").isNotNull())
     return distinct_positions(lean) if dedupe else lean
@@ -107,6 +107,21 @@ def enrich_snapshot(lookups: DataFrame, changes: DataFrame) -> DataFrame:
     return enrich_from_table(lookups, current_table(changes))
 
 
+def recoverable_lookups(lookups: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lookups of products that were unknown at the time and arrived later, with
+    the tags of the product's first version and ``known_from``, its effective time.
+
+    A product is unknown before its first change, so one row per key tells which
+    lookups were lost; no as-of join is needed.
+    """
+    first = F.min_by(F.struct("tags", "effective_ts"), F.when(~F.col("tombstone"), F.col("offset")))
+    arrived = versions.groupBy("key").agg(F.min("effective_ts").alias("_changed"), first.alias("_first"))
+    lost = lookups.join(arrived, "key").where((F.col("record_ts") < F.col("_changed")) & F.col("_first").isNotNull())
+    return lost.select("key", "sessionId", "timestamp", F.col("key").alias("productId"),
+                       tags_or_empty(F.col("_first.tags")).alias("tags"), "partition", "offset", "record_ts",
+                       F.col("_first.effective_ts").alias("known_from"))
+
+
 def miss_reasons(all_lookups: DataFrame, changes: DataFrame | None,
                  bucket_seconds: int | None = None,
                  segment_size: int | None = None,

@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.functions.avro import encode_record
 from tagstream.operators import changelog as cl
 from tagstream.plans.common import product_log, write_table, written
 from tagstream.plans.sql_fragments import CHANGES_CTE
-from tagstream.schemas import TABLE_SCHEMAS
+from tagstream.schemas import PRODUCT_SCHEMA_ID, TABLE_SCHEMAS
 from tagstream.session import new_work_dir
 from tagstream.sources.published import read_published, replace_parts
 from tagstream.sources.tables import read_table
@@ -214,3 +215,20 @@ SELECT key,
        CASE WHEN changed THEN l_off ELSE last_offset END AS last_offset,
        CASE WHEN changed THEN record_ts ELSE updated_at END AS updated_at
 FROM m WHERE NOT changed OR NOT tombstone"""
+
+
+def catalog_records(catalog: DataFrame, live: DataFrame) -> DataFrame:
+    """Keyed wire records (key, value, change) that bring the live products into
+    line with a catalog; a deletion has no value."""
+    changes = cl.catalog_changes(catalog, live)
+    value = F.when(F.col("change") != "delete",
+                   encode_record(PRODUCT_SCHEMA_ID, [("productId", "string"), ("tags", "array<string>")]))
+    return changes.select(F.col("key").cast("binary").alias("key"), value.alias("value"), "change")
+
+
+def publish_catalog_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The catalog published to the product changelog: only the records that
+    differ from the live products, written as a keyed log."""
+    live = cl.current_table(_changes(spark, table_dir, dedupe=False))
+    records = catalog_records(read_table(spark, table_dir, "product_catalog"), live)
+    return written(spark, records, "publish_catalog_changes")

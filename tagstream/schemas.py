@@ -10,9 +10,10 @@ LOOKUP_EVENT_TYPE = "lookup_product"
 PRODUCT_ID_FIELD = "product_id"
 SESSION_ID_FIELD = "session_id"
 
-# Schema ids in the frame header: the current session reader schema and the
-# output record (sessionId, timestamp, productId, tags).
+# Schema ids in the frame header: the current session reader schema, the product
+# record (productId, tags) and the output record (sessionId, timestamp, productId, tags).
 SESSION_SCHEMA_ID = 1
+PRODUCT_SCHEMA_ID = 12
 ENRICHED_SCHEMA_ID = 21
 
 # Registry subjects of the three record kinds.

@@ -16,7 +16,8 @@ a known one.  Keys are decoded JVM-side with malformed UTF-8 replaced by U+FFFD.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -163,15 +164,29 @@ def _decoder(schemas: dict[int, list], fields: list[tuple[str, str]], keep_raw:
     return decode
 
 
+def skips_logged(decode: Callable, name: str) -> Callable:
+    """``decode`` with a warning in the executor's log for every corrupt value."""
+    def logged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log = logging.getLogger(__name__)
+        for batch in decode(batches):
+            bad = batch.filter(pc.is_in(batch.column("status"), pa.array(CORRUPT_REASONS)))
+            for partition, offset, reason in zip(*(bad.column(c).to_pylist() for c in (
+                    "partition", "offset", "status"))):
+                log.warning("skipped %s record at partition %s offset %s: %s", name, partition, offset, reason)
+            yield batch
+    return logged
+
+
 def decode_frames(frames: DataFrame, schemas: dict[int, list], keep_raw: bool = False,
                   fields: list[tuple[str, str]] | None = None,
-                  columnar: bool | None = None) -> DataFrame:
+                  columnar: bool | None = None, log_skips: str | None = None) -> DataFrame:
     """Decode a wire log (key, value bytes, partition, offset, timestamp).
 
     Output: key (UTF-8 text), raw_key, status, schema_id, value_length, the
     union of the writer schemas' fields (null where the writer lacks them),
     partition, offset, record_ts, raw_value when ``keep_raw``, and the record
     headers if the log has them.  Works on batch and streaming DataFrames alike.
+    ``log_skips`` names the log in a warning for each corrupt value.
     """
     fields = fields or union_fields(schemas)
     headers = [f for f in frames.schema if f.name == HEADERS.name]
@@ -183,8 +198,9 @@ def decode_frames(frames: DataFrame, schemas: dict[int, list], keep_raw: bool =
         + ([T.StructField("raw_value", T.BinaryType())] if keep_raw else [])
         + [T.StructField(n, _spark_type(k)) for n, k in fields] + headers)
     carried = tuple(f.name for f in headers)
+    decode = _decoder(schemas, fields, keep_raw, columnar, carried)
     decoded = frames.select("key", "value", "partition", "offset", "timestamp", *carried).mapInArrow(
-        _decoder(schemas, fields, keep_raw, columnar, carried), out_schema)
+        skips_logged(decode, log_skips) if log_skips else decode, out_schema)
     return decoded.select(
         F.make_valid_utf8(F.col("raw_key").cast("string")).alias("key"), "*")
 

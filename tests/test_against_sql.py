@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ["sessions", "products", "enrichment", "graphs", "streams"]
+MODULES = ["sessions", "products", "enrichment", "corrections", "graphs", "streams"]
 
 
 def _cases():
