@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.plans.sql_fragments import LOOKUPS_CTE
+from tagstream.plans.wire import TOPICS
 from tagstream.schemas import PRODUCT_SUBJECT, SESSION_SUBJECT
 from tagstream.session import new_work_dir
 from tagstream.sources import frames as fr
 from tagstream.sources.tables import landed
-from tagstream.streaming import jobs, sinks
+from tagstream.streaming import jobs, sinks, skip_report
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +79,17 @@ def hourly_lookup_counts_stream(spark: SparkSession, table_dir: str) -> DataFram
         "hour", "product_id", F.col("lookups").cast("long"))
 
 
+def skipped_records_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per wire log and partition, its records, those skipped as corrupt and where
+    the last of them stood, kept up to date while both logs are read as streams."""
+    report, ck = _folders(spark, "skipped_records_live")
+    for topic, (table, subject) in TOPICS.items():
+        sinks.run_to_completion(skip_report.report_stream(
+            spark, landed(table_dir, table), table, topic,
+            lambda subject=subject: fr.load_registry(spark, table_dir, subject), report, ck))
+    return skip_report.read_report(spark, report, list(TOPICS))
+
+
 HOURLY_LOOKUP_COUNTS_STREAM_SQL = f"""WITH {LOOKUPS_CTE}
 SELECT date_trunc('hour', record_ts) AS hour, product_id, count(*) AS lookups
 FROM lookups WHERE product_id IS NOT NULL GROUP BY ALL"""

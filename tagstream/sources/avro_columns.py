@@ -119,7 +119,8 @@ def decode_batch(values: pa.Array, schemas: dict[int, list], fields: list[str]):
         for name, _ in writer_fields:
             length, pos, ok = _read_varints(data, pos, end, ok)
             ok &= (length >= 0) & (length <= end - pos)
-            spans.append((name, pos.copy(), length))
+            if name in field_starts:
+                spans.append((name, pos.copy(), length))
             pos = pos + np.where(ok, length, 0)
         status[rows[~ok]] = BAD_BODY
         good = rows[ok]

@@ -188,7 +188,7 @@ def decode_frames(frames: DataFrame, schemas: dict[int, list], keep_raw: bool =
     headers if the log has them.  Works on batch and streaming DataFrames alike.
     ``log_skips`` names the log in a warning for each corrupt value.
     """
-    fields = fields or union_fields(schemas)
+    fields = union_fields(schemas) if fields is None else fields
     headers = [f for f in frames.schema if f.name == HEADERS.name]
     out_schema = T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),

@@ -103,7 +103,7 @@ def lookup_filter_stream(spark: SparkSession, frames: LogSource, schemas: dict[i
     """
     decoded = _corrupt_observed(
         fr.decode_frames(frames.stream(spark, "session_frames"),
-                         schemas), "session_frames")
+                         schemas, log_skips="session"), "session_frames")
     r = resolved_sessions(decoded).where(~F.col("value_null"))
     kept = r.where(is_lookup_flat())
     key = F.col("raw_key") if keep_key else F.lit(None).cast("binary")
@@ -116,12 +116,13 @@ def live_filter_batch_writer(load_schemas: Callable[[], dict[int, list]], out_pa
     """``foreachBatch`` body of the long-running lookup filter.
 
     The registry is read anew for every batch, so values whose schema was
-    registered after the start are decoded; corrupt values are skipped.  Keys
+    registered after the start are decoded; corrupt values are logged and skipped.  Keys
     and record headers go out unchanged.  A batch that is replayed after a
     crash rewrites only its own folder.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        r = resolved_sessions(fr.decode_frames(batch, load_schemas())).where(~F.col("value_null") & is_lookup_flat())
+        r = resolved_sessions(fr.decode_frames(batch, load_schemas(), log_skips="session"))
+        r = r.where(~F.col("value_null") & is_lookup_flat())
         r.select(F.col("raw_key").alias("key"), encode_record(SESSION_SCHEMA_ID, SESSION_READER).alias("value"),
                  "headers", "partition", "offset"
                  ).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
@@ -202,10 +203,10 @@ def wire_enrich_stream(spark: SparkSession, session_frames: LogSource,
     product value is neither a version nor a tombstone)."""
     s = _corrupt_observed(fr.decode_frames(
         session_frames.stream(spark, "session_frames"),
-        session_schemas), "session_frames")
+        session_schemas, log_skips="session"), "session_frames")
     p = _corrupt_observed(fr.decode_frames(
         product_frames.stream(spark, "product_frames"),
-        product_schemas), "product_frames")
+        product_schemas, log_skips="product"), "product_frames")
     lookups = en.lookup_rows(as_session_log(resolved_sessions(s)), dedupe=False)
     changes = cl.change_records(as_product_log(resolved_products(p)), dedupe=False)
     return enrich_stream(spark, lookups, changes, checkpoint,
