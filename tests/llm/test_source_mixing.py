@@ -38,8 +38,8 @@ def test_targets_and_copies(spark):
         assert r.target == pytest.approx(want[r.document.source])
         assert 0 <= r.copies <= 2
         taken[r.document.source] += r["size"] * r.copies
-    for source in set(sizes) - {"Z", "one", "empty"}:
-        assert taken[source] == pytest.approx(want[source], rel=0.1)
+    for source in sizes:  # off by no more than a document
+        assert abs(taken[source] - want[source]) <= max(r["size"] for r in got if r.document.source == source)
     again = repetitions(spark, docs.repartition(7)).collect()
     key = lambda r: (r.document.doc_id or -1, r["size"], r.copies)
     assert sorted(map(key, got)) == sorted(map(key, again))
