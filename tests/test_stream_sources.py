@@ -8,7 +8,8 @@ from tagstream.schemas import TABLE_SCHEMAS
 from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table
 
-STREAMS = [streams.skipped_records_live, streams.enrich_lookups_stream, streams.filter_lookups_keyed]
+STREAMS = [streams.skipped_records_live, streams.enrich_lookups_stream, streams.filter_lookups_keyed,
+           streams.hourly_lookup_counts_stream]
 
 
 @pytest.fixture(scope="module")
