@@ -9,7 +9,7 @@ from tagstream.session import new_work_dir
 from tagstream.sources.tables import read_table
 
 STREAMS = [streams.skipped_records_live, streams.enrich_lookups_stream, streams.filter_lookups_keyed,
-           streams.hourly_lookup_counts_stream, streams.read_session_log]
+           streams.hourly_lookup_counts_stream, streams.read_session_log, streams.streaming_current_products]
 
 
 @pytest.fixture(scope="module")
