@@ -107,5 +107,4 @@ def test_no_passage_is_missed_that_comparing_all_documents_finds(spark):
         total += len(want)
         missed += len(want - got.get(i, set()))
         assert not got.get(i, set()) - want
-    print("missed", missed, "of", total)
-    assert total > 5000 and missed <= 0.02 * total
+    assert total > 5000 and missed == 0
