@@ -1,14 +1,18 @@
 """Packed sequences: every token once, little padding, ids as the library's."""
 
 import os
+import random
+import string
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tagstream.llm.queries import packed_documents, word_tokenizer
 from tagstream.llm.sequence_packing import Packer, Piece, pack, sequences
+from tagstream.llm.word_tokens import WordTokenizer
 
 
 def check_layout(rows, capacity):
@@ -83,3 +87,18 @@ def test_odd_texts(spark):
     assert all(len(r.tokens) == 4 * r.ends[-1] for r in rows)
     assert sum(r.ends[-1] for r in rows) == pieces.selectExpr("sum(length)").first()[0]
     assert pack(spark, docs.limit(0), path).collect() == []
+
+
+def test_a_word_is_encoded_once_whatever_marks_stand_beside_it():
+    with open(word_tokenizer(), encoding="utf-8") as f:
+        tokens = WordTokenizer(f.read())
+    ids, bounds = tokens.encode(pa.array(["salt salt, (salt) salt"]))
+    assert len(tokens.known) == 4 and bounds[-1] == 7
+    # Texts made up for the test: letters, marks, accents and the tokenizer's own tokens side by side.
+    parts = [*string.punctuation, "a", "S", "re", "é", "́", "̸", "…", "7", " ", "<|endoftext|>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=9)) for _ in range(20_000)]
+    ids, bounds = tokens.encode(pa.array(texts))
+    library = Tokenizer.from_file(word_tokenizer())
+    for text, a, b in zip(texts, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
