@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagstream.functions import metadata as md
 from tagstream.operators import changelog as cl
 from tagstream.operators import enrich as en
+from tagstream.operators.alike_sets import most_alike
 from tagstream.operators.components import connected_components
 from tagstream.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from tagstream.plans.common import product_log, session_log, written
@@ -52,74 +53,46 @@ FROM sp a JOIN sp b ON a.session_id = b.session_id AND a.product_id < b.product_
 GROUP BY ALL HAVING count(*) >= 2"""
 
 
-HOT_TAG_PRODUCTS = 2048
+HOT_TAG_SETS = 16_384
 
 
-def similar_products(live: DataFrame, top: int = 5,
-                     hot_threshold: int = HOT_TAG_PRODUCTS) -> DataFrame:
+def similar_products(spark: SparkSession, live: DataFrame, top: int = 5,
+                     hot_threshold: int = HOT_TAG_SETS) -> DataFrame:
     """For each product with tags, the ``top`` other products with the highest
     Jaccard similarity of distinct tag sets (ties by key), from a table of
     ``key, tags``.
 
-    No tag's products are paired wholesale.  Tags carried by at most
-    ``hot_threshold`` products are *rare*: pairs of products sharing one are
-    formed per tag (bounded groups) and scored exactly from their full sets.
-    A pair sharing only *hot* tags has Jaccard c / (a + b - c) with c the
-    shared hot tags, which depends only on the other product's hot-tag
-    signature and set size; within one (signature, size) group all members
-    score the same against a given product, so only the ``top + 1`` smallest
-    keys of each group can ever rank (the +1 covers the product itself).
-    Those few keys are joined to the products sharing a hot tag with the
-    group.  The best score per pair wins and a window limit keeps ``top``.
+    Products with one tag set have the same similar products, but for
+    themselves, so each distinct set is compared once.  Of a set's products only
+    the ``top + 1`` smallest keys can rank (the +1 covers the product itself),
+    and only those of the ``top + 1`` best sets.  A tag in more than
+    ``hot_threshold`` sets is work for several tasks.
     """
-    sets = (live.select("key", F.array_distinct("tags").alias("tags"))
-            .where(F.size("tags") > 0).withColumn("n", F.size("tags")))
-    members = sets.select("key", F.explode("tags").alias("tag"))
-    hot = (members.groupBy("tag").agg(F.count(F.lit(1)).alias("_df"))
-           .where(F.col("_df") > hot_threshold).select("tag", F.lit(True).alias("hot")))
-    flagged = members.join(hot, "tag", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
-
-    # Pairs sharing a rare tag, scored from their full sets.
-    rare_pairs = pairs_within_groups(flagged.where(~F.col("hot")).select("tag", "key"),
-                                     "tag", "key").select("a", "b").distinct()
-    sa = sets.select(F.col("key").alias("a"), F.col("tags").alias("ta"), F.col("n").alias("na"))
-    sb = sets.select(F.col("key").alias("b"), F.col("tags").alias("tb"), F.col("n").alias("nb"))
-    c = F.size(F.array_intersect("ta", "tb"))
-    rare = (rare_pairs.join(sa, "a").join(sb, "b")
-            .select("a", "b", (c / (F.col("na") + F.col("nb") - c)).alias("jaccard")))
-    rare = rare.unionByName(rare.select(F.col("b").alias("a"), F.col("a").alias("b"), "jaccard"))
-
-    # Pairs through hot tags, via (hot signature, size) groups.
-    signature = (flagged.where(F.col("hot")).groupBy("key")
-                 .agg(F.array_sort(F.collect_list("tag")).alias("h")))
-    with_sig = sets.join(signature, "key").select("key", "n", "h")
-    smallest = (with_sig.withColumn("_r", F.row_number().over(
-        Window.partitionBy("h", "n").orderBy("key"))).where(F.col("_r") <= top + 1)
-        .select("h", "n", F.col("key").alias("b")))
-    group_tags = smallest.select("h", "n").distinct().select(
-        "h", "n", F.explode("h").alias("tag"))
-    probes = with_sig.select(F.col("key").alias("a"), F.col("h").alias("ha"),
-                             F.col("n").alias("na"), F.explode("h").alias("tag"))
-    reach = probes.join(group_tags, "tag").select("a", "ha", "na", "h", "n").distinct()
-    ch = F.size(F.array_intersect("ha", "h"))
-    hot_scored = (reach.withColumn("jaccard", ch / (F.col("na") + F.col("n") - ch))
-                  .join(smallest, ["h", "n"]).where(F.col("a") != F.col("b"))
-                  .select("a", "b", "jaccard"))
-
-    best = (rare.unionByName(hot_scored).groupBy("a", "b")
-            .agg(F.max("jaccard").alias("jaccard")))
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("jaccard"), F.asc("b")))
-    return (best.withColumn("rank", rank).where(F.col("rank") <= top)
-            .select(F.col("a").alias("key"), F.col("rank").cast("int"),
-                    F.col("b").alias("other_key"), "jaccard"))
+    products = written(spark, live.select("key", F.array_sort(F.array_distinct("tags")).alias("tags"))
+                       .where(F.size("tags") > 0), "tagged-products")
+    place = F.row_number().over(Window.partitionBy("tags").orderBy("key"))
+    sets = written(spark, products.withColumn("_r", place).where(F.col("_r") <= top + 1)
+                   .groupBy(F.col("tags").alias("items")).agg(F.array_sort(F.collect_list("key")).alias("keys"))
+                   .select(F.col("keys")[0].alias("id"), "items", "keys"), "tag-sets")
+    alike = most_alike(sets.select("id", "items"), top + 1, hot_threshold)
+    # Best first: by falling similarity, then by key.
+    others = (alike.join(sets.select(F.col("id").alias("b"), F.explode("keys").alias("other_key")), "b")
+              .groupBy(F.col("a").alias("id"))
+              .agg(F.array_sort(F.collect_list(F.struct((-F.col("jaccard")).alias("distance"), "other_key"))).alias("others")))
+    ranked = (products.join(sets.join(others, "id").select(F.col("items").alias("tags"), F.slice(
+                  "others", 1, top + 1).alias("others")), "tags")
+              .select("key", F.posexplode(F.slice(F.filter(
+                  "others", lambda o: o["other_key"] != F.col("key")), 1, top)).alias("place", "other")))
+    return ranked.select("key", (F.col("place") + 1).cast("int").alias("rank"), "other.other_key",
+                         (-F.col("other.distance")).alias("jaccard"))
 
 
 def similar_products_by_tags(spark: SparkSession, table_dir: str, top: int = 5,
-                             hot_threshold: int = HOT_TAG_PRODUCTS) -> DataFrame:
+                             hot_threshold: int = HOT_TAG_SETS) -> DataFrame:
     """For each live product, the ``top`` other live products whose tag sets
     are most similar (Jaccard), for recommendations."""
     live = cl.current_table(cl.change_records(product_log(spark, table_dir), dedupe=False))
-    return similar_products(live, top, hot_threshold)
+    return similar_products(spark, live, top, hot_threshold)
 
 
 SIMILAR_PRODUCTS_BY_TAGS_SQL = """WITH changes AS (
