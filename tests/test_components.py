@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from tagstream.operators import components
 from tagstream.operators.components import connected_components
 
 
@@ -39,3 +42,19 @@ def test_odd_edges(spark):
                       "a string, b string")
     assert got == {"b": "b", "c": "c", "d": "c"}
     assert _components(spark, []) == {}
+
+
+def test_a_node_with_very_many_neighbours_is_no_single_task(spark):
+    edges = spark.range(1, 40_001, 1, 8).selectExpr("0L as node", "id as other")
+    smallest = spark.createDataFrame([(0, 0, 40_000)], "node long, lo long, n long")
+    rows = components._hook(edges, smallest, 1_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 40_000 and max(r["count"] for r in rows) <= 5_000
+
+
+def test_crowded_nodes_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(components, "CROWDED", 3)
+    test_random_graph(spark)
+    got = _components(spark, [(f"b{i % 3}", f"c{i}") for i in range(60)] + [("b2", "c0"), ("b1", "a")],
+                      "a string, b string")
+    assert {got[f"c{i}"] for i in range(0, 60, 3)} == {got["b2"]} == {"b0"}
+    assert {got[f"c{i}"] for i in range(1, 60, 3)} == {"a"}
