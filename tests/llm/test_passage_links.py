@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tagstream.llm import passage_links
 from tagstream.llm.passage_links import compact_windows, repeated_passages, shared_passages
 from tagstream.llm.words import mix64
 
@@ -108,3 +109,17 @@ def test_no_passage_is_missed_that_comparing_all_documents_finds(spark):
         missed += len(want - got.get(i, set()))
         assert not got.get(i, set()) - want
     assert total > 5000 and missed == 0
+
+
+def test_a_common_passage_is_not_compared_with_every_copy(monkeypatch):
+    """Beside the passage, each row has a shingle that another has, but far from there."""
+    n, compared = 500, []
+    near = np.random.default_rng(2).integers(1 << 20, 1 << 32, (n, 101), dtype=np.uint32)
+    near[:, 20:80] = np.arange(1, 61)
+    near[:, 17] = 1000 + np.arange(n)
+    near[:, 3] = 1000 + (np.arange(n) + 1) % n
+    matches = passage_links._matches
+    monkeypatch.setattr(passage_links, "_matches", lambda a, *rest: compared.append(len(a)) or matches(a, *rest))
+    one, other = passage_links.partners(np.zeros(n, np.int64), np.arange(n), near, np.zeros(n, bool), 46, 41, 21)
+    assert set(one) | set(other) == set(range(n))
+    assert sum(compared) < 10 * n
